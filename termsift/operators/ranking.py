@@ -15,9 +15,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def score_order(score: str = "score", tie: str = "doc_id") -> list[Column]:
-    """Score descending (NaN first, as the greatest value), ties by ``tie`` ascending."""
-    return [F.col(score).desc_nulls_last(), F.col(tie).asc_nulls_last()]
+def score_order(score: str = "score", tie: str = "doc_id", tie_places: int | None = None) -> list[Column]:
+    """Score descending (NaN first, as the greatest value), ties by ``tie`` ascending.
+
+    Sums of the same weights added in a different order can differ in the last
+    bit.  With ``tie_places`` scores equal to that many decimals are ties, so
+    such documents are ordered by ``tie`` rather than by rounding noise.
+    """
+    key = F.col(score) if tie_places is None else F.round(F.col(score), tie_places)
+    return [key.desc_nulls_last(), F.col(tie).asc_nulls_last()]
 
 
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:

@@ -60,15 +60,20 @@ def search(index: DataFrame, terms: Sequence[str], value: str = "tfidf", folded:
     return matched.groupBy("doc_id").agg(F.sum(value).alias("score"))
 
 
-def rank(scores: DataFrame) -> DataFrame:
-    """``position, doc_id, score`` by score descending, ties by doc_id; all rows kept."""
-    ranked = with_position(scores.select("doc_id", "score"), score_order())
+def rank(scores: DataFrame, tie_places: int | None = None) -> DataFrame:
+    """``position, doc_id, score`` by score descending, ties by doc_id; all rows kept.
+
+    ``tie_places`` treats scores equal to that many decimals as ties.
+    """
+    ranked = with_position(scores.select("doc_id", "score"), score_order(tie_places=tie_places))
     return ranked.select("position", "doc_id", "score")
 
 
-def ranked_search(index: DataFrame, terms: Sequence[str], limit: int | None = None) -> DataFrame:
+def ranked_search(
+    index: DataFrame, terms: Sequence[str], limit: int | None = None, tie_places: int | None = None
+) -> DataFrame:
     """Search then rank; ``limit`` keeps only the best ``limit`` documents."""
     scores = search(index, terms)
     if limit is None:
-        return rank(scores)
-    return top_k(scores, score_order(), limit).select("position", "doc_id", "score")
+        return rank(scores, tie_places)
+    return top_k(scores, score_order(tie_places=tie_places), limit).select("position", "doc_id", "score")

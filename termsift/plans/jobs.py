@@ -71,18 +71,23 @@ def search_job(index: DataFrame, terms: Sequence[str], output: str) -> str:
     return output
 
 
-def rank_job(scores: DataFrame, output: str) -> str:
+def rank_job(scores: DataFrame, output: str, tie_places: int | None = None) -> str:
     """Store ``position, doc_id, score`` in rank order."""
-    rank(scores).write.mode("errorifexists").parquet(output)
+    rank(scores, tie_places).write.mode("errorifexists").parquet(output)
     return output
 
 
 def ranked_search_job(
-    spark: SparkSession, source_files: DataFrame, file_lines: DataFrame, terms: Sequence[str], output: str
+    spark: SparkSession,
+    source_files: DataFrame,
+    file_lines: DataFrame,
+    terms: Sequence[str],
+    output: str,
+    tie_places: int | None = None,
 ) -> dict[str, str]:
     """Build and store the index, search it, store the scores and the ranking."""
     query_pieces(terms)
     index_path = tfidf_index_job(source_files, file_lines, output + "/index")
     scores_path = search_job(spark.read.parquet(index_path), terms, output + "/scores")
-    ranking_path = rank_job(spark.read.parquet(scores_path), output + "/ranking")
+    ranking_path = rank_job(spark.read.parquet(scores_path), output + "/ranking", tie_places)
     return {"index": index_path, "scores": scores_path, "ranking": ranking_path}

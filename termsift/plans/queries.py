@@ -18,7 +18,8 @@ from termsift.operators import index as ix
 from termsift.operators.ranking import score_order, top_k, with_position
 from termsift.operators.search import match_terms as match_postings
 from termsift.operators.search import rank, search
-from termsift.operators.tokens import tokenize_documents, tokenize_lines
+from termsift.operators.tokens import tokenize_documents
+from termsift.operators.tokens import tokenize_lines as split_lines
 from termsift.plans import jobs
 from termsift.plans.tables import table
 from termsift.session import new_output_dir
@@ -30,6 +31,8 @@ CORPUS_TERMS = ["Tamove", "elmï", "renta,pra", "tamove"]
 # The flagship query's terms: an accent, and a repeated term counted twice.
 FLAGSHIP_TERMS = ["the", "für", "avec", "avec"]
 TOP_K = 10
+# Scores equal to nine decimals rank as ties, ordered by document name.
+TIE_PLACES = 9
 
 
 def report(df: DataFrame, places: int = 6) -> DataFrame:
@@ -62,12 +65,12 @@ def tfidf_documents_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def ranked_search_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents table ranked for: the, für, avec, avec."""
-    return report(rank(search(_documents_index(spark, folder), FLAGSHIP_TERMS)))
+    return report(rank(search(_documents_index(spark, folder), FLAGSHIP_TERMS), TIE_PLACES))
 
 
 def search_documents_table(spark: SparkSession, folder: str, terms=None) -> DataFrame:
     """The documents table ranked for any term list."""
-    return report(rank(search(_documents_index(spark, folder), terms or ["Avec", "der,und", "the"])))
+    return report(rank(search(_documents_index(spark, folder), terms or ["Avec", "der,und", "the"]), TIE_PLACES))
 
 
 def doc_word_count_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,9 +86,9 @@ def read_corpus(spark: SparkSession, folder: str) -> DataFrame:
     return src.read_corpus(*_files(spark, folder))
 
 
-def tokenize_lines_query(spark: SparkSession, folder: str) -> DataFrame:
+def tokenize_lines(spark: SparkSession, folder: str) -> DataFrame:
     """One row per token of the corpus lines."""
-    return tokenize_lines(src.read_corpus(*_files(spark, folder)))
+    return split_lines(src.read_corpus(*_files(spark, folder)))
 
 
 def fold_case_tokens(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,7 +122,7 @@ def tfidf_index_job(spark: SparkSession, folder: str) -> DataFrame:
 def ranked_search_job(spark: SparkSession, folder: str, terms=None) -> DataFrame:
     """Index, search and rank the file corpus; read back the stored ranking."""
     paths = jobs.ranked_search_job(
-        spark, *_files(spark, folder), terms or CORPUS_TERMS, new_output_dir(spark, "ranked")
+        spark, *_files(spark, folder), terms or CORPUS_TERMS, new_output_dir(spark, "ranked"), TIE_PLACES
     )
     return report(spark.read.parquet(paths["ranking"]))
 
@@ -179,7 +182,7 @@ def search_index(spark: SparkSession, folder: str, terms=None) -> DataFrame:
 def top_k_search(spark: SparkSession, folder: str, terms=None, k: int = TOP_K) -> DataFrame:
     """The best k documents of a ranked search."""
     scores = search(jobs.tfidf_index(*_files(spark, folder)), terms or CORPUS_TERMS)
-    return report(top_k(scores, score_order(), k).select("position", "doc_id", "score"))
+    return report(top_k(scores, score_order(tie_places=TIE_PLACES), k).select("position", "doc_id", "score"))
 
 
 def term_postings_lookup(spark: SparkSession, folder: str, term: str = "Tamove") -> DataFrame:
@@ -187,4 +190,4 @@ def term_postings_lookup(spark: SparkSession, folder: str, term: str = "Tamove")
     index = jobs.tfidf_index(*_files(spark, folder))
     folded = spark.range(1).select(fold_case(F.lit(term)).alias("t")).first()["t"]
     hits = index.where(F.col("term") == folded).select("doc_id", "tfidf")
-    return report(with_position(hits, score_order("tfidf")).select("position", "doc_id", "tfidf"))
+    return report(with_position(hits, score_order("tfidf", tie_places=TIE_PLACES)).select("position", "doc_id", "tfidf"))
