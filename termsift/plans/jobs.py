@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termsift.functions.text import fold_case
 from termsift.operators.index import doc_word_count, term_frequency, tfidf_from_counts
+from termsift.operators.requests import batch_search, zero_result_requests
 from termsift.operators.search import query_pieces, rank, search
 from termsift.operators.tokens import tokenize_lines
 from termsift.sources.corpus import n_files_of, read_corpus
@@ -91,3 +92,18 @@ def ranked_search_job(
     scores_path = search_job(spark.read.parquet(index_path), terms, output + "/scores")
     ranking_path = rank_job(spark.read.parquet(scores_path), output + "/ranking", tie_places)
     return {"index": index_path, "scores": scores_path, "ranking": ranking_path}
+
+
+def batch_search_job(requests: DataFrame, records: DataFrame, output: str, tie_places: int | None = None) -> dict[str, str]:
+    """Answer every logged search against the stored run it names.
+
+    Writes ``results`` (each request's ranking cut at its limit) and
+    ``unanswered`` (requests without usable terms, index or match).  Both are
+    written in overwrite mode, so a rerun after a stop replaces partial output
+    and never answers a request twice.
+    """
+    results = output + "/results"
+    unanswered = output + "/unanswered"
+    batch_search(requests, records, tie_places).write.mode("overwrite").parquet(results)
+    zero_result_requests(requests, records).write.mode("overwrite").parquet(unanswered)
+    return {"results": results, "unanswered": unanswered}

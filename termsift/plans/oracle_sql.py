@@ -135,3 +135,259 @@ TFIDF_DOCUMENTS_TABLE = f"WITH {DOCUMENT_CTES} SELECT term, doc_id, round(tfidf,
 DOC_WORD_COUNT_DOCUMENTS = f"WITH {DOCUMENT_CTES} SELECT term, doc_id, n FROM dcounts"
 RANKED_SEARCH_DOCUMENTS = f"WITH {DOCUMENT_CTES} {_ranked('didx', ['the', 'für', 'avec', 'avec'])}"
 SEARCH_DOCUMENTS_TABLE = f"WITH {DOCUMENT_CTES} {_ranked('didx', ['Avec', 'der', 'und', 'the'])}"
+
+
+# ---- stored runs, search log, judgments -----------------------------------------
+
+_WS = r"[ \t\n\x0B\f\r]"
+_NWS = r"[^ \t\n\x0B\f\r]"
+KEY_VALUE_RE = r"(?s)^(.*" + _NWS + ")" + _WS + "+(" + _NWS + "+)$"
+LAST_SEPARATOR_RE = r"(?s)^(.*)#####(.*)$"
+STAGED_KEY_RE = r"(?s)^(.*)#####([0-9]+)$"
+STAGED_LINE_RE = r"(?s)^(.*)\t(" + _NWS + "+)$"
+NUMBER_RE = r"^(?:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|Infinity|-Infinity)$"
+
+STORED_CTES = f"""
+rec_lines AS (
+  SELECT path, line_no, any_value(run_id) AS run_id, any_value(kind) AS kind, any_value(line) AS line
+  FROM stored_records GROUP BY path, line_no
+),
+post_split AS (
+  SELECT run_id, kind, path, line_no, line,
+         regexp_extract(line, '{KEY_VALUE_RE}', 1) AS k, regexp_extract(line, '{KEY_VALUE_RE}', 2) AS raw
+  FROM rec_lines WHERE kind IN ('counts', 'tf', 'index')
+),
+post_parsed AS (
+  SELECT *, regexp_extract(k, '{LAST_SEPARATOR_RE}', 1) AS term, regexp_extract(k, '{LAST_SEPARATOR_RE}', 2) AS doc_id
+  FROM post_split
+),
+postings AS (
+  SELECT run_id, kind, path, line_no, term, doc_id, TRY_CAST(raw AS DOUBLE) AS value
+  FROM post_parsed WHERE doc_id <> '' AND regexp_matches(raw, '{NUMBER_RE}')
+),
+staged_split AS (
+  SELECT run_id, kind, path, line_no, line,
+         regexp_extract(line, '{STAGED_LINE_RE}', 1) AS k, regexp_extract(line, '{STAGED_LINE_RE}', 2) AS raw
+  FROM rec_lines WHERE kind = 'staged_tf'
+),
+staged_keyed AS (
+  SELECT *, regexp_extract(k, '{STAGED_KEY_RE}', 1) AS rest,
+         TRY_CAST(nullif(regexp_extract(k, '{STAGED_KEY_RE}', 2), '') AS BIGINT) AS n_docs
+  FROM staged_split
+),
+staged_parsed AS (
+  SELECT *, regexp_extract(rest, '{LAST_SEPARATOR_RE}', 1) AS term,
+         CASE WHEN n_docs IS NULL THEN '' ELSE regexp_extract(rest, '{LAST_SEPARATOR_RE}', 2) END AS doc_id
+  FROM staged_keyed
+),
+staged AS (
+  SELECT run_id, path, line_no, term, doc_id, n_docs, TRY_CAST(raw AS DOUBLE) AS tf
+  FROM staged_parsed WHERE doc_id <> '' AND regexp_matches(raw, '{NUMBER_RE}')
+),
+score_parsed AS (
+  SELECT run_id, kind, path, line_no, line,
+         regexp_extract(line, '{KEY_VALUE_RE}', 1) AS doc_id, regexp_extract(line, '{KEY_VALUE_RE}', 2) AS raw
+  FROM rec_lines WHERE kind IN ('scores', 'ranking')
+),
+scores AS (
+  SELECT run_id, kind, path, line_no,
+         CASE WHEN ok THEN doc_id END AS doc_id, CASE WHEN ok THEN TRY_CAST(raw AS DOUBLE) END AS score, ok
+  FROM (SELECT *, doc_id <> '' AND regexp_matches(raw, '{NUMBER_RE}') AS ok FROM score_parsed)
+),
+checked AS (
+  SELECT run_id, kind, path, line_no, line,
+         CASE WHEN regexp_matches(line, '^{_WS}*$') THEN 'blank'
+              WHEN doc_id = '' THEN 'layout'
+              WHEN NOT (CASE WHEN kind = 'counts' THEN regexp_matches(raw, '^[0-9]+$')
+                             ELSE regexp_matches(raw, '{NUMBER_RE}') END) THEN 'number'
+              WHEN NOT isfinite(TRY_CAST(raw AS DOUBLE)) THEN 'nonfinite' END AS reason
+  FROM (SELECT run_id, kind, path, line_no, line, doc_id, raw FROM post_parsed
+        UNION ALL SELECT run_id, kind, path, line_no, line, doc_id, raw FROM staged_parsed
+        UNION ALL SELECT run_id, kind, path, line_no, line, doc_id, raw FROM score_parsed)
+),
+index_runs AS (SELECT DISTINCT run_id FROM stored_records WHERE kind = 'index'),
+first_index AS (SELECT min(run_id) AS run_id FROM index_runs),
+second_index AS (SELECT min(run_id) AS run_id FROM index_runs WHERE run_id > (SELECT run_id FROM first_index))"""
+
+STORED_PIECES = ["Tamove", "elmï", "pra", "renta", "tamove"]
+
+READ_POSTINGS = f"WITH {STORED_CTES} SELECT run_id, kind, path, line_no, term, doc_id, value FROM postings"
+READ_STAGED_TF = f"WITH {STORED_CTES} SELECT run_id, path, line_no, term, doc_id, n_docs, tf FROM staged"
+READ_SCORES = f"WITH {STORED_CTES} SELECT run_id, kind, path, line_no, doc_id, score, ok FROM scores"
+VALIDATE_STORED_RECORDS = (
+    f"WITH {STORED_CTES} SELECT run_id, kind, path, line_no, line, reason FROM checked WHERE reason IS NOT NULL"
+)
+SEARCH_JOB = f"""WITH {STORED_CTES}, {_query(STORED_PIECES)}
+SELECT p.doc_id, round(sum(p.value), 6) AS score
+FROM q JOIN postings p ON lower(p.term) = lower(q.query_term)
+WHERE p.run_id = (SELECT run_id FROM first_index) AND p.kind = 'index'
+GROUP BY p.doc_id"""
+WEIGHT_POSTINGS = f"""WITH {STORED_CTES},
+run AS (SELECT * FROM staged WHERE run_id = (SELECT min(run_id) FROM stored_records WHERE kind = 'staged_tf')),
+latest AS (
+  SELECT term, doc_id, n_docs, tf FROM (
+    SELECT *, row_number() OVER (PARTITION BY term, doc_id ORDER BY path DESC, line_no DESC) AS rn FROM run)
+  WHERE rn = 1
+),
+d AS (SELECT term, count(*) AS df FROM latest GROUP BY term)
+SELECT term, doc_id, round(tf * log10(1 + n_docs / df), 6) AS tfidf FROM latest JOIN d USING (term)"""
+INDEX_FROM_STORED_COUNTS = f"""WITH {STORED_CTES},
+run AS (
+  SELECT lower(term) AS term, doc_id, sum(CAST(value AS BIGINT)) AS n FROM postings
+  WHERE run_id = (SELECT min(run_id) FROM stored_records WHERE kind = 'counts') AND kind = 'counts'
+    AND isfinite(value) AND value >= 1 AND value = floor(value)
+  GROUP BY 1, 2
+),
+d AS (SELECT term, count(*) AS df FROM run GROUP BY term),
+nd AS (SELECT count(DISTINCT doc_id) AS n FROM run)
+SELECT term, doc_id, round((1 + log10(n)) * log10(1 + (SELECT n FROM nd) / df), 6) AS tfidf FROM run JOIN d USING (term)"""
+COMPARE_INDEX_RUNS = f"""WITH {STORED_CTES},
+ranked AS (
+  SELECT run_id, term, doc_id, value,
+         row_number() OVER (PARTITION BY run_id, term, doc_id ORDER BY path DESC, line_no DESC) AS rn
+  FROM postings WHERE kind = 'index'
+),
+a AS (SELECT term, doc_id, value AS weight_a FROM ranked WHERE rn = 1 AND run_id = (SELECT run_id FROM first_index)),
+b AS (SELECT term, doc_id, value AS weight_b FROM ranked WHERE rn = 1 AND run_id = (SELECT run_id FROM second_index)),
+j AS (
+  SELECT coalesce(a.term, b.term) AS term, coalesce(a.doc_id, b.doc_id) AS doc_id, weight_a, weight_b
+  FROM a FULL OUTER JOIN b ON a.term = b.term AND a.doc_id = b.doc_id
+),
+c AS (
+  SELECT *, CASE WHEN weight_a IS NULL THEN 'added' WHEN weight_b IS NULL THEN 'removed'
+                 WHEN weight_a = weight_b THEN NULL
+                 WHEN NOT isfinite(weight_a) OR NOT isfinite(weight_b) THEN 'changed'
+                 WHEN abs(weight_a - weight_b) > 1e-9 * greatest(abs(weight_a), abs(weight_b)) THEN 'changed' END AS change
+  FROM j
+)
+SELECT term, doc_id, change, round(weight_a, 6) AS weight_a, round(weight_b, 6) AS weight_b FROM c WHERE change IS NOT NULL"""
+STORED_INDEX_TERM_STATS = f"""WITH {STORED_CTES}
+SELECT lower(term) AS term, count(*) AS n_postings, count(DISTINCT doc_id) AS n_docs,
+       round(min(CASE WHEN isfinite(value) THEN value END), 6) AS min_weight,
+       round(max(CASE WHEN isfinite(value) THEN value END), 6) AS max_weight,
+       count(DISTINCT term) AS n_forms
+FROM postings WHERE run_id = (SELECT run_id FROM first_index) AND kind = 'index' GROUP BY 1"""
+STORED_RUN_SUMMARY = f"""WITH {STORED_CTES},
+sizes AS (
+  SELECT run_id, any_value(kind) AS kind, count(*) AS n_lines, count(DISTINCT path) AS n_parts
+  FROM rec_lines GROUP BY run_id
+),
+bad AS (SELECT run_id, count(*) AS n_bad FROM checked WHERE reason IS NOT NULL GROUP BY run_id),
+cov AS (
+  SELECT run_id, count(DISTINCT term) AS n_terms, count(DISTINCT doc_id) AS n_docs FROM (
+    SELECT run_id, term, doc_id FROM postings
+    UNION ALL SELECT run_id, term, doc_id FROM staged
+    UNION ALL SELECT run_id, NULL, doc_id FROM scores WHERE ok)
+  GROUP BY run_id
+)
+SELECT s.run_id, s.kind, s.n_lines, coalesce(b.n_bad, 0) AS n_bad, s.n_parts,
+       CASE WHEN s.kind IN ('scores', 'ranking') THEN NULL ELSE coalesce(c.n_terms, 0) END AS n_terms,
+       coalesce(c.n_docs, 0) AS n_docs
+FROM sizes s LEFT JOIN bad b USING (run_id) LEFT JOIN cov c USING (run_id)"""
+VERIFY_STORED_RANKING = f"""WITH {STORED_CTES},
+ok AS (
+  SELECT run_id, path, line_no, doc_id, score, lag(score) OVER (PARTITION BY path ORDER BY line_no) AS prev_score
+  FROM scores WHERE ok AND kind = 'ranking'
+)
+SELECT run_id, path, line_no, doc_id, round(score, 6) AS score, round(prev_score, 6) AS prev_score
+FROM ok WHERE prev_score IS NOT NULL AND score > prev_score"""
+
+REQUEST_CTES = """
+reqs AS (
+  SELECT request_id, any_value(user_id) AS user_id, any_value(run_id) AS run_id, any_value(args) AS args,
+         any_value(limit_k) AS limit_k, any_value(sent_at) AS sent_at, any_value(logged_at) AS logged_at
+  FROM search_requests GROUP BY request_id
+),
+req_args AS (SELECT request_id, user_id, run_id, unnest(args) AS arg FROM reqs),
+req_pieces AS (
+  SELECT request_id, user_id, run_id, piece, lower(piece) AS term
+  FROM (SELECT request_id, user_id, run_id, unnest(string_split(arg, ',')) AS piece FROM req_args)
+  WHERE piece <> ''
+)"""
+
+BATCH_CTES = f"""{STORED_CTES}, {REQUEST_CTES},
+req_scores AS (
+  SELECT r.request_id, p.doc_id, sum(p.value) AS score
+  FROM req_pieces r JOIN postings p ON p.kind = 'index' AND p.run_id = r.run_id AND lower(p.term) = r.term
+  GROUP BY 1, 2
+),
+req_ranked AS (
+  SELECT request_id, doc_id, score,
+         row_number() OVER (PARTITION BY request_id ORDER BY round(score, 9) DESC, doc_id) AS position
+  FROM req_scores
+),
+batch AS (
+  SELECT x.request_id, x.doc_id, x.score, x.position FROM req_ranked x JOIN reqs USING (request_id)
+  WHERE reqs.limit_k IS NULL OR x.position <= reqs.limit_k
+),
+jud AS (
+  SELECT judgment_id, any_value(request_id) AS request_id, any_value(base_name) AS base_name,
+         any_value(grade) AS grade, any_value(judge_id) AS judge_id, any_value(judged_at) AS judged_at
+  FROM judgments GROUP BY judgment_id
+),
+counted AS (
+  SELECT request_id, base_name, judge_id, grade FROM (
+    SELECT *, row_number() OVER (PARTITION BY request_id, base_name, judge_id
+                                 ORDER BY judged_at DESC, judgment_id DESC) AS rn FROM jud)
+  WHERE rn = 1 AND grade IS NOT NULL
+),
+consensus AS (
+  SELECT request_id, base_name, avg(grade) AS grade, count(*) AS n_judges FROM counted GROUP BY 1, 2
+),
+top10 AS (SELECT * FROM req_ranked WHERE position <= 10)"""
+
+BATCH_SEARCH_REQUESTS = (
+    f"WITH {BATCH_CTES} SELECT request_id, doc_id, round(score, 6) AS score, position FROM batch"
+)
+ZERO_RESULT_REQUESTS = f"""WITH {BATCH_CTES}
+SELECT r.request_id, r.run_id,
+       CASE WHEN r.request_id NOT IN (SELECT request_id FROM req_pieces) THEN 'no_terms'
+            WHEN r.run_id NOT IN (SELECT run_id FROM index_runs) THEN 'no_index'
+            ELSE 'no_match' END AS reason
+FROM reqs r WHERE r.request_id NOT IN (SELECT request_id FROM batch)"""
+QUERY_TERM_POPULARITY = f"""WITH {REQUEST_CTES}
+SELECT term, count(*) AS n_occurrences, count(DISTINCT request_id) AS n_requests, count(DISTINCT user_id) AS n_users
+FROM req_pieces GROUP BY term"""
+FREQUENT_QUERIES = f"""WITH {REQUEST_CTES},
+bags AS (SELECT request_id, list_sort(list(term)) AS terms FROM req_pieces GROUP BY request_id)
+SELECT b.terms, count(*) AS n_requests, count(DISTINCT r.user_id) AS n_users, min(r.sent_at) AS first_sent
+FROM bags b JOIN reqs r USING (request_id) GROUP BY b.terms"""
+REQUESTS_PER_HOUR = f"""WITH {REQUEST_CTES}
+SELECT to_timestamp((epoch_us(sent_at) // 3600000000) * 3600) AS hour, count(*) AS n_requests,
+       count(DISTINCT user_id) AS n_users, count(*) FILTER (WHERE user_id IS NULL) AS n_anonymous,
+       count(*) FILTER (WHERE epoch_us(logged_at) - epoch_us(sent_at) > 3600000000) AS n_late
+FROM reqs GROUP BY 1"""
+USER_SEARCH_ACTIVITY = f"""WITH {REQUEST_CTES},
+t AS (SELECT user_id, count(DISTINCT term) AS n_terms FROM req_pieces WHERE user_id IS NOT NULL GROUP BY 1)
+SELECT r.user_id, count(*) AS n_requests, min(sent_at) AS first_sent, max(sent_at) AS last_sent,
+       coalesce(any_value(t.n_terms), 0) AS n_terms, count(DISTINCT run_id) AS n_runs
+FROM reqs r LEFT JOIN t USING (user_id) WHERE r.user_id IS NOT NULL GROUP BY r.user_id"""
+CONSENSUS_GRADES = f"""WITH {BATCH_CTES}
+SELECT request_id, base_name, round(grade, 6) AS grade, n_judges FROM consensus"""
+JUDGMENT_AGREEMENT = f"""WITH {BATCH_CTES}
+SELECT request_id, base_name, count(*) AS n_judges, min(grade) AS min_grade, max(grade) AS max_grade,
+       max(grade) - min(grade) AS spread, max(grade) = min(grade) AS agree
+FROM counted GROUP BY 1, 2 HAVING count(*) >= 2"""
+PRECISION_AT_10 = f"""WITH {BATCH_CTES},
+per AS (
+  SELECT t.request_id, count(*) AS n_results, count(*) FILTER (WHERE c.grade >= 2) AS n_relevant
+  FROM top10 t LEFT JOIN consensus c ON c.request_id = t.request_id AND c.base_name = t.doc_id
+  GROUP BY 1
+)
+SELECT j.request_id, coalesce(p.n_results, 0) AS n_results, coalesce(p.n_relevant, 0) AS n_relevant,
+       round(coalesce(p.n_relevant, 0) / 10.0, 6) AS precision
+FROM (SELECT DISTINCT request_id FROM consensus) j LEFT JOIN per p USING (request_id)"""
+NDCG_AT_10 = f"""WITH {BATCH_CTES},
+dcg AS (
+  SELECT t.request_id, sum((pow(2.0, coalesce(c.grade, 0)) - 1) / log2(t.position + 1)) AS dcg
+  FROM top10 t LEFT JOIN consensus c ON c.request_id = t.request_id AND c.base_name = t.doc_id
+  GROUP BY 1
+),
+ideal AS (
+  SELECT request_id, sum((pow(2.0, grade) - 1) / log2(i + 1)) AS idcg FROM (
+    SELECT request_id, grade, row_number() OVER (PARTITION BY request_id ORDER BY grade DESC) AS i FROM consensus)
+  WHERE i <= 10 GROUP BY 1
+)
+SELECT i.request_id, round(coalesce(d.dcg, 0), 6) AS dcg, round(i.idcg, 6) AS idcg,
+       round(CASE WHEN i.idcg > 0 THEN coalesce(d.dcg, 0) / i.idcg END, 6) AS ndcg
+FROM ideal i LEFT JOIN dcg d USING (request_id)"""

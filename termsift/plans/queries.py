@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from termsift.functions.text import fold_case
+from termsift.operators import evaluation as ev
 from termsift.operators import index as ix
+from termsift.operators import requests as rq
+from termsift.operators import stored as st
 from termsift.operators.ranking import score_order, top_k, with_position
 from termsift.operators.search import match_terms as match_postings
 from termsift.operators.search import rank, search
@@ -24,6 +27,7 @@ from termsift.plans import jobs
 from termsift.plans.tables import table
 from termsift.session import new_output_dir
 from termsift.sources import corpus as src
+from termsift.sources import records as rec
 
 # Search terms used by the file-corpus queries: a repeat, a comma-joined pair,
 # an accented term and mixed case.
@@ -191,3 +195,167 @@ def term_postings_lookup(spark: SparkSession, folder: str, term: str = "Tamove")
     folded = spark.range(1).select(fold_case(F.lit(term)).alias("t")).first()["t"]
     hits = index.where(F.col("term") == folded).select("doc_id", "tfidf")
     return report(with_position(hits, score_order("tfidf", tie_places=TIE_PLACES)).select("position", "doc_id", "tfidf"))
+
+
+# ---- stored runs ---------------------------------------------------------------
+
+# Search terms used against stored index runs.
+STORED_TERMS = ["Tamove", "elmï,pra", "renta", "tamove"]
+
+
+def _records(spark: SparkSession, folder: str) -> DataFrame:
+    return table(spark, folder, "stored_records")
+
+
+def runs_of_kind(records: DataFrame, *kinds: str) -> list[int]:
+    """Stored run ids of the given kinds, ascending (one small row per run)."""
+    runs = records.where(F.col("kind").isin(list(kinds))).select("run_id").distinct().orderBy("run_id")
+    return [r.run_id for r in runs.collect()]
+
+
+def read_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed postings of all stored index, counts and tf runs."""
+    return rec.read_postings(_records(spark, folder))
+
+
+def read_staged_tf(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed staged term frequencies of all staged runs."""
+    return rec.read_staged_tf(_records(spark, folder))
+
+
+def read_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed scores and rankings, with an ok flag per line."""
+    return rec.read_scores(_records(spark, folder))
+
+
+def validate_stored_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored lines that fail their layout, with a reason; written to a quarantine table."""
+    out = new_output_dir(spark, "quarantine")
+    rec.validate_stored_records(_records(spark, folder)).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
+
+
+def search_job(spark: SparkSession, folder: str, terms=None) -> DataFrame:
+    """Search the first stored index run and store the scores."""
+    records = _records(spark, folder)
+    run = runs_of_kind(records, "index")[0]
+    out = new_output_dir(spark, "scores")
+    st.search_stored(records, run, terms or STORED_TERMS).write.mode("errorifexists").parquet(out)
+    return report(spark.read.parquet(out))
+
+
+def rank_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank a stored scores or ranking run and store the ranking.
+
+    The first run without malformed lines is ranked; when every run has one,
+    the first run is ranked and the job fails naming the line.
+    """
+    records = _records(spark, folder)
+    runs = runs_of_kind(records, "scores", "ranking")
+    bad_runs = {
+        r.run_id
+        for r in rec.read_scores(records).where(~F.col("ok")).select("run_id").distinct().collect()
+    }
+    clean = [r for r in runs if r not in bad_runs]
+    run = clean[0] if clean else runs[0]
+    out = new_output_dir(spark, "ranking")
+    st.rank_stored(records, run, TIE_PLACES).write.mode("errorifexists").parquet(out)
+    return report(spark.read.parquet(out))
+
+
+def weight_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """TF-IDF weights of the first staged run."""
+    records = _records(spark, folder)
+    return report(st.weight_staged_run(records, runs_of_kind(records, "staged_tf")[0]))
+
+
+def index_from_stored_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """TF-IDF weights rebuilt from the first stored counts run."""
+    records = _records(spark, folder)
+    return report(st.index_from_counts(records, runs_of_kind(records, "counts")[0]))
+
+
+def compare_index_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Postings added, removed or changed between the first two index runs."""
+    records = _records(spark, folder)
+    a, b = runs_of_kind(records, "index")[:2]
+    return report(st.compare_runs(records, a, b))
+
+
+def stored_index_term_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per folded term of the first stored index run."""
+    records = _records(spark, folder)
+    return report(st.index_term_stats(records, runs_of_kind(records, "index")[0]))
+
+
+def stored_run_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Size, damage and coverage of every stored run."""
+    return st.run_summary(_records(spark, folder))
+
+
+def verify_stored_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored ranking lines out of descending order."""
+    return report(st.unordered_ranking_lines(_records(spark, folder)))
+
+
+# ---- search log and judgments --------------------------------------------------
+
+
+def _requests(spark: SparkSession, folder: str) -> DataFrame:
+    return table(spark, folder, "search_requests")
+
+
+def batch_search_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer every logged search; store the results and report unanswerable requests."""
+    requests, records = _requests(spark, folder), _records(spark, folder)
+    paths = jobs.batch_search_job(requests, records, new_output_dir(spark, "batch"), TIE_PLACES)
+    return report(spark.read.parquet(paths["results"]))
+
+
+def zero_result_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Searches without results, with the reason."""
+    return rq.zero_result_requests(_requests(spark, folder), _records(spark, folder))
+
+
+def query_term_popularity(spark: SparkSession, folder: str) -> DataFrame:
+    """Folded search terms by occurrences, requests and users."""
+    return rq.query_term_popularity(_requests(spark, folder))
+
+
+def frequent_queries(spark: SparkSession, folder: str) -> DataFrame:
+    """Searches grouped by their bag of folded terms."""
+    return rq.frequent_queries(_requests(spark, folder))
+
+
+def requests_per_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Searches per event-time hour."""
+    return rq.requests_per_hour(_requests(spark, folder))
+
+
+def user_search_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Searching summary per known user."""
+    return rq.user_search_activity(_requests(spark, folder))
+
+
+def consensus_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """One grade per request and document from each judge's latest grade."""
+    return report(ev.consensus_grades(table(spark, folder, "judgments")))
+
+
+def judgment_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Disagreement between judges of the same request and document."""
+    return ev.judgment_agreement(table(spark, folder, "judgments"))
+
+
+def precision_at_10(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of relevant documents among each judged request's first ten results."""
+    return report(
+        ev.precision_at_k(_requests(spark, folder), _records(spark, folder), table(spark, folder, "judgments"), 10, TIE_PLACES)
+    )
+
+
+def ndcg_at_10(spark: SparkSession, folder: str) -> DataFrame:
+    """nDCG of each judged request's first ten results."""
+    return report(
+        ev.ndcg_at_k(_requests(spark, folder), _records(spark, folder), table(spark, folder, "judgments"), 10, TIE_PLACES)
+    )

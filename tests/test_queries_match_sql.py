@@ -1,10 +1,12 @@
 """Each named query equals its reference SQL on the small tables."""
 
+import os
+
 import pytest
 
 from termsift.plans import oracle_sql as sql
 from termsift.plans import queries as q
-from tests.conftest import spark_rows, sql_rows
+from tests.conftest import data_root, spark_rows, sql_rows
 
 PAIRS = {
     "read_corpus": (q.read_corpus, sql.READ_CORPUS),
@@ -29,11 +31,37 @@ PAIRS = {
     "doc_word_count_documents": (q.doc_word_count_documents, sql.DOC_WORD_COUNT_DOCUMENTS),
     "ranked_search_documents": (q.ranked_search_documents, sql.RANKED_SEARCH_DOCUMENTS),
     "search_documents_table": (q.search_documents_table, sql.SEARCH_DOCUMENTS_TABLE),
+    "read_postings": (q.read_postings, sql.READ_POSTINGS),
+    "read_staged_tf": (q.read_staged_tf, sql.READ_STAGED_TF),
+    "read_scores": (q.read_scores, sql.READ_SCORES),
+    "validate_stored_records": (q.validate_stored_records, sql.VALIDATE_STORED_RECORDS),
+    "search_job": (q.search_job, sql.SEARCH_JOB),
+    "weight_postings": (q.weight_postings, sql.WEIGHT_POSTINGS),
+    "index_from_stored_counts": (q.index_from_stored_counts, sql.INDEX_FROM_STORED_COUNTS),
+    "compare_index_runs": (q.compare_index_runs, sql.COMPARE_INDEX_RUNS),
+    "stored_index_term_stats": (q.stored_index_term_stats, sql.STORED_INDEX_TERM_STATS),
+    "stored_run_summary": (q.stored_run_summary, sql.STORED_RUN_SUMMARY),
+    "verify_stored_ranking": (q.verify_stored_ranking, sql.VERIFY_STORED_RANKING),
+    "batch_search_requests": (q.batch_search_requests, sql.BATCH_SEARCH_REQUESTS),
+    "zero_result_requests": (q.zero_result_requests, sql.ZERO_RESULT_REQUESTS),
+    "query_term_popularity": (q.query_term_popularity, sql.QUERY_TERM_POPULARITY),
+    "frequent_queries": (q.frequent_queries, sql.FREQUENT_QUERIES),
+    "requests_per_hour": (q.requests_per_hour, sql.REQUESTS_PER_HOUR),
+    "user_search_activity": (q.user_search_activity, sql.USER_SEARCH_ACTIVITY),
+    "consensus_grades": (q.consensus_grades, sql.CONSENSUS_GRADES),
+    "judgment_agreement": (q.judgment_agreement, sql.JUDGMENT_AGREEMENT),
+    "precision_at_10": (q.precision_at_10, sql.PRECISION_AT_10),
+    "ndcg_at_10": (q.ndcg_at_10, sql.NDCG_AT_10),
 }
 
 
+FOLDERS = ["sf0.001", "odd"]
+
+
 @pytest.mark.parametrize("name", sorted(PAIRS))
-def test_query_matches_sql(spark, folder, name):
+@pytest.mark.parametrize("data", FOLDERS)
+def test_query_matches_sql(spark, name, data):
+    folder = os.path.join(data_root(), data)
     query, reference = PAIRS[name]
     got = spark_rows(query(spark, folder))
     want = sql_rows(folder, reference)
