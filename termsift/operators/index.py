@@ -49,17 +49,34 @@ def inverse_document_frequency(dfreq: DataFrame, n_docs: int) -> DataFrame:
     return dfreq.select("term", "df", idf(F.lit(n_docs), F.col("df")).alias("idf"))
 
 
+def salt_count(spark) -> int:
+    """How many ways a hot term's postings are split: the shuffle's width, at most 512."""
+    return max(1, min(512, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+
+
 def attach_df(postings: DataFrame, dfreq: DataFrame, hot_terms: int = HOT_TERMS) -> DataFrame:
     """Add each posting's ``df`` with a join on ``term`` that is safe for hot terms.
 
-    The ``hot_terms`` terms of greatest ``df`` are joined by broadcast (their
-    size is bounded by ``hot_terms`` rows); the remaining terms by a shuffle
-    join, in which no term holds more than ``postings / hot_terms`` rows.
+    The ``hot_terms`` terms of greatest ``df`` (a broadcast of bounded size) are
+    flagged.  A hot term's postings get a salt from their document, spreading
+    them over up to ``salt_count`` join tasks, and its one ``df`` row is
+    replicated once per salt; every other term joins with salt 0.  The postings
+    are shuffled once, by (term, salt), and no task holds more than
+    ``postings / hot_terms`` postings of one cold term.
     """
-    hot = F.broadcast(dfreq.orderBy(F.desc("df"), "term").limit(hot_terms))
-    hot_part = postings.join(hot, "term")
-    cold_part = postings.join(hot.select("term"), "term", "left_anti").join(dfreq, "term")
-    return hot_part.unionByName(cold_part)
+    salts = salt_count(postings.sparkSession)
+    hot = F.broadcast(dfreq.orderBy(F.desc("df"), "term").limit(hot_terms).select("term", F.lit(True).alias("hot")))
+    is_hot = F.coalesce(F.col("hot"), F.lit(False))
+    salted = postings.join(hot, "term", "left").select(
+        *postings.columns,
+        F.when(is_hot, F.pmod(F.xxhash64("doc_id"), F.lit(salts))).otherwise(F.lit(0)).cast("int").alias("salt"),
+    )
+    spread_df = dfreq.join(hot, "term", "left").select(
+        "term",
+        "df",
+        F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))).alias("salt"),
+    )
+    return salted.join(spread_df, ["term", "salt"]).drop("salt")
 
 
 def tfidf_from_counts(counts: DataFrame, n_docs: int, hot_terms: int = HOT_TERMS) -> DataFrame:

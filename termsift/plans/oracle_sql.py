@@ -391,3 +391,105 @@ ideal AS (
 SELECT i.request_id, round(coalesce(d.dcg, 0), 6) AS dcg, round(i.idcg, 6) AS idcg,
        round(CASE WHEN i.idcg > 0 THEN coalesce(d.dcg, 0) / i.idcg END, 6) AS ndcg
 FROM ideal i LEFT JOIN dcg d USING (request_id)"""
+
+
+# ---- corpus analysis -----------------------------------------------------------
+
+DOCUMENT_LENGTHS = f"""WITH {CORPUS_CTES},
+f AS (SELECT base_name AS doc_id, count(*) AS n_files FROM current_files GROUP BY 1),
+l AS (SELECT doc_id, count(*) AS n_lines FROM corpus GROUP BY 1),
+t AS (SELECT doc_id, sum(n) AS n_tokens, count(*) AS n_terms FROM folded_counts GROUP BY 1)
+SELECT f.doc_id, n_files, coalesce(n_lines, 0) AS n_lines, coalesce(n_tokens, 0) AS n_tokens,
+       coalesce(n_terms, 0) AS n_terms
+FROM f LEFT JOIN l USING (doc_id) LEFT JOIN t USING (doc_id)"""
+TOP_TERMS_PER_DOCUMENT = f"""WITH {CORPUS_CTES}
+SELECT doc_id, CAST(r AS INTEGER) AS rank, term, round(tfidf, 6) AS tfidf FROM (
+  SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY tfidf DESC, term) AS r FROM idx)
+WHERE r <= 10"""
+DOCUMENT_VECTOR_NORMS = f"""WITH {CORPUS_CTES}
+SELECT doc_id, count(*) AS n_terms, round(sqrt(sum(tfidf * tfidf)), 6) AS norm FROM idx GROUP BY doc_id"""
+
+NORM_CTES = """,
+norms AS (SELECT doc_id, sqrt(sum(tfidf * tfidf)) AS norm FROM idx GROUP BY doc_id),
+dots AS (
+  SELECT a.doc_id AS doc_a, b.doc_id AS doc_b, sum(a.tfidf * b.tfidf) AS dot
+  FROM idx a JOIN idx b ON a.term = b.term AND a.doc_id < b.doc_id GROUP BY 1, 2
+),
+cosines AS (
+  SELECT doc_a, doc_b, dot / (na.norm * nb.norm) AS cosine
+  FROM dots JOIN norms na ON na.doc_id = doc_a JOIN norms nb ON nb.doc_id = doc_b
+)"""
+
+
+def similar_documents_sql(threshold: float) -> str:
+    """Pairs with cosine at least ``threshold``, by comparing every pair."""
+    return f"""WITH {CORPUS_CTES} {NORM_CTES}
+SELECT doc_a, doc_b, round(cosine, 6) AS cosine FROM cosines WHERE cosine >= {threshold}"""
+
+
+SIMILAR_DOCUMENTS = similar_documents_sql(0.8)
+MORE_LIKE_THIS = f"""WITH {CORPUS_CTES},
+norms AS (SELECT doc_id, sqrt(sum(tfidf * tfidf)) AS norm FROM idx GROUP BY doc_id),
+target AS (SELECT min(base_name) AS doc_id FROM current_files),
+q AS (SELECT term, tfidf FROM idx WHERE doc_id = (SELECT doc_id FROM target)),
+c AS (
+  SELECT i.doc_id, sum(i.tfidf * q.tfidf) / (any_value(n.norm) * (SELECT norm FROM norms WHERE doc_id = (SELECT doc_id FROM target))) AS cosine
+  FROM idx i JOIN q USING (term) JOIN norms n ON n.doc_id = i.doc_id
+  WHERE i.doc_id <> (SELECT doc_id FROM target) GROUP BY i.doc_id
+)
+SELECT position, doc_id, cosine FROM (
+  SELECT row_number() OVER (ORDER BY round(cosine, 9) DESC, doc_id) AS position, doc_id, round(cosine, 6) AS cosine FROM c)
+WHERE position <= 20"""
+DUPLICATE_DOCUMENTS = f"""WITH {CORPUS_CTES},
+sig AS (
+  SELECT f.base_name AS doc_id, coalesce(s.sig, '') AS sig
+  FROM (SELECT DISTINCT base_name FROM current_files) f
+  LEFT JOIN (SELECT doc_id, string_agg(term || chr(1) || n, chr(2) ORDER BY term) AS sig FROM folded_counts GROUP BY 1) s
+  ON s.doc_id = f.base_name
+),
+g AS (SELECT sig, min(doc_id) AS group_id, count(*) AS group_size FROM sig GROUP BY sig HAVING count(*) >= 2)
+SELECT s.doc_id, g.group_id, g.group_size FROM sig s JOIN g USING (sig)"""
+STOP_TERM_CANDIDATES = f"""WITH {CORPUS_CTES},
+nd AS (SELECT count(DISTINCT base_name) AS n FROM current_files)
+SELECT term, df, round(df / (SELECT n FROM nd), 6) AS doc_share FROM dfreq WHERE df >= 0.5 * (SELECT n FROM nd)"""
+CASE_VARIANTS = f"""WITH {CORPUS_CTES},
+tot AS (SELECT term, sum(n) AS total FROM counts GROUP BY term)
+SELECT lower(term) AS term, list(term ORDER BY total DESC, term) AS forms, list(total ORDER BY total DESC, term) AS totals
+FROM tot GROUP BY lower(term) HAVING count(*) >= 2"""
+PUNCTUATION_TERMS = f"""WITH {CORPUS_CTES}
+SELECT term, CAST(length(term) AS INTEGER) AS n_chars, count(*) AS df, sum(n) AS cf
+FROM folded_counts WHERE NOT regexp_matches(term, '[\\p{{L}}\\p{{Nd}}_]') GROUP BY term"""
+HAPAX_TERMS = f"""WITH {CORPUS_CTES},
+once AS (SELECT term FROM folded_counts GROUP BY term HAVING sum(n) = 1)
+SELECT doc_id, count(*) AS n_hapax, min(term) AS example FROM folded_counts JOIN once USING (term) GROUP BY doc_id"""
+DUPLICATE_BASE_NAMES = f"""WITH {CORPUS_CTES}
+SELECT base_name, count(*) AS n_files, list(path ORDER BY path) AS paths FROM current_files
+GROUP BY base_name HAVING count(*) >= 2"""
+CORPUS_PROFILE = f"""WITH {CORPUS_CTES},
+listed AS (SELECT regexp_extract(path, '^(.*)/[^/]*$', 1) AS directory, count(*) AS n_listed FROM source_files GROUP BY 1),
+cur AS (
+  SELECT regexp_extract(path, '^(.*)/[^/]*$', 1) AS directory, count(*) AS n_current,
+         count(*) FILTER (WHERE hidden) AS n_hidden,
+         count(*) FILTER (WHERE NOT hidden AND file_id NOT IN (SELECT file_id FROM file_lines)) AS n_empty
+  FROM current_all GROUP BY 1
+),
+nl AS (SELECT regexp_extract(path, '^(.*)/[^/]*$', 1) AS directory, count(*) AS n_lines FROM corpus GROUP BY 1),
+nt AS (SELECT regexp_extract(path, '^(.*)/[^/]*$', 1) AS directory, count(*) AS n_tokens FROM tokens GROUP BY 1)
+SELECT directory, n_listed, coalesce(n_current, 0) AS n_current, coalesce(n_hidden, 0) AS n_hidden,
+       coalesce(n_empty, 0) AS n_empty, coalesce(n_lines, 0) AS n_lines, coalesce(n_tokens, 0) AS n_tokens
+FROM listed LEFT JOIN cur USING (directory) LEFT JOIN nl USING (directory) LEFT JOIN nt USING (directory)"""
+
+
+def term_cooccurrence_sql(min_docs: int) -> str:
+    """Term pairs held together by at least ``min_docs`` documents, by a full self-join."""
+    return f"""WITH {CORPUS_CTES},
+pairs AS (
+  SELECT a.term AS term_a, b.term AS term_b, count(*) AS n_docs
+  FROM folded_counts a JOIN folded_counts b ON a.doc_id = b.doc_id AND a.term < b.term
+  GROUP BY 1, 2 HAVING count(*) >= {min_docs}
+)
+SELECT term_a, term_b, n_docs, round(n_docs / (da.df + db.df - n_docs), 6) AS jaccard
+FROM pairs JOIN dfreq da ON da.term = term_a JOIN dfreq db ON db.term = term_b"""
+
+
+TERM_COOCCURRENCE = term_cooccurrence_sql(50)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from termsift.functions.text import fold_case
+from termsift.operators import analysis as an
 from termsift.operators import evaluation as ev
 from termsift.operators import index as ix
 from termsift.operators import requests as rq
@@ -359,3 +360,91 @@ def ndcg_at_10(spark: SparkSession, folder: str) -> DataFrame:
     return report(
         ev.ndcg_at_k(_requests(spark, folder), _records(spark, folder), table(spark, folder, "judgments"), 10, TIE_PLACES)
     )
+
+
+# ---- corpus analysis -----------------------------------------------------------
+
+SIMILARITY_THRESHOLD = 0.8
+MORE_LIKE_THIS_K = 20
+COOCCURRENCE_MIN_DOCS = 50
+STOP_SHARE = 0.5
+
+
+def _names(source_files: DataFrame) -> DataFrame:
+    return src.current_files(source_files).select(F.col("base_name").alias("doc_id"), "path")
+
+
+def document_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """Files, lines, tokens and distinct folded terms per document."""
+    sf, fl = _files(spark, folder)
+    return an.document_lengths(_names(sf), src.read_corpus(sf, fl), jobs.word_counts(sf, fl, lowercase=True))
+
+
+def top_terms_per_document(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten terms of greatest weight per document."""
+    return report(an.top_terms(jobs.tfidf_index(*_files(spark, folder)), 10))
+
+
+def document_vector_norms(spark: SparkSession, folder: str) -> DataFrame:
+    """Euclidean length of each document's weight vector."""
+    return report(an.vector_norms(jobs.tfidf_index(*_files(spark, folder))))
+
+
+def similar_documents(spark: SparkSession, folder: str, threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
+    """Document pairs with cosine of at least the threshold."""
+    return report(an.similar_documents(jobs.tfidf_index(*_files(spark, folder)), threshold))
+
+
+def more_like_this(spark: SparkSession, folder: str, doc: str | None = None, k: int = MORE_LIKE_THIS_K) -> DataFrame:
+    """Documents most like a given one (by default the first document name)."""
+    sf, fl = _files(spark, folder)
+    index = jobs.tfidf_index(sf, fl)
+    if doc is None:
+        doc = _names(sf).agg(F.min("doc_id")).first()[0]
+    return report(an.more_like_this(index, doc, k, TIE_PLACES))
+
+
+def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents with identical folded term counts."""
+    sf, fl = _files(spark, folder)
+    return an.duplicate_documents(jobs.word_counts(sf, fl, lowercase=True), _names(sf))
+
+
+def stop_term_candidates(spark: SparkSession, folder: str, share: float = STOP_SHARE) -> DataFrame:
+    """Folded terms present in at least half of the documents."""
+    sf, fl = _files(spark, folder)
+    n_docs = src.corpus_size(sf).first()["n_docs"]
+    dfreq = ix.document_frequency(jobs.word_counts(sf, fl, lowercase=True))
+    return report(an.stop_term_candidates(dfreq, n_docs, share))
+
+
+def case_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Folded terms seen in several case forms."""
+    return an.case_variants(jobs.word_counts(*_files(spark, folder)))
+
+
+def punctuation_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Indexed terms made of punctuation and whitespace only."""
+    sf, fl = _files(spark, folder)
+    vocab = ix.vocabulary_stats(jobs.word_counts(sf, fl, lowercase=True), jobs.word_counts(sf, fl), src.n_files_of(sf))
+    return an.punctuation_terms(vocab)
+
+
+def hapax_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the folded terms found once in the whole corpus."""
+    return an.hapax_terms(jobs.word_counts(*_files(spark, folder), lowercase=True))
+
+
+def duplicate_base_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Base names shared by several current visible files."""
+    return an.duplicate_base_names(src.current_files(table(spark, folder, "source_files")))
+
+
+def corpus_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Files, versions, hidden and empty files, lines and tokens per directory."""
+    return an.corpus_profile(*_files(spark, folder))
+
+
+def term_cooccurrence(spark: SparkSession, folder: str, min_docs: int = COOCCURRENCE_MIN_DOCS) -> DataFrame:
+    """Pairs of folded terms held together by many documents."""
+    return report(an.term_cooccurrence(jobs.word_counts(*_files(spark, folder), lowercase=True), min_docs))

@@ -52,6 +52,19 @@ PAIRS = {
     "judgment_agreement": (q.judgment_agreement, sql.JUDGMENT_AGREEMENT),
     "precision_at_10": (q.precision_at_10, sql.PRECISION_AT_10),
     "ndcg_at_10": (q.ndcg_at_10, sql.NDCG_AT_10),
+    "document_lengths": (q.document_lengths, sql.DOCUMENT_LENGTHS),
+    "top_terms_per_document": (q.top_terms_per_document, sql.TOP_TERMS_PER_DOCUMENT),
+    "document_vector_norms": (q.document_vector_norms, sql.DOCUMENT_VECTOR_NORMS),
+    "similar_documents": (q.similar_documents, sql.SIMILAR_DOCUMENTS),
+    "more_like_this": (q.more_like_this, sql.MORE_LIKE_THIS),
+    "duplicate_documents": (q.duplicate_documents, sql.DUPLICATE_DOCUMENTS),
+    "stop_term_candidates": (q.stop_term_candidates, sql.STOP_TERM_CANDIDATES),
+    "case_variants": (q.case_variants, sql.CASE_VARIANTS),
+    "punctuation_terms": (q.punctuation_terms, sql.PUNCTUATION_TERMS),
+    "hapax_terms": (q.hapax_terms, sql.HAPAX_TERMS),
+    "duplicate_base_names": (q.duplicate_base_names, sql.DUPLICATE_BASE_NAMES),
+    "corpus_profile": (q.corpus_profile, sql.CORPUS_PROFILE),
+    "term_cooccurrence": (q.term_cooccurrence, sql.TERM_COOCCURRENCE),
 }
 
 
@@ -67,3 +80,21 @@ def test_query_matches_sql(spark, name, data):
     want = sql_rows(folder, reference)
     assert len(got) == len(want)
     assert got == want
+
+
+@pytest.mark.parametrize("threshold", [0.05, 0.11, 0.16])
+def test_similar_documents_equals_all_pairs(spark, threshold):
+    folder = os.path.join(data_root(), "sf0.001")
+    got = spark_rows(q.similar_documents(spark, folder, threshold))
+    want = sql_rows(folder, sql.similar_documents_sql(threshold))
+    assert len(want) > 0
+    assert got == want
+
+
+@pytest.mark.parametrize("min_docs", [3, 8])
+def test_term_cooccurrence_equals_self_join(spark, min_docs):
+    folder = os.path.join(data_root(), "sf0.001")
+    got = spark_rows(q.term_cooccurrence(spark, folder, min_docs))
+    want = sql_rows(folder, sql.term_cooccurrence_sql(min_docs))
+    assert len(want) > 0
+    assert got == want
