@@ -493,3 +493,18 @@ FROM pairs JOIN dfreq da ON da.term = term_a JOIN dfreq db ON db.term = term_b""
 
 
 TERM_COOCCURRENCE = term_cooccurrence_sql(50)
+
+
+# ---- text export ---------------------------------------------------------------
+
+_EXPORTABLE = (
+    "NOT (starts_with(doc_id, '#') OR regexp_matches(doc_id, '" + _WS + "$') OR contains(doc_id, '#####')"
+    " OR contains(doc_id, chr(9)) OR contains(doc_id, chr(10)) OR contains(doc_id, chr(13)))"
+)
+WRITE_POSTINGS = f"WITH {CORPUS_CTES} SELECT term, doc_id, round(tfidf, 6) AS tfidf FROM idx WHERE {_EXPORTABLE}"
+WRITE_SCORES = f"""WITH {CORPUS_CTES} {_ranked('idx', CORPUS_PIECES)}
+""".replace(
+    "SELECT position, doc_id, score FROM ranked ",
+    "SELECT row_number() OVER (ORDER BY position) AS position, doc_id, score FROM ranked "
+    "WHERE NOT (regexp_matches(doc_id, '" + _WS + "$') OR contains(doc_id, chr(10)) OR contains(doc_id, chr(13))) ",
+)

@@ -28,6 +28,7 @@ from termsift.plans import jobs
 from termsift.plans.tables import table
 from termsift.session import new_output_dir
 from termsift.sources import corpus as src
+from termsift.sources import export as exp
 from termsift.sources import records as rec
 
 # Search terms used by the file-corpus queries: a repeat, a comma-joined pair,
@@ -448,3 +449,24 @@ def corpus_profile(spark: SparkSession, folder: str) -> DataFrame:
 def term_cooccurrence(spark: SparkSession, folder: str, min_docs: int = COOCCURRENCE_MIN_DOCS) -> DataFrame:
     """Pairs of folded terms held together by many documents."""
     return report(an.term_cooccurrence(jobs.word_counts(*_files(spark, folder), lowercase=True), min_docs))
+
+
+# ---- text export ---------------------------------------------------------------
+
+
+def write_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the built index as text records and read it back."""
+    index = jobs.tfidf_index(*_files(spark, folder))
+    out = new_output_dir(spark, "postings-text")
+    exp.write_postings(index, out)
+    return report(exp.read_posting_files(spark, out, "tfidf"))
+
+
+def write_scores(spark: SparkSession, folder: str, terms=None) -> DataFrame:
+    """Export a ranking as text records in rank order and read it back in order."""
+    paths = jobs.ranked_search_job(
+        spark, *_files(spark, folder), terms or CORPUS_TERMS, new_output_dir(spark, "ranked"), TIE_PLACES
+    )
+    out = new_output_dir(spark, "scores-text")
+    exp.write_scores(spark.read.parquet(paths["ranking"]), out)
+    return report(exp.read_score_files(spark, out))

@@ -65,6 +65,8 @@ PAIRS = {
     "duplicate_base_names": (q.duplicate_base_names, sql.DUPLICATE_BASE_NAMES),
     "corpus_profile": (q.corpus_profile, sql.CORPUS_PROFILE),
     "term_cooccurrence": (q.term_cooccurrence, sql.TERM_COOCCURRENCE),
+    "write_postings": (q.write_postings, sql.WRITE_POSTINGS),
+    "write_scores": (q.write_scores, sql.WRITE_SCORES),
 }
 
 
