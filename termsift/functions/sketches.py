@@ -1,0 +1,45 @@
+"""Mergeable frequency summaries for heavy hitters.
+
+Each partition keeps a Misra-Gries summary of at most ``k`` counters, built
+from the exact counts of one Arrow batch at a time; summaries of partitions
+are then added together by a small aggregation.  Every counter undercounts its
+item by at most ``n / (k + 1)`` for a stream of ``n`` items, and every item
+occurring more than ``n / (k + 1)`` times keeps a counter.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _reduce(counters: dict, k: int) -> dict:
+    if len(counters) <= k:
+        return counters
+    cut = sorted(counters.values(), reverse=True)[k]
+    return {item: c - cut for item, c in counters.items() if c > cut}
+
+
+def _summarize(column: str, k: int):
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters: dict = {}
+        for batch in batches:
+            for item, c in batch[column].value_counts(dropna=True).items():
+                counters[item] = counters.get(item, 0) + int(c)
+            counters = _reduce(counters, k)
+        yield pd.DataFrame({"item": list(counters.keys()), "count": list(counters.values())}, columns=["item", "count"])
+
+    return summarize
+
+
+def frequent_items(df: DataFrame, column: str, k: int) -> DataFrame:
+    """``item, count``: summary counters of the string ``column``'s frequent values.
+
+    The result has at most ``k`` rows per input partition; each count is at
+    most ``n / (k + 1)`` below the true count.
+    """
+    summaries = df.select(column).mapInPandas(_summarize(column, k), "item string, count long")
+    return summaries.groupBy("item").agg(F.sum("count").alias("count"))

@@ -508,3 +508,11 @@ WRITE_SCORES = f"""WITH {CORPUS_CTES} {_ranked('idx', CORPUS_PIECES)}
     "SELECT row_number() OVER (ORDER BY position) AS position, doc_id, score FROM ranked "
     "WHERE NOT (regexp_matches(doc_id, '" + _WS + "$') OR contains(doc_id, chr(10)) OR contains(doc_id, chr(13))) ",
 )
+
+
+# ---- approximate statistics that are computed exactly ---------------------------
+
+APPROX_HEAVY_TERMS = f"""WITH {CORPUS_CTES}
+SELECT term, CAST(df AS DOUBLE) AS df_estimate FROM dfreq
+WHERE df >= 0.01 * (SELECT count(DISTINCT base_name) FROM current_files)"""
+APPROX_SIMILAR_DOCUMENTS = similar_documents_sql(0.9)

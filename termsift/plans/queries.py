@@ -15,6 +15,7 @@ from pyspark.sql.types import DoubleType
 
 from termsift.functions.text import fold_case
 from termsift.operators import analysis as an
+from termsift.operators import approximate as ap
 from termsift.operators import evaluation as ev
 from termsift.operators import index as ix
 from termsift.operators import requests as rq
@@ -470,3 +471,36 @@ def write_scores(spark: SparkSession, folder: str, terms=None) -> DataFrame:
     out = new_output_dir(spark, "scores-text")
     exp.write_scores(spark.read.parquet(paths["ranking"]), out)
     return report(exp.read_score_files(spark, out))
+
+
+# ---- approximate statistics ----------------------------------------------------
+
+
+def approx_vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct folded and cased terms."""
+    return ap.vocabulary_size(jobs.corpus_tokens(*_files(spark, folder)).select("term"))
+
+
+def approx_heavy_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Folded terms in at least one percent of documents, with estimated df."""
+    sf, fl = _files(spark, folder)
+    n_docs = src.corpus_size(sf).first()["n_docs"]
+    return ap.heavy_terms(jobs.word_counts(sf, fl, lowercase=True), n_docs)
+
+
+def approx_document_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Median, 90th and 99th percentile of document length in tokens."""
+    sf, fl = _files(spark, folder)
+    lengths = an.document_lengths(_names(sf), src.read_corpus(sf, fl), jobs.word_counts(sf, fl, lowercase=True))
+    return ap.length_quantiles(lengths)
+
+
+def approx_top_query_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """The hundred most frequent folded search terms with approximate counts."""
+    pieces = rq.request_pieces(rq.distinct_requests(_requests(spark, folder))).select("term")
+    return ap.top_items(pieces, "term", 100)
+
+
+def approx_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate pairs (cosine at least 0.9), found by prefix filtering."""
+    return report(an.similar_documents(jobs.tfidf_index(*_files(spark, folder)), 0.9))

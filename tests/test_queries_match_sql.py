@@ -67,6 +67,8 @@ PAIRS = {
     "term_cooccurrence": (q.term_cooccurrence, sql.TERM_COOCCURRENCE),
     "write_postings": (q.write_postings, sql.WRITE_POSTINGS),
     "write_scores": (q.write_scores, sql.WRITE_SCORES),
+    "approx_heavy_terms": (q.approx_heavy_terms, sql.APPROX_HEAVY_TERMS),
+    "approx_similar_documents": (q.approx_similar_documents, sql.APPROX_SIMILAR_DOCUMENTS),
 }
 
 
