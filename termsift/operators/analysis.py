@@ -68,21 +68,22 @@ def unit_vectors(index: DataFrame) -> DataFrame:
     return index.join(norms, "doc_id").select("term", "doc_id", (F.col("tfidf") / F.col("norm")).alias("w"))
 
 
-def _prefix(unit: DataFrame, threshold: float) -> DataFrame:
-    """The prefix of each vector in the global order (rarest terms first).
+def _tail_bounds(unit: DataFrame) -> DataFrame:
+    """Each posting with ``bound``: what the tail of its vector from it on can add.
 
-    A term is in the prefix while the weights from it to the end of the vector
-    still have a norm of at least ``threshold``.  Two vectors with cosine at
-    least ``threshold`` share a term that is in both prefixes, since whatever
-    they share after the first shared term is bounded by the norm of a suffix.
+    Terms are ordered globally, rarest first.  For the tail of a vector that
+    starts at a term, ``min(norm of the tail, sum of w * maxw)`` bounds its dot
+    product with any unit vector, ``maxw`` being the term's greatest weight in
+    any document.  The bound shrinks along the order.
     """
-    dfreq = unit.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    ordered = unit.join(dfreq, "term")
+    stats = unit.groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.max("w").alias("maxw"))
     tail = Window.partitionBy("doc_id").orderBy(F.col("df").desc(), F.col("term").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    with_tail = ordered.withColumn("tail_sq", F.sum(F.col("w") * F.col("w")).over(tail))
-    return with_tail.where(F.col("tail_sq") >= F.lit(threshold * threshold * (1 - 1e-12))).select("term", "doc_id")
+    bound = F.least(
+        F.sqrt(F.sum(F.col("w") * F.col("w")).over(tail)), F.sum(F.col("w") * F.col("maxw")).over(tail)
+    )
+    return unit.join(stats, "term").select("term", "doc_id", "w", bound.alias("bound"))
 
 
 def _dot(unit: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -93,21 +94,44 @@ def _dot(unit: DataFrame, pairs: DataFrame) -> DataFrame:
     return joined.groupBy("doc_a", "doc_b").agg(F.sum(F.col("w_a") * F.col("w_b")).alias("cosine"))
 
 
-def similar_documents(index: DataFrame, threshold: float = 0.8) -> DataFrame:
+def similar_documents(index: DataFrame, threshold: float = 0.8, prefix_share: float = 0.3) -> DataFrame:
     """All document pairs ``doc_a < doc_b`` with cosine of at least ``threshold``.
 
-    Candidates come from joining only the prefixes of the vectors on their
-    terms; every candidate's cosine is then computed exactly.
+    Each unit vector is cut where the bound of its remaining tail falls below
+    ``prefix_share * threshold``; ``sb`` is the bound of the part left out.
+    Two vectors with cosine at least ``threshold`` share a term in both
+    prefixes, since everything they share from their first shared term on lies
+    in one of those tails.  Joining only the prefixes on their terms gives each
+    pair's exact dot product over shared prefix terms, ``pdot``; what the
+    tails can add is at most ``sb(a) + sb(b)``, so pairs with
+    ``pdot + sb(a) + sb(b) < threshold`` are dropped.  The few survivors are
+    scored exactly.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must lie in (0, 1]")
-    # The vectors feed three joins; materializing them once avoids recomputing
-    # the index for each and cuts the lineage a lost executor would replay.
+    # The vectors and their bounds feed several joins; materialize them once.
     unit = cut_lineage(unit_vectors(index))
-    prefix = _prefix(unit, threshold)
-    left = prefix.select("term", F.col("doc_id").alias("doc_a"))
-    right = prefix.select("term", F.col("doc_id").alias("doc_b"))
-    candidates = left.join(right, "term").where(F.col("doc_a") < F.col("doc_b")).select("doc_a", "doc_b").distinct()
+    bounded = cut_lineage(_tail_bounds(unit))
+    cut = threshold * prefix_share
+    prefix = bounded.where(F.col("bound") >= F.lit(cut))
+    left_out = bounded.where(F.col("bound") < F.lit(cut)).groupBy("doc_id").agg(F.max("bound").alias("sb"))
+    a = prefix.select("term", F.col("doc_id").alias("doc_a"), F.col("w").alias("w_a"))
+    b = prefix.select("term", F.col("doc_id").alias("doc_b"), F.col("w").alias("w_b"))
+    pdot = (
+        a.join(b, "term")
+        .where(F.col("doc_a") < F.col("doc_b"))
+        .groupBy("doc_a", "doc_b")
+        .agg(F.sum(F.col("w_a") * F.col("w_b")).alias("pdot"))
+    )
+    sb_a = left_out.select(F.col("doc_id").alias("doc_a"), F.col("sb").alias("sb_a"))
+    sb_b = left_out.select(F.col("doc_id").alias("doc_b"), F.col("sb").alias("sb_b"))
+    reach = F.col("pdot") + F.coalesce("sb_a", F.lit(0.0)) + F.coalesce("sb_b", F.lit(0.0))
+    candidates = (
+        pdot.join(sb_a, "doc_a", "left")
+        .join(sb_b, "doc_b", "left")
+        .where(reach >= F.lit(threshold * (1 - 1e-9)))
+        .select("doc_a", "doc_b")
+    )
     scored = _dot(unit, candidates)
     return scored.where(F.col("cosine") >= F.lit(threshold)).select("doc_a", "doc_b", "cosine")
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termsift.functions.text import fold_case, idf, log10_tf
+from termsift.session import cut_lineage
 
 # How many of the most frequent terms are joined by broadcast.  Their (term, df)
 # rows are a few hundred kilobytes; every other term holds at most
@@ -79,8 +80,20 @@ def attach_df(postings: DataFrame, dfreq: DataFrame, hot_terms: int = HOT_TERMS)
     return salted.join(spread_df, ["term", "salt"]).drop("salt")
 
 
-def tfidf_from_counts(counts: DataFrame, n_docs: int, hot_terms: int = HOT_TERMS) -> DataFrame:
-    """``term, doc_id, tfidf`` from counts ``term, doc_id, n`` and the corpus size."""
+def tfidf_from_counts(
+    counts: DataFrame, n_docs: int, hot_terms: int = HOT_TERMS, materialize: bool = True
+) -> DataFrame:
+    """``term, doc_id, tfidf`` from counts ``term, doc_id, n`` and the corpus size.
+
+    The counts feed three branches (document frequency, the hot-term list and
+    the postings).  Spark does not share an exchange between branches whose
+    plans contain the tokenizer's ``explode``, so with ``materialize`` the
+    counts are checkpointed once into the session's checkpoint folder instead
+    of the corpus being tokenized once per branch.  This also cuts the
+    lineage a lost executor would otherwise replay.
+    """
+    if materialize:
+        counts = cut_lineage(counts)
     dfreq = document_frequency(counts, "n")
     with_df = attach_df(counts, dfreq, hot_terms)
     return with_df.select(

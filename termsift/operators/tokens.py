@@ -15,13 +15,23 @@ def tokenize_lines(corpus: DataFrame, text_col: str = "text") -> DataFrame:
     ``term``.  Punctuation and whitespace runs between words are terms too.
     """
     keep = [c for c in corpus.columns if c != text_col]
-    return (
-        corpus.select(*keep, F.posexplode(term_array(F.col(text_col))).alias("pos", "term"))
-        .where(F.col("term") != "")
-        .withColumn("pos", F.col("pos").cast("int"))
+    exploded = corpus.select(*keep, F.posexplode(term_array(F.col(text_col))).alias("pos", "term"))
+    return exploded.where(F.col("term") != "").select(
+        *keep, F.col("pos").cast("int").alias("pos"), non_null_term(F.col("term")).alias("term")
     )
 
 
+def non_null_term(term):
+    """The term, declared non-null.
+
+    Terms are never null, but a nullable column makes the optimizer add
+    ``isnotnull`` filters in front of joins on it, and only there.  Branches of
+    one plan that count the same tokens then differ and cannot share one
+    exchange, so the corpus would be tokenized once per branch.
+    """
+    return F.coalesce(term, F.lit(""))
+
+
 def fold_case_tokens(tokens: DataFrame) -> DataFrame:
     """Tokens with ``term`` lower-cased one code point at a time, after splitting."""
     return tokens.withColumn("term", fold_case(F.col("term")))
@@ -51,7 +61,7 @@ def tokenize_documents(
     """
     terms = F.explode(term_array(F.col(text_col))).alias("term")
     tokens = spread(docs.select(F.col(id_col).alias("doc_id"), text_col)).select("doc_id", terms)
-    tokens = tokens.where(F.col("term") != "")
+    tokens = tokens.where(F.col("term") != "").select("doc_id", non_null_term(F.col("term")).alias("term"))
     if lowercase:
         tokens = tokens.withColumn("term", fold_case(F.col("term")))
     return tokens

@@ -52,16 +52,12 @@ def term_frequency_job(source_files: DataFrame, file_lines: DataFrame, output: s
 def tfidf_index_job(source_files: DataFrame, file_lines: DataFrame, output: str) -> str:
     """Store the TF-IDF index.  A rerun replaces partial output of a stopped run.
 
-    The index is written range-partitioned and sorted by term, so a later search
-    skips row groups whose term range cannot match.
+    Each part file is sorted by term, so its row groups cover narrow term
+    ranges and a later search skips those that cannot match.  The sort stays
+    within partitions: a global range sort would first sample the whole plan.
     """
     index = tfidf_index(source_files, file_lines)
-    (
-        index.repartitionByRange("term")
-        .sortWithinPartitions("term", "doc_id")
-        .write.mode("overwrite")
-        .parquet(output)
-    )
+    index.sortWithinPartitions("term", "doc_id").write.mode("overwrite").parquet(output)
     return output
 
 

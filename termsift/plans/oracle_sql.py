@@ -516,3 +516,30 @@ APPROX_HEAVY_TERMS = f"""WITH {CORPUS_CTES}
 SELECT term, CAST(df AS DOUBLE) AS df_estimate FROM dfreq
 WHERE df >= 0.01 * (SELECT count(DISTINCT base_name) FROM current_files)"""
 APPROX_SIMILAR_DOCUMENTS = similar_documents_sql(0.9)
+
+
+# ---- streaming: final results equal the batch results --------------------------
+
+STREAMING_WORD_COUNT = DOC_WORD_COUNT_JOB
+STREAMING_INDEX_BUILD = TFIDF_INDEX_JOB
+STREAMING_SEARCH_REQUESTS = BATCH_SEARCH_REQUESTS
+STREAMING_REQUESTS_PER_HOUR = REQUESTS_PER_HOUR
+STREAMING_DEDUP_LINES = """
+SELECT file_id, byte_offset, arg_min(line, read_at) AS line, min(read_at) AS read_at
+FROM file_lines GROUP BY file_id, byte_offset"""
+STREAMING_FILE_ARRIVALS = """
+WITH f AS (
+  SELECT *, min(modified_at) OVER (PARTITION BY path) AS lowest_time,
+         count(*) FILTER (WHERE modified_at IS NULL) OVER (PARTITION BY path) AS n_null
+  FROM source_files
+)
+SELECT to_timestamp((epoch_us(arrived_at) // 3600000000) * 3600) AS hour, count(*) AS n_files,
+       count(*) FILTER (WHERE epoch_us(arrived_at) - epoch_us(modified_at) > 86400000000) AS n_late,
+       count(*) FILTER (WHERE modified_at IS NOT NULL AND (n_null > 0 OR modified_at > lowest_time)) AS n_versions
+FROM f GROUP BY 1"""
+
+_AS_OF = """(SELECT * FROM source_files WHERE epoch_us(arrived_at) <= (
+  SELECT min(epoch_us(arrived_at)) + CAST(floor((max(epoch_us(arrived_at)) - min(epoch_us(arrived_at))) * 0.75) AS BIGINT)
+  FROM source_files)) AS source_files"""
+INCREMENTAL_INDEX_UPDATE = TFIDF_INDEX_JOB.replace("FROM source_files\n)", "FROM " + _AS_OF + "\n)", 1)
+assert INCREMENTAL_INDEX_UPDATE != TFIDF_INDEX_JOB

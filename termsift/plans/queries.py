@@ -9,6 +9,8 @@ operators themselves never round.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -25,12 +27,15 @@ from termsift.operators.search import match_terms as match_postings
 from termsift.operators.search import rank, search
 from termsift.operators.tokens import tokenize_documents
 from termsift.operators.tokens import tokenize_lines as split_lines
+from termsift.plans import incremental as inc
 from termsift.plans import jobs
 from termsift.plans.tables import table
 from termsift.session import new_output_dir
 from termsift.sources import corpus as src
 from termsift.sources import export as exp
 from termsift.sources import records as rec
+from termsift.streaming import jobs as sj
+from termsift.streaming import sinks
 
 # Search terms used by the file-corpus queries: a repeat, a comma-joined pair,
 # an accented term and mixed case.
@@ -504,3 +509,51 @@ def approx_top_query_terms(spark: SparkSession, folder: str) -> DataFrame:
 def approx_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate pairs (cosine at least 0.9), found by prefix filtering."""
     return report(an.similar_documents(jobs.tfidf_index(*_files(spark, folder)), 0.9))
+
+
+# ---- streaming -----------------------------------------------------------------
+
+
+def streaming_word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Case-sensitive counts maintained while file lines stream in."""
+    return sj.word_count(spark, folder, table(spark, folder, "source_files"), sinks.stream_folder(spark, "word-count"))
+
+
+def streaming_index_build(spark: SparkSession, folder: str) -> DataFrame:
+    """The TF-IDF index maintained while listings and lines stream in."""
+    return report(sj.index_build(spark, folder, sinks.stream_folder(spark, "index-build")))
+
+
+def streaming_search_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Logged searches answered as they arrive, each once."""
+    out = sinks.stream_folder(spark, "search-requests")
+    return report(sj.answer_requests(spark, folder, _records(spark, folder), out, TIE_PLACES))
+
+
+def streaming_requests_per_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Searches per event-time hour from the live log."""
+    return sj.requests_per_hour(spark, folder, sinks.stream_folder(spark, "requests-per-hour"))
+
+
+def streaming_file_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Arriving input files per hour."""
+    return sj.file_arrivals(spark, folder, sinks.stream_folder(spark, "file-arrivals"))
+
+
+def streaming_dedup_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """File lines passed on once each."""
+    return sj.dedup_lines(spark, folder, sinks.stream_folder(spark, "dedup-lines"))
+
+
+def streaming_query_terms_windowed(spark: SparkSession, folder: str) -> DataFrame:
+    """Folded search terms per hour, late rows beyond the watermark dropped."""
+    return sj.query_terms_windowed(spark, folder, sinks.stream_folder(spark, "query-terms"))
+
+
+def incremental_index_update(spark: SparkSession, folder: str) -> DataFrame:
+    """The index as of three quarters of the arrival period, built by merging arrivals."""
+    sf, fl = _files(spark, folder)
+    state = sinks.stream_folder(spark, "incremental")
+    cutoff = inc.cutoff_at(sf)
+    out = inc.update_index(spark, sf, fl, os.path.join(state, "state"), os.path.join(state, "index"), cutoff)
+    return report(spark.read.parquet(out))

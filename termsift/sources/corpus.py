@@ -79,7 +79,7 @@ def n_files_of(source_files: DataFrame) -> int:
     return int(current_files(source_files).count())
 
 
-def _split_pieces(lines: DataFrame) -> DataFrame:
+def split_pieces(lines: DataFrame) -> DataFrame:
     """Cut each line at carriage returns into 0-based pieces.
 
     An empty piece after a final carriage return is dropped; other empty pieces
@@ -113,7 +113,7 @@ def read_corpus(source_files: DataFrame, file_lines: DataFrame) -> DataFrame:
     joined = lines.join(files, "file_id").select(
         F.col("base_name").alias("doc_id"), "path", "byte_offset", "line"
     )
-    return _split_pieces(joined).select(
+    return split_pieces(joined).select(
         "doc_id", "path", "byte_offset", F.col("piece").cast("int"), "text"
     )
 

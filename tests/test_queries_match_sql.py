@@ -69,6 +69,13 @@ PAIRS = {
     "write_scores": (q.write_scores, sql.WRITE_SCORES),
     "approx_heavy_terms": (q.approx_heavy_terms, sql.APPROX_HEAVY_TERMS),
     "approx_similar_documents": (q.approx_similar_documents, sql.APPROX_SIMILAR_DOCUMENTS),
+    "streaming_word_count": (q.streaming_word_count, sql.STREAMING_WORD_COUNT),
+    "streaming_index_build": (q.streaming_index_build, sql.STREAMING_INDEX_BUILD),
+    "streaming_search_requests": (q.streaming_search_requests, sql.STREAMING_SEARCH_REQUESTS),
+    "streaming_requests_per_hour": (q.streaming_requests_per_hour, sql.STREAMING_REQUESTS_PER_HOUR),
+    "streaming_file_arrivals": (q.streaming_file_arrivals, sql.STREAMING_FILE_ARRIVALS),
+    "streaming_dedup_lines": (q.streaming_dedup_lines, sql.STREAMING_DEDUP_LINES),
+    "incremental_index_update": (q.incremental_index_update, sql.INCREMENTAL_INDEX_UPDATE),
 }
 
 
