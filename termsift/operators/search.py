@@ -18,23 +18,29 @@ from termsift.functions.text import fold_case
 from termsift.operators.ranking import score_order, top_k, with_position
 
 
-def query_pieces(terms: Sequence[str]) -> list[str]:
-    """Search terms split at commas, empty pieces dropped; fails when none is left."""
-    pieces = [p for t in terms for p in t.split(",") if p != ""]
+def query_pieces(terms: Sequence[str], split: bool = True) -> list[str]:
+    """Search terms split at commas, empty pieces dropped; fails when none is left.
+
+    With ``split=False`` the terms are taken as pieces already, so a term such
+    as "," taken from an index matches itself.
+    """
+    pieces = [p for t in terms for p in (t.split(",") if split else [t]) if p != ""]
     if not pieces:
         raise ValueError("no search terms: give at least one non-empty term")
     return pieces
 
 
-def query_frame(spark: SparkSession, terms: Sequence[str]) -> DataFrame:
+def query_frame(spark: SparkSession, terms: Sequence[str], split: bool = True) -> DataFrame:
     """``occurrence, query_term, term``: one row per piece, folded as the index is."""
-    pieces = query_pieces(terms)
+    pieces = query_pieces(terms, split)
     rows = [(i, p) for i, p in enumerate(pieces)]
     q = spark.createDataFrame(rows, "occurrence int, query_term string")
     return q.withColumn("term", fold_case(F.col("query_term")))
 
 
-def match_terms(index: DataFrame, terms: Sequence[str], value: str = "tfidf", folded: bool = True) -> DataFrame:
+def match_terms(
+    index: DataFrame, terms: Sequence[str], value: str = "tfidf", folded: bool = True, split: bool = True
+) -> DataFrame:
     """Postings equal to each query piece, once per occurrence of the piece.
 
     ``index`` has ``term, doc_id`` and ``value``.  With ``folded`` the index
@@ -43,7 +49,7 @@ def match_terms(index: DataFrame, terms: Sequence[str], value: str = "tfidf", fo
     The query side is as small as the query and is broadcast.
     """
     spark = index.sparkSession
-    q = query_frame(spark, terms)
+    q = query_frame(spark, terms, split)
     wanted = [r.term for r in q.select("term").distinct().collect()]
     if folded:
         postings = index.where(F.col("term").isin(wanted))
@@ -54,9 +60,11 @@ def match_terms(index: DataFrame, terms: Sequence[str], value: str = "tfidf", fo
     )
 
 
-def search(index: DataFrame, terms: Sequence[str], value: str = "tfidf", folded: bool = True) -> DataFrame:
+def search(
+    index: DataFrame, terms: Sequence[str], value: str = "tfidf", folded: bool = True, split: bool = True
+) -> DataFrame:
     """``doc_id, score``: summed weights of the matched postings per document."""
-    matched = match_terms(index, terms, value, folded)
+    matched = match_terms(index, terms, value, folded, split)
     return matched.groupBy("doc_id").agg(F.sum(value).alias("score"))
 
 

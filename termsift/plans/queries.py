@@ -18,8 +18,11 @@ from pyspark.sql.types import DoubleType
 from termsift.functions.text import fold_case
 from termsift.operators import analysis as an
 from termsift.operators import approximate as ap
+from termsift.operators import clustering as cl
 from termsift.operators import evaluation as ev
+from termsift.operators import feedback as fb
 from termsift.operators import index as ix
+from termsift.operators import relevance as rl
 from termsift.operators import requests as rq
 from termsift.operators import stored as st
 from termsift.operators.ranking import score_order, top_k, with_position
@@ -30,7 +33,7 @@ from termsift.operators.tokens import tokenize_lines as split_lines
 from termsift.plans import incremental as inc
 from termsift.plans import jobs
 from termsift.plans.tables import table
-from termsift.session import new_output_dir
+from termsift.session import cut_lineage, new_output_dir
 from termsift.sources import corpus as src
 from termsift.sources import export as exp
 from termsift.sources import records as rec
@@ -557,3 +560,24 @@ def incremental_index_update(spark: SparkSession, folder: str) -> DataFrame:
     cutoff = inc.cutoff_at(sf)
     out = inc.update_index(spark, sf, fl, os.path.join(state, "state"), os.path.join(state, "index"), cutoff)
     return report(spark.read.parquet(out))
+
+
+# ---- feedback, clustering, learned relevance -------------------------------------
+
+
+def query_expansion_feedback(spark: SparkSession, folder: str, terms=None) -> DataFrame:
+    """The file corpus ranked after two rounds of pseudo-relevance feedback."""
+    index = cut_lineage(jobs.tfidf_index(*_files(spark, folder)))
+    return report(fb.expand_and_search(index, terms or CORPUS_TERMS, rounds=2, docs=10, terms=5, tie_places=TIE_PLACES))
+
+
+def document_clustering(spark: SparkSession, folder: str, k: int = 8) -> DataFrame:
+    """Documents of the file corpus in k topical clusters (spherical k-means)."""
+    return report(cl.spherical_kmeans(jobs.tfidf_index(*_files(spark, folder)), k))
+
+
+def relevance_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted relevance grade of every judged (request, document) pair."""
+    return report(
+        rl.relevance_model(_requests(spark, folder), _records(spark, folder), table(spark, folder, "judgments"), TIE_PLACES)
+    )
