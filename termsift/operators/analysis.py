@@ -4,24 +4,24 @@ co-occurrence.
 
 Pairwise measures never join every posting of a term with every other: similar
 documents are found by prefix filtering (only the rare-term prefix of each
-vector is joined) and co-occurring terms by a blocked self-join that splits
-documents with many terms into bounded blocks.
+vector is joined) and co-occurring terms by a tiled product of the document x
+term matrix with itself, in bounded blocks.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termsift.functions.text import fold_case, has_word_char
 from termsift.operators.index import document_frequency
-from termsift.operators.ranking import top_k_within
+from termsift.operators.ranking import top_k_within, with_position
 from termsift.operators.tokens import tokenize_lines
 from termsift.session import cut_lineage
 from termsift.sources.corpus import read_corpus, resolve_file_versions
 
-# Largest number of a document's frequent terms paired within one task.
-PAIR_BLOCK = 256
 # Largest query-vector side joined by broadcast in more_like_this.
 BROADCAST_ROWS = 100_000
 
@@ -240,44 +240,87 @@ def directory_of(path: Column) -> Column:
     return F.regexp_extract(path, r"^(.*)/[^/]*$", 1)
 
 
-def term_cooccurrence(folded_counts: DataFrame, min_docs: int = 50, block: int = PAIR_BLOCK) -> DataFrame:
+# Terms per tile and documents per block in the co-occurrence product; a task
+# holds two dense 0/1 matrices of at most DOC_BLOCK x TERM_TILE cells each.
+TERM_TILE = 1024
+DOC_BLOCK = 4096
+
+
+def _tile_product(min_count: int):
+    """Per (tile, tile, document block): counts of documents holding both terms."""
+
+    def product(key, pdf):
+        ti, tj = int(key[0]), int(key[1])
+        docs, rows = np.unique(pdf["doc_id"].to_numpy(), return_inverse=True)
+        left = pdf["tid"].to_numpy() - ti * TERM_TILE
+        right = pdf["tid"].to_numpy() - tj * TERM_TILE
+        a = np.zeros((len(docs), TERM_TILE), dtype=np.float32)
+        b = np.zeros((len(docs), TERM_TILE), dtype=np.float32)
+        in_i = (left >= 0) & (left < TERM_TILE)
+        in_j = (right >= 0) & (right < TERM_TILE)
+        a[rows[in_i], left[in_i]] = 1.0
+        b[rows[in_j], right[in_j]] = 1.0
+        counts = a.T @ b
+        if ti == tj:
+            counts = np.triu(counts, k=1)
+        x, y = np.nonzero(counts >= max(min_count, 1))
+        return pd.DataFrame(
+            {
+                "id_a": (x + ti * TERM_TILE).astype("int64"),
+                "id_b": (y + tj * TERM_TILE).astype("int64"),
+                "n_docs": counts[x, y].astype("int64"),
+            }
+        )
+
+    return product
+
+
+def term_cooccurrence(folded_counts: DataFrame, min_docs: int = 50) -> DataFrame:
     """Pairs of folded terms held together by at least ``min_docs`` documents.
 
-    Only terms with ``df >= min_docs`` can qualify, so others are dropped first.
-    A document's remaining terms are hashed into ``ceil(m / block)`` buckets, and
-    pairs are formed per (document, bucket pair), so no task pairs more than
-    ``block`` x ``block`` terms of one document however long it is.  Pair counts
-    are partially aggregated before the shuffle.
+    Only terms with ``df >= min_docs`` can qualify, so others are dropped first,
+    and the rest are numbered in code point order.  The counts are the product
+    of the document x term incidence matrix with itself: terms are cut into
+    tiles of ``TERM_TILE`` and documents into hashed blocks of about
+    ``DOC_BLOCK``; each (tile, tile, block) is one task multiplying two small
+    dense 0/1 matrices, so however many terms one document holds, no task
+    holds more than two such blocks.  Per-block counts are added over blocks
+    before the ``min_docs`` cut.
     """
     dfreq = document_frequency(folded_counts, "n")
     frequent = dfreq.where(F.col("df") >= min_docs)
-    kept = folded_counts.join(frequent.select("term"), "term").select("doc_id", "term")
-    sizes = kept.groupBy("doc_id").agg(F.count(F.lit(1)).alias("m"))
-    buckets = F.ceil(F.col("m") / F.lit(block)).cast("int")
-    tagged = kept.join(sizes, "doc_id").select(
-        "doc_id", "term", buckets.alias("nb"), F.pmod(F.xxhash64("term"), buckets).cast("int").alias("b")
+    ids = cut_lineage(with_position(frequent, [F.col("term").asc()], "tid"))
+    n_terms = ids.count()
+    n_docs = folded_counts.select("doc_id").distinct().count()
+    empty = folded_counts.sparkSession.createDataFrame(
+        [], "term_a string, term_b string, n_docs bigint, jaccard double"
     )
-    # Each row goes to every block (i, j), i <= j, that involves its bucket.
-    left = tagged.select(
-        "doc_id", F.col("term").alias("term_x"), F.col("b").alias("i"),
-        F.explode(F.sequence(F.col("b"), F.col("nb") - 1)).alias("j"),
+    if n_terms < 2:
+        return empty
+    tiles = -(-n_terms // TERM_TILE)
+    blocks = max(1, -(-n_docs // DOC_BLOCK))
+    kept = folded_counts.join(ids.select("term", (F.col("tid") - 1).alias("tid")), "term").select(
+        F.col("doc_id").cast("string").alias("doc_id"), "tid"
     )
-    right = tagged.select(
-        "doc_id", F.col("term").alias("term_y"), F.col("b").alias("j"),
-        F.explode(F.sequence(F.lit(0), F.col("b"))).alias("i"),
+    tile = (F.col("tid") / F.lit(TERM_TILE)).cast("int")
+    # A posting of tile t joins every tile pair (t, j), j >= t, and (i, t), i < t.
+    pairs_of_tile = F.transform(
+        F.sequence(F.lit(0), F.lit(tiles - 1)),
+        lambda o: F.struct(F.least(o, tile).alias("ti"), F.greatest(o, tile).alias("tj")),
     )
-    pairs = left.join(right, ["doc_id", "i", "j"]).where(
-        (F.col("i") < F.col("j")) | (F.col("term_x") < F.col("term_y"))
+    spread_rows = kept.select(
+        "doc_id", "tid", F.explode(pairs_of_tile).alias("p"), F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("blk")
+    ).select("doc_id", "tid", F.col("p.ti").alias("ti"), F.col("p.tj").alias("tj"), "blk")
+    cut = min_docs if blocks == 1 else 1
+    partial = spread_rows.groupBy("ti", "tj", "blk").applyInPandas(
+        _tile_product(cut), "id_a long, id_b long, n_docs long"
     )
-    ordered = pairs.select(
-        F.least("term_x", "term_y").alias("term_a"), F.greatest("term_x", "term_y").alias("term_b")
-    )
-    together = ordered.groupBy("term_a", "term_b").agg(F.count(F.lit(1)).alias("n_docs")).where(
+    together = partial.groupBy("id_a", "id_b").agg(F.sum("n_docs").alias("n_docs")).where(
         F.col("n_docs") >= min_docs
     )
-    da = frequent.select(F.col("term").alias("term_a"), F.col("df").alias("df_a"))
-    db = frequent.select(F.col("term").alias("term_b"), F.col("df").alias("df_b"))
-    out = together.join(da, "term_a").join(db, "term_b")
+    da = ids.select((F.col("tid") - 1).alias("id_a"), F.col("term").alias("term_a"), F.col("df").alias("df_a"))
+    db = ids.select((F.col("tid") - 1).alias("id_b"), F.col("term").alias("term_b"), F.col("df").alias("df_b"))
+    out = together.join(da, "id_a").join(db, "id_b")
     return out.select(
         "term_a",
         "term_b",

@@ -38,6 +38,12 @@ def query_frame(spark: SparkSession, terms: Sequence[str], split: bool = True) -
     return q.withColumn("term", fold_case(F.col("query_term")))
 
 
+def folded_pieces(spark: SparkSession, terms: Sequence[str], split: bool = True) -> list[str]:
+    """The distinct pieces of ``terms`` lower-cased as the index is (a query-sized list)."""
+    q = query_frame(spark, terms, split)
+    return sorted(r.term for r in q.select("term").distinct().collect())
+
+
 def match_terms(
     index: DataFrame, terms: Sequence[str], value: str = "tfidf", folded: bool = True, split: bool = True
 ) -> DataFrame:
@@ -50,7 +56,7 @@ def match_terms(
     """
     spark = index.sparkSession
     q = query_frame(spark, terms, split)
-    wanted = [r.term for r in q.select("term").distinct().collect()]
+    wanted = folded_pieces(spark, terms, split)
     if folded:
         postings = index.where(F.col("term").isin(wanted))
     else:

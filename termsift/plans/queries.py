@@ -27,7 +27,7 @@ from termsift.operators import requests as rq
 from termsift.operators import stored as st
 from termsift.operators.ranking import score_order, top_k, with_position
 from termsift.operators.search import match_terms as match_postings
-from termsift.operators.search import rank, search
+from termsift.operators.search import folded_pieces, rank, search
 from termsift.operators.tokens import tokenize_documents
 from termsift.operators.tokens import tokenize_lines as split_lines
 from termsift.plans import incremental as inc
@@ -63,13 +63,31 @@ def _files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return table(spark, folder, "source_files"), table(spark, folder, "file_lines")
 
 
-def _documents_index(spark: SparkSession, folder: str) -> DataFrame:
+def _documents_index(spark: SparkSession, folder: str, terms=None) -> DataFrame:
+    """The documents table's index; with ``terms`` only the postings of those terms.
+
+    A term's df depends on its own postings only and N is counted over all
+    documents, so restricting the counts to the searched terms before weighting
+    gives the same weights for them while the rest of the vocabulary is never
+    weighed.
+    """
     docs = table(spark, folder, "documents")
     n_docs = docs.select("doc_id").distinct().count()
     counts = ix.doc_word_count(tokenize_documents(docs, lowercase=True))
+    if terms is not None:
+        counts = counts.where(F.col("term").isin(folded_pieces(spark, terms)))
     return ix.tfidf_from_counts(counts, n_docs)
 
 
+def _corpus_index(spark: SparkSession, folder: str, terms=None, split: bool = True) -> DataFrame:
+    """The file corpus's index; with ``terms`` only the postings of those terms."""
+    sf, fl = _files(spark, folder)
+    counts = jobs.word_counts(sf, fl, lowercase=True)
+    if terms is not None:
+        counts = counts.where(F.col("term").isin(folded_pieces(spark, terms, split)))
+    return ix.tfidf_from_counts(counts, src.n_files_of(sf))
+
+
 # ---- documents table ---------------------------------------------------------
 
 
@@ -80,12 +98,13 @@ def tfidf_documents_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def ranked_search_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents table ranked for: the, für, avec, avec."""
-    return report(rank(search(_documents_index(spark, folder), FLAGSHIP_TERMS), TIE_PLACES))
+    return report(rank(search(_documents_index(spark, folder, FLAGSHIP_TERMS), FLAGSHIP_TERMS), TIE_PLACES))
 
 
 def search_documents_table(spark: SparkSession, folder: str, terms=None) -> DataFrame:
     """The documents table ranked for any term list."""
-    return report(rank(search(_documents_index(spark, folder), terms or ["Avec", "der,und", "the"]), TIE_PLACES))
+    terms = terms or ["Avec", "der,und", "the"]
+    return report(rank(search(_documents_index(spark, folder, terms), terms), TIE_PLACES))
 
 
 def doc_word_count_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -185,24 +204,26 @@ def vocabulary_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def match_terms(spark: SparkSession, folder: str, terms=None) -> DataFrame:
     """Index postings per occurrence of each query piece."""
-    index = jobs.tfidf_index(*_files(spark, folder))
-    return report(match_postings(index, terms or CORPUS_TERMS))
+    terms = terms or CORPUS_TERMS
+    return report(match_postings(_corpus_index(spark, folder, terms), terms))
 
 
 def search_index(spark: SparkSession, folder: str, terms=None) -> DataFrame:
     """Summed matched weights per document of the freshly built index."""
-    return report(search(jobs.tfidf_index(*_files(spark, folder)), terms or CORPUS_TERMS))
+    terms = terms or CORPUS_TERMS
+    return report(search(_corpus_index(spark, folder, terms), terms))
 
 
 def top_k_search(spark: SparkSession, folder: str, terms=None, k: int = TOP_K) -> DataFrame:
     """The best k documents of a ranked search."""
-    scores = search(jobs.tfidf_index(*_files(spark, folder)), terms or CORPUS_TERMS)
+    terms = terms or CORPUS_TERMS
+    scores = search(_corpus_index(spark, folder, terms), terms)
     return report(top_k(scores, score_order(tie_places=TIE_PLACES), k).select("position", "doc_id", "score"))
 
 
 def term_postings_lookup(spark: SparkSession, folder: str, term: str = "Tamove") -> DataFrame:
     """Every document holding one term, strongest first."""
-    index = jobs.tfidf_index(*_files(spark, folder))
+    index = _corpus_index(spark, folder, [term], split=False)
     folded = spark.range(1).select(fold_case(F.lit(term)).alias("t")).first()["t"]
     hits = index.where(F.col("term") == folded).select("doc_id", "tfidf")
     return report(with_position(hits, score_order("tfidf", tie_places=TIE_PLACES)).select("position", "doc_id", "tfidf"))

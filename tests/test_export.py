@@ -14,6 +14,7 @@ def _new_path():
 
 
 def test_postings_round_trip_exactly(spark):
+    # Made-up postings for the test, with document names that can't be written back.
     rows = [
         ("cat", "a.txt", 0.1 + 0.2),
         (", \"", "b c.txt", 1e-300),

@@ -115,6 +115,7 @@ def test_no_terms_is_an_error():
 
 
 def test_text_files(spark):
+    # Made-up files for the test, including a byte that is not valid UTF-8.
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     i, j = os.path.join(root, "i"), os.path.join(root, "j")
     os.makedirs(i)
@@ -148,6 +149,7 @@ def _records(spark, kind, lines):
 
 
 def test_stored_posting_lines(spark):
+    # Made-up damaged records for the test.
     lines = [
         "cat#####a.txt\t0.5",
         "cat#####a.txt 0.5",

@@ -109,3 +109,15 @@ def test_term_cooccurrence_equals_self_join(spark, min_docs):
     want = sql_rows(folder, sql.term_cooccurrence_sql(min_docs))
     assert len(want) > 0
     assert got == want
+
+
+def test_term_cooccurrence_in_small_tiles(spark, monkeypatch):
+    from termsift.operators import analysis
+
+    monkeypatch.setattr(analysis, "TERM_TILE", 16)
+    monkeypatch.setattr(analysis, "DOC_BLOCK", 4)
+    folder = os.path.join(data_root(), "sf0.001")
+    got = spark_rows(q.term_cooccurrence(spark, folder, 5))
+    want = sql_rows(folder, sql.term_cooccurrence_sql(5))
+    assert len(want) > 0
+    assert got == want
