@@ -74,3 +74,27 @@ def top_k_within(
     """The first ``k`` rows of each group.  The filter on the row number lets
     Spark keep only ``k`` rows per group and partition before the shuffle."""
     return position_within(df, group, order, name).where(F.col(name) <= k)
+
+
+def with_position_within(
+    df: DataFrame, group: Sequence[str], order: Sequence[Column], name: str = "position"
+) -> DataFrame:
+    """Per-group positions 1, 2, ... by ``order``, without one task per group.
+
+    A range-partitioned sort on the group and the order spreads even a group
+    holding most of the rows over many partitions.  Each (partition, group)
+    part is counted, a running sum over those counts (one small row per part,
+    windowed per group) gives each part's first position, and the rows are
+    numbered from it.  ``df`` should be materialized, since the range sort
+    samples its input once before sorting it.
+    """
+    keys = [F.col(g).asc_nulls_last() for g in group] + list(order)
+    ordered = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    tagged = ordered.withColumn("_pid", F.spark_partition_id()).withColumn("_rid", F.monotonically_increasing_id())
+    parts = tagged.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first"))
+    before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.select("_pid", *group, "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    numbered = tagged.join(starts, ["_pid", *group]).withColumn(
+        name, (F.col("_start") + F.col("_rid") - F.col("_first") + 1).cast("bigint")
+    )
+    return numbered.drop("_pid", "_rid", "_first", "_start")

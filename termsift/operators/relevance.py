@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termsift.operators.evaluation import consensus_grades
-from termsift.operators.ranking import position_within, score_order
+from termsift.operators.ranking import score_order, with_position_within
 from termsift.operators.requests import distinct_requests, index_postings, request_pieces
+from termsift.session import cut_lineage
 
 FEATURES = ["score", "inv_rank", "match_share", "max_weight"]
 RIDGE = 1e-6
@@ -31,7 +32,7 @@ def pair_features(requests: DataFrame, records: DataFrame, tie_places: int | Non
     per_pair = matched.groupBy("request_id", "doc_id").agg(
         F.sum("tfidf").alias("score"), F.count(F.lit(1)).alias("n_matched"), F.max("tfidf").alias("max_weight")
     )
-    ranked = position_within(per_pair, ["request_id"], score_order(tie_places=tie_places))
+    ranked = with_position_within(cut_lineage(per_pair), ["request_id"], score_order(tie_places=tie_places))
     return ranked.join(n_pieces, "request_id").select(
         "request_id",
         "doc_id",

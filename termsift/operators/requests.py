@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termsift.functions.text import fold_case
-from termsift.operators.ranking import position_within, score_order
+from termsift.operators.ranking import score_order, with_position_within
+from termsift.session import cut_lineage
 from termsift.sources import records as rec
 
 HOUR_MICROS = 3_600_000_000
@@ -56,24 +57,34 @@ def request_scores(requests: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def batch_search(requests: DataFrame, records: DataFrame, tie_places: int | None = None, use_limit: bool = True) -> DataFrame:
-    """``request_id, doc_id, score, position``: each request's ranking cut at its limit."""
+    """``request_id, doc_id, score, position``: each request's ranking cut at its limit.
+
+    Positions are numbered without a task per request, so a request matching
+    most of a large index is spread over many tasks.
+    """
     reqs = distinct_requests(requests).select("request_id", "limit_k")
-    scores = request_scores(requests, records)
-    ranked = position_within(scores, ["request_id"], score_order(tie_places=tie_places))
+    # Scores are materialized once: the range sort that numbers them samples first.
+    scores = cut_lineage(request_scores(requests, records))
+    ranked = with_position_within(scores, ["request_id"], score_order(tie_places=tie_places))
     if not use_limit:
         return ranked.select("request_id", "doc_id", "score", "position")
     cut = ranked.join(reqs, "request_id").where(F.col("limit_k").isNull() | (F.col("position") <= F.col("limit_k")))
     return cut.select("request_id", "doc_id", "score", "position")
 
 
-def zero_result_requests(requests: DataFrame, records: DataFrame) -> DataFrame:
-    """Requests without results and why: no_terms, no_index or no_match."""
+def zero_result_requests(requests: DataFrame, records: DataFrame, results: DataFrame | None = None) -> DataFrame:
+    """Requests without results and why: no_terms, no_index or no_match.
+
+    ``results`` are stored answers of ``batch_search``; without them the
+    search is run here.
+    """
     reqs = distinct_requests(requests)
     with_terms = request_pieces(reqs).select("request_id").distinct().withColumn("has_terms", F.lit(True))
     index_runs = (
         records.where(F.col("kind") == "index").select("run_id").distinct().withColumn("has_index", F.lit(True))
     )
-    answered = batch_search(requests, records).select("request_id").distinct().withColumn("answered", F.lit(True))
+    found = results if results is not None else batch_search(requests, records)
+    answered = found.select("request_id").distinct().withColumn("answered", F.lit(True))
     status = (
         reqs.select("request_id", "run_id")
         .join(with_terms, "request_id", "left")

@@ -101,5 +101,6 @@ def batch_search_job(requests: DataFrame, records: DataFrame, output: str, tie_p
     results = output + "/results"
     unanswered = output + "/unanswered"
     batch_search(requests, records, tie_places).write.mode("overwrite").parquet(results)
-    zero_result_requests(requests, records).write.mode("overwrite").parquet(unanswered)
+    stored = requests.sparkSession.read.parquet(results)
+    zero_result_requests(requests, records, stored).write.mode("overwrite").parquet(unanswered)
     return {"results": results, "unanswered": unanswered}
