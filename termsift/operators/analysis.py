@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termsift.functions.text import fold_case, has_word_char
-from termsift.operators.index import document_frequency
+from termsift.operators.index import document_frequency, salted_self_join
 from termsift.operators.ranking import top_k_within, with_position
 from termsift.operators.tokens import tokenize_lines
 from termsift.session import cut_lineage
@@ -113,12 +113,14 @@ def similar_documents(index: DataFrame, threshold: float = 0.8, prefix_share: fl
     unit = cut_lineage(unit_vectors(index))
     bounded = cut_lineage(_tail_bounds(unit))
     cut = threshold * prefix_share
-    prefix = bounded.where(F.col("bound") >= F.lit(cut))
+    prefix = bounded.where(F.col("bound") >= F.lit(cut)).select("term", "doc_id", "w")
     left_out = bounded.where(F.col("bound") < F.lit(cut)).groupBy("doc_id").agg(F.max("bound").alias("sb"))
-    a = prefix.select("term", F.col("doc_id").alias("doc_a"), F.col("w").alias("w_a"))
-    b = prefix.select("term", F.col("doc_id").alias("doc_b"), F.col("w").alias("w_b"))
+    # A term in many prefixes is spread over many join tasks by salting.
+    left, right = salted_self_join(prefix, "term", "doc_id")
+    a = left.select("term", "salt", F.col("doc_id").alias("doc_a"), F.col("w").alias("w_a"))
+    b = right.select("term", "salt", F.col("doc_id").alias("doc_b"), F.col("w").alias("w_b"))
     pdot = (
-        a.join(b, "term")
+        a.join(b, ["term", "salt"])
         .where(F.col("doc_a") < F.col("doc_b"))
         .groupBy("doc_a", "doc_b")
         .agg(F.sum(F.col("w_a") * F.col("w_b")).alias("pdot"))

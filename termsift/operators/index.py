@@ -80,6 +80,30 @@ def attach_df(postings: DataFrame, dfreq: DataFrame, hot_terms: int = HOT_TERMS)
     return salted.join(spread_df, ["term", "salt"]).drop("salt")
 
 
+def salted_self_join(rows: DataFrame, key: str, spread_by: str, hot_keys: int = HOT_TERMS) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a self-join on ``key``, salted so a hot key spans many tasks.
+
+    The ``hot_keys`` most frequent keys (a broadcast of bounded size) are
+    flagged; on the left their rows get a salt from ``spread_by``, on the right
+    their rows are replicated once per salt.  Joining the two on
+    ``[key, "salt"]`` meets every pair of rows of a key exactly once.
+    """
+    salts = salt_count(rows.sparkSession)
+    freq = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_m"))
+    hot = F.broadcast(freq.orderBy(F.desc("_m"), key).limit(hot_keys).select(key, F.lit(True).alias("_hot")))
+    flagged = rows.join(hot, key, "left")
+    is_hot = F.coalesce(F.col("_hot"), F.lit(False))
+    left = flagged.select(
+        *rows.columns,
+        F.when(is_hot, F.pmod(F.xxhash64(spread_by), F.lit(salts))).otherwise(F.lit(0)).cast("int").alias("salt"),
+    )
+    right = flagged.select(
+        *rows.columns,
+        F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))).alias("salt"),
+    )
+    return left, right
+
+
 def tfidf_from_counts(
     counts: DataFrame, n_docs: int, hot_terms: int = HOT_TERMS, materialize: bool = True
 ) -> DataFrame:
