@@ -15,7 +15,7 @@ from termsift.operators.index import doc_word_count, term_frequency, tfidf_from_
 from termsift.operators.requests import batch_search, zero_result_requests
 from termsift.operators.search import query_pieces, rank, search
 from termsift.operators.tokens import tokenize_lines
-from termsift.sources.corpus import n_files_of, read_corpus
+from termsift.sources.corpus import count_input_files, n_files_of, read_corpus, read_text_files
 
 
 def corpus_tokens(source_files: DataFrame, file_lines: DataFrame, lowercase: bool = False) -> DataFrame:
@@ -104,3 +104,32 @@ def batch_search_job(requests: DataFrame, records: DataFrame, output: str, tie_p
     stored = requests.sparkSession.read.parquet(results)
     zero_result_requests(requests, records, stored).write.mode("overwrite").parquet(unanswered)
     return {"results": results, "unanswered": unanswered}
+
+
+def text_file_counts(spark: SparkSession, paths, lowercase: bool = False) -> DataFrame:
+    """``term, doc_id, n`` over real text files (comma-separated paths, folders or globs)."""
+    lines = read_text_files(spark, paths)
+    tokens = tokenize_lines(lines)
+    if lowercase:
+        tokens = tokens.withColumn("term", fold_case(tokens["term"]))
+    return doc_word_count(tokens.select("term", "doc_id"))
+
+
+def count_text_files(spark: SparkSession, paths, output: str) -> str:
+    """Store case-sensitive counts of real text files; fails if ``output`` exists."""
+    text_file_counts(spark, paths).write.mode("errorifexists").parquet(output)
+    return output
+
+
+def tfidf_text_files(spark: SparkSession, paths, output: str) -> str:
+    """Store the TF-IDF index of real text files; N counts every input file, empty ones too."""
+    n_docs = count_input_files(spark, paths)
+    index = tfidf_from_counts(text_file_counts(spark, paths, lowercase=True), n_docs)
+    index.sortWithinPartitions("term", "doc_id").write.mode("overwrite").parquet(output)
+    return output
+
+
+def term_frequency_text_files(spark: SparkSession, paths, output: str) -> str:
+    """Store case-sensitive ``tf = 1 + log10(n)`` of real text files; fails if ``output`` exists."""
+    term_frequency(text_file_counts(spark, paths)).write.mode("errorifexists").parquet(output)
+    return output

@@ -23,9 +23,11 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf: str) -> SparkSession:
-    """A session with the recommended settings, for local use and tests."""
-    builder = SparkSession.builder.master(master).config("spark.ui.enabled", "false")
+def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8, **conf: str) -> SparkSession:
+    """A session with the recommended settings; ``master=None`` keeps the submitter's."""
+    builder = SparkSession.builder.config("spark.ui.enabled", "false")
+    if master is not None:
+        builder = builder.master(master)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in {**RECOMMENDED_CONF, **conf}.items():
         builder = builder.config(key, value)

@@ -194,3 +194,48 @@ def test_rank_fails_on_a_bad_line(spark):
         rank_stored(_records(spark, "scores", ["a 1.0", "b oops"]), 1)
     with pytest.raises(MalformedScoreLine):
         rank_stored(_records(spark, "scores", ["a 1.0", ""]), 1)
+
+
+def test_index_of_text_files_and_stored_records(spark):
+    from termsift.plans.jobs import tfidf_text_files
+    from termsift.sources.export import text_records, write_postings
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    corpus = os.path.join(root, "in")
+    os.makedirs(corpus)
+    for name, text in [
+        ("a.txt", "Spark is fast. Spark is lazy.\n"),
+        ("b.txt", "spark runs jobs\nJobs, jobs\n"),
+        ("c.txt", "lazy cats"),
+    ]:
+        with open(os.path.join(corpus, name), "w", encoding="utf-8") as f:
+            f.write(text)
+    index = spark.read.parquet(tfidf_text_files(spark, corpus, os.path.join(root, "index")))
+    got = {(r.term, r.doc_id): round(r.tfidf, 6) for r in index.collect()}
+    assert got[("jobs", "b.txt")] == 0.889316 and got[("spark", "a.txt")] == 0.517732 and len(got) == 11
+    write_postings(index, os.path.join(root, "text"))
+    records = text_records(spark, os.path.join(root, "text"), "index", run_id=1)
+    back = {(r.term, r.doc_id): r.value for r in rec.read_postings(records).collect()}
+    assert back == {k: r.tfidf for r in index.collect() for k in [(r.term, r.doc_id)]}
+
+
+def test_command_line_chain(spark):
+    from termsift.cli import main
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    corpus = os.path.join(root, "in")
+    os.makedirs(corpus)
+    for name, text in [("a.txt", "Spark is fast. Spark is lazy.\n"), ("b.txt", "spark runs jobs\nJobs, jobs\n"), ("c.txt", "lazy cats")]:
+        with open(os.path.join(corpus, name), "w", encoding="utf-8") as f:
+            f.write(text)
+
+    def out(name):
+        return os.path.join(root, name)
+
+    assert main(["tfidf", corpus, out("index")]) == 0
+    assert main(["search", out("index"), out("scores"), "jobs", "jobs"]) == 0
+    assert main(["rank", out("scores"), out("ranking")]) == 0
+    ranked = spark.read.parquet(out("ranking")).collect()
+    assert [(r.position, r.doc_id, round(r.score, 6)) for r in ranked] == [(1, "b.txt", 1.778631)]
+    assert main(["wordcount", corpus, out("counts")]) == 0
+    assert spark.read.parquet(out("counts")).count() == 12
