@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from termsift.functions.text import fold_case, has_word_char
 from termsift.operators.index import document_frequency, salted_self_join
-from termsift.operators.ranking import top_k_within, with_position
+from termsift.operators.ranking import running_sums_within, top_k_within, with_position
 from termsift.operators.tokens import tokenize_lines
 from termsift.session import cut_lineage
 from termsift.sources.corpus import read_corpus, resolve_file_versions
@@ -74,16 +74,19 @@ def _tail_bounds(unit: DataFrame) -> DataFrame:
     Terms are ordered globally, rarest first.  For the tail of a vector that
     starts at a term, ``min(norm of the tail, sum of w * maxw)`` bounds its dot
     product with any unit vector, ``maxw`` being the term's greatest weight in
-    any document.  The bound shrinks along the order.
+    any document.  The bound shrinks along the order.  The tail sums are
+    running sums in reverse order, computed without one task per document.
     """
     stats = unit.groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.max("w").alias("maxw"))
-    tail = Window.partitionBy("doc_id").orderBy(F.col("df").desc(), F.col("term").desc()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    ordered = cut_lineage(unit.join(stats, "term"))
+    sums = running_sums_within(
+        ordered,
+        ["doc_id"],
+        [F.col("df").desc(), F.col("term").desc()],
+        {"sq": F.col("w") * F.col("w"), "wm": F.col("w") * F.col("maxw")},
     )
-    bound = F.least(
-        F.sqrt(F.sum(F.col("w") * F.col("w")).over(tail)), F.sum(F.col("w") * F.col("maxw")).over(tail)
-    )
-    return unit.join(stats, "term").select("term", "doc_id", "w", bound.alias("bound"))
+    bound = F.least(F.sqrt(F.col("sq")), F.col("wm"))
+    return sums.select("term", "doc_id", "w", bound.alias("bound"))
 
 
 def _dot(unit: DataFrame, pairs: DataFrame) -> DataFrame:

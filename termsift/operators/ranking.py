@@ -98,3 +98,29 @@ def with_position_within(
         name, (F.col("_start") + F.col("_rid") - F.col("_first") + 1).cast("bigint")
     )
     return numbered.drop("_pid", "_rid", "_first", "_start")
+
+
+def running_sums_within(
+    df: DataFrame, group: Sequence[str], order: Sequence[Column], values: dict[str, Column]
+) -> DataFrame:
+    """``df`` with, per group, running sums of ``values`` in ``order`` (current row included).
+
+    The rows are range-partitioned on the group and the order, so a group
+    with most of the rows spans many partitions; each (partition, group) part
+    is summed by a window over that part alone, and the totals of the group's
+    earlier parts (a small table, one row per part) are added.  ``df`` should
+    be materialized, since the range sort samples its input first.
+    """
+    keys = [F.col(g).asc_nulls_last() for g in group] + list(order)
+    tagged = df.repartitionByRange(*keys).withColumn("_pid", F.spark_partition_id())
+    part = Window.partitionBy("_pid", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = tagged.select("*", *[F.sum(v).over(part).alias(f"_run_{k}") for k, v in values.items()])
+    totals = tagged.groupBy("_pid", *group).agg(*[F.sum(v).alias(f"_tot_{k}") for k, v in values.items()])
+    before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "_pid", *group, *[F.coalesce(F.sum(f"_tot_{k}").over(before), F.lit(0.0)).alias(f"_off_{k}") for k in values]
+    )
+    out = local.join(offsets, ["_pid", *group])
+    for k in values:
+        out = out.withColumn(k, F.col(f"_run_{k}") + F.col(f"_off_{k}"))
+    return out.drop("_pid", *[f"_{p}_{k}" for k in values for p in ("run", "off")])

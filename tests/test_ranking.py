@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from termsift.operators.ranking import score_order, top_k, with_position, with_position_within
+from termsift.operators.ranking import running_sums_within, score_order, top_k, with_position, with_position_within
 
 
 def _rows(spark):
@@ -42,3 +42,17 @@ def test_global_positions_and_top_k(spark):
     assert keys == sorted(keys)
     best = top_k(df, score_order(), 25).orderBy("position").collect()
     assert [_key(r.asDict()) for r in best] == keys[:25]
+
+
+def test_running_sums_within_groups(spark):
+    df = _rows(spark).where(~F.isnan("score"))
+    order = [F.col("score").desc(), F.col("doc_id").asc()]
+    got = running_sums_within(df, ["g"], order, {"s": F.col("score")}).collect()
+    by_group = {}
+    for r in got:
+        by_group.setdefault(r.g, []).append(r)
+    for rows in by_group.values():
+        total = 0.0
+        for r in sorted(rows, key=lambda r: (-r.score, r.doc_id)):
+            total += r.score
+            assert abs(r.s - total) < 1e-6
