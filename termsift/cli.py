@@ -9,8 +9,8 @@
 IN is a comma-separated list of text files, folders or globs.  Outputs are
 Parquet folders: counts, frequencies and the index as ``term, doc_id,
 <value>``, scores as ``doc_id, score``, the ranking as ``position, doc_id,
-score``.  Search reads an index written by ``tfidf``; rank reads scores
-written by ``search``.
+score``.  Search reads the newest index written by ``tfidf`` into INDEX;
+rank reads scores written by ``search``.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ import argparse
 import sys
 
 from termsift.plans import jobs
-from termsift.session import build_session
+from termsift.session import build_session, read_latest
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -47,7 +47,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "tfidf":
         jobs.tfidf_text_files(spark, args.input, args.output)
     elif args.command == "search":
-        jobs.search_job(spark.read.parquet(args.index), args.terms, args.output)
+        jobs.search_job(read_latest(spark, args.index), args.terms, args.output)
     else:
         jobs.rank_job(spark.read.parquet(args.scores), args.output)
     return 0

@@ -15,6 +15,7 @@ from termsift.operators.index import doc_word_count, term_frequency, tfidf_from_
 from termsift.operators.requests import batch_search, zero_result_requests
 from termsift.operators.search import query_pieces, rank, search
 from termsift.operators.tokens import tokenize_lines
+from termsift.session import write_attempt
 from termsift.sources.corpus import count_input_files, n_files_of, read_corpus, read_text_files
 
 
@@ -50,15 +51,18 @@ def term_frequency_job(source_files: DataFrame, file_lines: DataFrame, output: s
 
 
 def tfidf_index_job(source_files: DataFrame, file_lines: DataFrame, output: str) -> str:
-    """Store the TF-IDF index.  A rerun replaces partial output of a stopped run.
+    """Store the TF-IDF index below ``output``; returns the folder written.
+
+    Each run writes a new attempt folder and readers take the newest one
+    (``read_latest``), so a rerun after a stop replaces the stopped run's
+    output, never adds to it, and nothing is deleted.
 
     Each part file is sorted by term, so its row groups cover narrow term
     ranges and a later search skips those that cannot match.  The sort stays
     within partitions: a global range sort would first sample the whole plan.
     """
     index = tfidf_index(source_files, file_lines)
-    index.sortWithinPartitions("term", "doc_id").write.mode("overwrite").parquet(output)
-    return output
+    return write_attempt(index.sortWithinPartitions("term", "doc_id"), output)
 
 
 def search_job(index: DataFrame, terms: Sequence[str], output: str) -> str:
@@ -94,15 +98,13 @@ def batch_search_job(requests: DataFrame, records: DataFrame, output: str, tie_p
     """Answer every logged search against the stored run it names.
 
     Writes ``results`` (each request's ranking cut at its limit) and
-    ``unanswered`` (requests without usable terms, index or match).  Both are
-    written in overwrite mode, so a rerun after a stop replaces partial output
-    and never answers a request twice.
+    ``unanswered`` (requests without usable terms, index or match), each as a
+    new attempt folder; readers take the newest attempt, so a rerun after a
+    stop replaces the stopped run's output and never answers a request twice.
     """
-    results = output + "/results"
-    unanswered = output + "/unanswered"
-    batch_search(requests, records, tie_places).write.mode("overwrite").parquet(results)
+    results = write_attempt(batch_search(requests, records, tie_places), output + "/results")
     stored = requests.sparkSession.read.parquet(results)
-    zero_result_requests(requests, records, stored).write.mode("overwrite").parquet(unanswered)
+    unanswered = write_attempt(zero_result_requests(requests, records, stored), output + "/unanswered")
     return {"results": results, "unanswered": unanswered}
 
 
@@ -122,11 +124,14 @@ def count_text_files(spark: SparkSession, paths, output: str) -> str:
 
 
 def tfidf_text_files(spark: SparkSession, paths, output: str) -> str:
-    """Store the TF-IDF index of real text files; N counts every input file, empty ones too."""
+    """Store the TF-IDF index of real text files below ``output``; returns the folder written.
+
+    N counts every input file, empty ones too.  Like ``tfidf_index_job`` each
+    run writes a new attempt folder.
+    """
     n_docs = count_input_files(spark, paths)
     index = tfidf_from_counts(text_file_counts(spark, paths, lowercase=True), n_docs)
-    index.sortWithinPartitions("term", "doc_id").write.mode("overwrite").parquet(output)
-    return output
+    return write_attempt(index.sortWithinPartitions("term", "doc_id"), output)
 
 
 def term_frequency_text_files(spark: SparkSession, paths, output: str) -> str:

@@ -60,3 +60,38 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the checkpoint folder so a lost executor costs no recompute."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def attempt_id() -> str:
+    """A new attempt name that sorts after every earlier one."""
+    import time
+
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def write_attempt(df: DataFrame, folder: str, **keys) -> str:
+    """Write ``df`` as Parquet to a new ``[k=v/...]attempt=<id>`` folder below ``folder``.
+
+    Nothing existing is removed.  Spark commits the files of a write only when
+    the whole write succeeds, so an attempt folder holds either a complete
+    result or, after a stop, only hidden temporary files.  Readers take the
+    newest attempt (``latest_attempt``), so a rerun replaces a stopped one
+    instead of adding to it.
+    """
+    parts = [f"{k}={v}" for k, v in keys.items()] + [f"attempt={attempt_id()}"]
+    path = os.path.join(folder, *parts)
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def latest_attempt(written: DataFrame, keys=()) -> DataFrame:
+    """Rows of the newest attempt (per ``keys``) of a folder written by ``write_attempt``."""
+    from pyspark.sql import functions as F
+
+    newest = written.groupBy(*keys).agg(F.max("attempt").alias("attempt"))
+    return written.join(newest, [*keys, "attempt"]).drop("attempt")
+
+
+def read_latest(spark: SparkSession, folder: str, keys=()) -> DataFrame:
+    """The newest attempt of ``folder`` (per ``keys``), read as one table."""
+    return latest_attempt(spark.read.parquet(folder), keys)

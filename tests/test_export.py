@@ -45,3 +45,18 @@ def test_scores_keep_order_across_files(spark, monkeypatch):
     assert len(os.listdir(path)) > 5
     back = [(r.position, r.doc_id, r.score) for r in exp.read_score_files(spark, path).orderBy("position").collect()]
     assert back == expected
+
+
+def test_rerun_replaces_without_deleting(spark):
+    from termsift.session import read_latest, write_attempt
+
+    folder = _new_path()
+    first = write_attempt(spark.createDataFrame([(1, "a")], "k int, v string"), folder)
+    second = write_attempt(spark.createDataFrame([(2, "b"), (3, "c")], "k int, v string"), folder)
+    # A made-up stopped run: only the temporary files of an uncommitted write.
+    stopped = os.path.join(folder, "attempt=99999999999999999999-stopped", "_temporary", "0")
+    os.makedirs(stopped)
+    with open(os.path.join(stopped, "part-00000.parquet"), "wb") as f:
+        f.write(b"partial")
+    assert sorted(tuple(r) for r in read_latest(spark, folder).collect()) == [(2, "b"), (3, "c")]
+    assert os.path.isdir(first) and os.path.isdir(second)
