@@ -80,6 +80,29 @@ def attach_df(postings: DataFrame, dfreq: DataFrame, hot_terms: int = HOT_TERMS)
     return salted.join(spread_df, ["term", "salt"]).drop("salt")
 
 
+def salted_join(big: DataFrame, small: DataFrame, keys: list[str], spread_by: str, hot_keys: int = HOT_TERMS) -> DataFrame:
+    """Inner join of ``big`` and ``small`` on ``keys``, safe when a key holds most of ``big``.
+
+    The ``hot_keys`` keys with the most rows in ``big`` (a broadcast of bounded
+    size) are flagged; their ``big`` rows get a salt from ``spread_by`` and their
+    ``small`` rows are replicated once per salt, so such a key is joined by up
+    to ``salt_count`` tasks.  Other keys join with salt 0.
+    """
+    salts = salt_count(big.sparkSession)
+    freq = big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_m"))
+    hot = F.broadcast(freq.orderBy(F.desc("_m"), *keys).limit(hot_keys).select(*keys, F.lit(True).alias("_hot")))
+    is_hot = F.coalesce(F.col("_hot"), F.lit(False))
+    salted_big = big.join(hot, keys, "left").select(
+        *big.columns,
+        F.when(is_hot, F.pmod(F.xxhash64(spread_by), F.lit(salts))).otherwise(F.lit(0)).cast("int").alias("_salt"),
+    )
+    spread_small = small.join(hot, keys, "left").select(
+        *small.columns,
+        F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))).alias("_salt"),
+    )
+    return salted_big.join(spread_small, [*keys, "_salt"]).drop("_salt")
+
+
 def salted_self_join(rows: DataFrame, key: str, spread_by: str, hot_keys: int = HOT_TERMS) -> tuple[DataFrame, DataFrame]:
     """Both sides of a self-join on ``key``, salted so a hot key spans many tasks.
 

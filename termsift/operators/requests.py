@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termsift.functions.text import fold_case
+from termsift.operators.index import salted_join
 from termsift.operators.ranking import score_order, with_position_within
 from termsift.session import cut_lineage
 from termsift.sources import records as rec
@@ -52,7 +53,9 @@ def request_scores(requests: DataFrame, records: DataFrame) -> DataFrame:
     document) are formed before the shuffle.
     """
     pieces = request_pieces(distinct_requests(requests)).select("request_id", "run_id", "term")
-    matched = pieces.join(index_postings(records), ["run_id", "term"])
+    # A common term of a shared run holds many postings and many requests ask
+    # for it; salting spreads that one key over many join tasks.
+    matched = salted_join(index_postings(records), pieces, ["run_id", "term"], "doc_id")
     return matched.groupBy("request_id", "doc_id").agg(F.sum("tfidf").alias("score"))
 
 
