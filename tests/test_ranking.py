@@ -56,3 +56,26 @@ def test_running_sums_within_groups(spark):
         for r in sorted(rows, key=lambda r: (-r.score, r.doc_id)):
             total += r.score
             assert abs(r.s - total) < 1e-6
+
+
+def test_salted_joins_equal_plain_joins(spark):
+    from termsift.operators.index import salted_join, salted_self_join
+
+    # Made-up postings for the test: term "hot" holds most rows.
+    big = spark.range(2000).select(
+        F.when(F.col("id") % 4 != 0, F.lit("hot")).otherwise(F.concat(F.lit("t"), (F.col("id") % 37).cast("string"))).alias("term"),
+        F.concat(F.lit("d"), F.col("id").cast("string")).alias("doc_id"),
+    )
+    small = spark.createDataFrame([("hot", 1), ("hot", 2), ("t0", 3), ("t5", 4), ("none", 5)], "term string, q int")
+    got = sorted(tuple(r) for r in salted_join(big, small, ["term"], "doc_id", hot_keys=2).select("term", "doc_id", "q").collect())
+    want = sorted(tuple(r) for r in big.join(small, "term").select("term", "doc_id", "q").collect())
+    assert got == want
+    rows = big.where(F.col("doc_id") < "d3")
+    left, right = salted_self_join(rows, "term", "doc_id", hot_keys=1)
+    a = left.select("term", "salt", F.col("doc_id").alias("a"))
+    b = right.select("term", "salt", F.col("doc_id").alias("b"))
+    got_pairs = sorted(tuple(r) for r in a.join(b, ["term", "salt"]).where("a < b").select("term", "a", "b").collect())
+    x = rows.select("term", F.col("doc_id").alias("a"))
+    y = rows.select("term", F.col("doc_id").alias("b"))
+    want_pairs = sorted(tuple(r) for r in x.join(y, "term").where("a < b").select("term", "a", "b").collect())
+    assert got_pairs == want_pairs
