@@ -38,7 +38,7 @@ BASE_RULES = [
 #: Signs of broken extraction, tables, lists and generated filler.
 RULES = [
     Rule("symbols", "n_symbols > 0.1 * n_words"),
-    Rule("repeated lines", f"n_dup_lines > 0.3 * size(filter(split(text, '\\n'), l -> l rlike '{WORD}'))"),
+    Rule("repeated lines", f"n_dup_lines > 3 AND n_dup_lines > 0.3 * size(filter(split(text, '\\n'), l -> l rlike '{WORD}'))"),
     Rule("word length", "word_chars NOT BETWEEN 2 * n_words AND 20 * n_words"),
     Rule("few letters", r"length(regexp_replace(text, '\\P{L}+', '')) < 0.6 * word_chars"),
     Rule("repeated words", "size(filter(words, (w, i) -> i > 0 AND w = get(words, i - 1))) > 0.1 * n_words"),
