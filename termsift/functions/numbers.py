@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 # A stored number: an optional sign, digits with an optional decimal point and
 # an optional exponent, or one of the spellings NaN, Infinity, -Infinity.
-NUMBER_PATTERN = r"^(?:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|Infinity|-Infinity)$"
-WHOLE_PATTERN = r"^[0-9]+$"
+NUMBER_PATTERN = r"^(?:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|Infinity|-Infinity)\z"
+WHOLE_PATTERN = r"^[0-9]+\z"
 
 
 def is_number(text: Column) -> Column:

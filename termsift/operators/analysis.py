@@ -226,9 +226,9 @@ def punctuation_terms(vocabulary: DataFrame) -> DataFrame:
 
 def hapax_terms(folded_counts: DataFrame) -> DataFrame:
     """Per document: folded terms occurring once in the whole corpus, and the smallest."""
-    once = folded_counts.groupBy("term").agg(F.sum("n").alias("cf")).where(F.col("cf") == 1).select("term")
-    held = folded_counts.join(once, "term")
-    return held.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n_hapax"), F.min("term").alias("example"))
+    # A term that occurs once has one document, so the least is that one.
+    once = folded_counts.groupBy("term").agg(F.sum("n").alias("cf"), F.min("doc_id").alias("doc_id")).where("cf = 1")
+    return once.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n_hapax"), F.min("term").alias("example"))
 
 
 def duplicate_base_names(files: DataFrame) -> DataFrame:

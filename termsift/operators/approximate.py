@@ -1,7 +1,7 @@
 """Approximate corpus and log statistics with stated error bounds.
 
 The estimates run in one pass over tokens or postings with bounded state:
-HyperLogLog sketches for distinct counts, mergeable Misra-Gries summaries for
+HyperLogLog sketches for distinct counts, mergeable frequent-item sketches for
 the most frequent search terms, and Spark's quantile summaries for
 percentiles.
 """
@@ -11,13 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termsift.functions.sketches import frequent_items
 from termsift.functions.text import fold_case
 
 # Relative standard deviation of the distinct-count sketches (0.5%).
 DISTINCT_RSD = 0.005
-# Counters kept per partition by the heavy-hitter summaries.
-SUMMARY_COUNTERS = 5_000
+# Most values that a frequent-item sketch counts at a time.
+ITEMS_TRACKED = 10_000
 # Rank accuracy of the quantile summaries: rank error at most 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -52,14 +51,13 @@ def length_quantiles(lengths: DataFrame, qs=(0.5, 0.9, 0.99)) -> DataFrame:
     )
 
 
-def top_items(pieces: DataFrame, column: str, n: int = 100, k: int = SUMMARY_COUNTERS) -> DataFrame:
-    """``term, count_estimate`` of the ``n`` most frequent values of ``column``.
+def top_items(pieces: DataFrame, column: str, n: int = 100, tracked: int = ITEMS_TRACKED) -> DataFrame:
+    """``term, count_estimate`` of about the ``n`` most frequent values of ``column``.
 
-    Estimates undercount by at most total / (k + 1); half that bound is added
-    back so the error is symmetric.
+    At most ``tracked`` values are counted at a time; with fewer distinct values
+    the counts are exact.
     """
-    total = pieces.count()
-    summary = frequent_items(pieces, column, k)
-    half = total / (k + 1) / 2.0
-    best = summary.orderBy(F.desc("count"), "item").limit(n)
-    return best.select(F.col("item").alias("term"), (F.col("count") + F.lit(half)).cast("double").alias("count_estimate"))
+    top = pieces.agg(F.expr(f"approx_top_k({column}, {n}, {tracked})").alias("top"))
+    return top.select(F.explode("top").alias("t")).select(
+        F.col("t.item").alias("term"), F.col("t.count").cast("double").alias("count_estimate")
+    )

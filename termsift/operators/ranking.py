@@ -5,6 +5,10 @@ range-partitioned sort spreads the rows; each partition's size is counted
 (one small row per partition) and turned into a starting offset, which is
 broadcast back.  The partition table's size is bounded by the number of
 partitions, not by the data.
+
+A range sort samples its input, so two evaluations of one plan may cut it at
+different places.  The sorted rows, with their partition and row numbers, are
+therefore stored before they are both counted and numbered.
 """
 
 from __future__ import annotations
@@ -14,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from termsift.session import cut_lineage
+
 
 def score_order(score: str = "score", tie: str = "doc_id", tie_places: int | None = None) -> list[Column]:
     """Score descending (NaN first, as the greatest value), ties by ``tie`` ascending.
@@ -29,8 +35,8 @@ def score_order(score: str = "score", tie: str = "doc_id", tie_places: int | Non
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """``df`` sorted by ``order`` with a 1-based ``position`` column."""
     ordered = df.orderBy(*order)
-    tagged = ordered.withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_rid", F.monotonically_increasing_id()
+    tagged = cut_lineage(
+        ordered.withColumn("_pid", F.spark_partition_id()).withColumn("_rid", F.monotonically_increasing_id())
     )
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first"))
     starts = sizes.select(
@@ -85,12 +91,13 @@ def with_position_within(
     holding most of the rows over many partitions.  Each (partition, group)
     part is counted, a running sum over those counts (one small row per part,
     windowed per group) gives each part's first position, and the rows are
-    numbered from it.  ``df`` should be materialized, since the range sort
-    samples its input once before sorting it.
+    numbered from it.
     """
     keys = [F.col(g).asc_nulls_last() for g in group] + list(order)
     ordered = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    tagged = ordered.withColumn("_pid", F.spark_partition_id()).withColumn("_rid", F.monotonically_increasing_id())
+    tagged = cut_lineage(
+        ordered.withColumn("_pid", F.spark_partition_id()).withColumn("_rid", F.monotonically_increasing_id())
+    )
     parts = tagged.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first"))
     before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     starts = parts.select("_pid", *group, "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
@@ -108,11 +115,10 @@ def running_sums_within(
     The rows are range-partitioned on the group and the order, so a group
     with most of the rows spans many partitions; each (partition, group) part
     is summed by a window over that part alone, and the totals of the group's
-    earlier parts (a small table, one row per part) are added.  ``df`` should
-    be materialized, since the range sort samples its input first.
+    earlier parts (a small table, one row per part) are added.
     """
     keys = [F.col(g).asc_nulls_last() for g in group] + list(order)
-    tagged = df.repartitionByRange(*keys).withColumn("_pid", F.spark_partition_id())
+    tagged = cut_lineage(df.repartitionByRange(*keys).withColumn("_pid", F.spark_partition_id()))
     part = Window.partitionBy("_pid", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = tagged.select("*", *[F.sum(v).over(part).alias(f"_run_{k}") for k, v in values.items()])
     totals = tagged.groupBy("_pid", *group).agg(*[F.sum(v).alias(f"_tot_{k}") for k, v in values.items()])

@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from termsift.operators.evaluation import consensus_grades
 from termsift.operators.index import salted_join
 from termsift.operators.ranking import score_order, with_position_within
-from termsift.operators.requests import distinct_requests, index_postings, request_pieces
-from termsift.session import cut_lineage
+from termsift.operators.requests import asked_postings, distinct_requests, request_pieces
 
 FEATURES = ["score", "inv_rank", "match_share", "max_weight"]
 RIDGE = 1e-6
@@ -29,11 +28,11 @@ def pair_features(requests: DataFrame, records: DataFrame, tie_places: int | Non
     reqs = distinct_requests(requests)
     pieces = request_pieces(reqs).select("request_id", "run_id", "term")
     n_pieces = pieces.groupBy("request_id").agg(F.count(F.lit(1)).alias("n_pieces"))
-    matched = salted_join(index_postings(records), pieces, ["run_id", "term"], "doc_id")
+    matched = salted_join(asked_postings(records, pieces), pieces, ["run_id", "term"], "doc_id")
     per_pair = matched.groupBy("request_id", "doc_id").agg(
         F.sum("tfidf").alias("score"), F.count(F.lit(1)).alias("n_matched"), F.max("tfidf").alias("max_weight")
     )
-    ranked = with_position_within(cut_lineage(per_pair), ["request_id"], score_order(tie_places=tie_places))
+    ranked = with_position_within(per_pair, ["request_id"], score_order(tie_places=tie_places))
     return ranked.join(n_pieces, "request_id").select(
         "request_id",
         "doc_id",

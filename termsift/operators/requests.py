@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from termsift.functions.text import fold_case
 from termsift.operators.index import salted_join
 from termsift.operators.ranking import score_order, with_position_within
-from termsift.session import cut_lineage
 from termsift.sources import records as rec
 
 HOUR_MICROS = 3_600_000_000
@@ -45,6 +44,12 @@ def index_postings(records: DataFrame) -> DataFrame:
     return postings.select("run_id", fold_case(F.col("term")).alias("term"), "doc_id", F.col("value").alias("tfidf"))
 
 
+def asked_postings(records: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The ``index_postings`` whose run and term are among ``pieces``."""
+    asked = pieces.select("run_id", "term").distinct()
+    return index_postings(records).join(asked, ["run_id", "term"], "left_semi")
+
+
 def request_scores(requests: DataFrame, records: DataFrame) -> DataFrame:
     """``request_id, doc_id, score`` for every logged search against its run.
 
@@ -55,7 +60,7 @@ def request_scores(requests: DataFrame, records: DataFrame) -> DataFrame:
     pieces = request_pieces(distinct_requests(requests)).select("request_id", "run_id", "term")
     # A common term of a shared run holds many postings and many requests ask
     # for it; salting spreads that one key over many join tasks.
-    matched = salted_join(index_postings(records), pieces, ["run_id", "term"], "doc_id")
+    matched = salted_join(asked_postings(records, pieces), pieces, ["run_id", "term"], "doc_id")
     return matched.groupBy("request_id", "doc_id").agg(F.sum("tfidf").alias("score"))
 
 
@@ -66,8 +71,7 @@ def batch_search(requests: DataFrame, records: DataFrame, tie_places: int | None
     most of a large index is spread over many tasks.
     """
     reqs = distinct_requests(requests).select("request_id", "limit_k")
-    # Scores are materialized once: the range sort that numbers them samples first.
-    scores = cut_lineage(request_scores(requests, records))
+    scores = request_scores(requests, records)
     ranked = with_position_within(scores, ["request_id"], score_order(tie_places=tie_places))
     if not use_limit:
         return ranked.select("request_id", "doc_id", "score", "position")
@@ -79,15 +83,18 @@ def zero_result_requests(requests: DataFrame, records: DataFrame, results: DataF
     """Requests without results and why: no_terms, no_index or no_match.
 
     ``results`` are stored answers of ``batch_search``; without them the
-    search is run here.
+    stored postings of the requested terms tell which have a match.
     """
     reqs = distinct_requests(requests)
     with_terms = request_pieces(reqs).select("request_id").distinct().withColumn("has_terms", F.lit(True))
     index_runs = (
         records.where(F.col("kind") == "index").select("run_id").distinct().withColumn("has_index", F.lit(True))
     )
-    found = results if results is not None else batch_search(requests, records)
-    answered = found.select("request_id").distinct().withColumn("answered", F.lit(True))
+    if results is None:
+        pieces = request_pieces(reqs).select("request_id", "run_id", "term")
+        held = asked_postings(records, pieces).select("run_id", "term").distinct()
+        results = pieces.join(held, ["run_id", "term"]).select("request_id")
+    answered = results.select("request_id").distinct().withColumn("answered", F.lit(True))
     status = (
         reqs.select("request_id", "run_id")
         .join(with_terms, "request_id", "left")

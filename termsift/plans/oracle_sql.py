@@ -134,6 +134,11 @@ FROM idx WHERE term = 'tamove'"""
 TFIDF_DOCUMENTS_TABLE = f"WITH {DOCUMENT_CTES} SELECT term, doc_id, round(tfidf, 6) AS tfidf FROM didx"
 DOC_WORD_COUNT_DOCUMENTS = f"WITH {DOCUMENT_CTES} SELECT term, doc_id, n FROM dcounts"
 RANKED_SEARCH_DOCUMENTS = f"WITH {DOCUMENT_CTES} {_ranked('didx', ['the', 'für', 'avec', 'avec'])}"
+RANKED_SEARCH_DOCUMENTS_K = f"""WITH langs AS (SELECT doc_id, min(lang) AS lang FROM documents GROUP BY 1),
+placed AS (
+  SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY position) AS position, doc_id, score
+  FROM ({RANKED_SEARCH_DOCUMENTS}) JOIN langs USING (doc_id))
+SELECT lang, position, doc_id, score FROM placed WHERE position <= 10"""
 SEARCH_DOCUMENTS_TABLE = f"WITH {DOCUMENT_CTES} {_ranked('didx', ['Avec', 'der', 'und', 'the'])}"
 
 
@@ -214,6 +219,9 @@ STORED_PIECES = ["Tamove", "elmï", "pra", "renta", "tamove"]
 READ_POSTINGS = f"WITH {STORED_CTES} SELECT run_id, kind, path, line_no, term, doc_id, value FROM postings"
 READ_STAGED_TF = f"WITH {STORED_CTES} SELECT run_id, path, line_no, term, doc_id, n_docs, tf FROM staged"
 READ_SCORES = f"WITH {STORED_CTES} SELECT run_id, kind, path, line_no, doc_id, score, ok FROM scores"
+RANK_JOB = f"""WITH {STORED_CTES}
+SELECT row_number() OVER (ORDER BY score DESC, doc_id) AS position, doc_id, score FROM scores
+WHERE ok AND run_id = (SELECT min(run_id) FROM stored_records WHERE kind = 'scores')"""
 VALIDATE_STORED_RECORDS = (
     f"WITH {STORED_CTES} SELECT run_id, kind, path, line_no, line, reason FROM checked WHERE reason IS NOT NULL"
 )
@@ -502,6 +510,8 @@ _EXPORTABLE = (
     " OR contains(doc_id, chr(9)) OR contains(doc_id, chr(10)) OR contains(doc_id, chr(13)))"
 )
 WRITE_POSTINGS = f"WITH {CORPUS_CTES} SELECT term, doc_id, round(tfidf, 6) AS tfidf FROM idx WHERE {_EXPORTABLE}"
+WRITE_STAGED_TF = f"""WITH {CORPUS_CTES}
+SELECT term, doc_id, (SELECT n FROM n_files) AS n_docs, 1 + log10(n) AS tf FROM folded_counts WHERE {_EXPORTABLE}"""
 WRITE_SCORES = f"""WITH {CORPUS_CTES} {_ranked('idx', CORPUS_PIECES)}
 """.replace(
     "SELECT position, doc_id, score FROM ranked ",

@@ -25,7 +25,7 @@ from termsift.operators import index as ix
 from termsift.operators import relevance as rl
 from termsift.operators import requests as rq
 from termsift.operators import stored as st
-from termsift.operators.ranking import score_order, top_k, with_position
+from termsift.operators.ranking import score_order, top_k, top_k_within, with_position
 from termsift.operators.search import match_terms as match_postings
 from termsift.operators.search import folded_pieces, rank, search
 from termsift.operators.tokens import tokenize_documents
@@ -101,6 +101,14 @@ def ranked_search_documents(spark: SparkSession, folder: str) -> DataFrame:
     return report(rank(search(_documents_index(spark, folder, FLAGSHIP_TERMS), FLAGSHIP_TERMS), TIE_PLACES))
 
 
+def ranked_search_documents_k(spark: SparkSession, folder: str, k: int = TOP_K) -> DataFrame:
+    """The flagship search's best ``k`` documents of each language."""
+    scores = search(_documents_index(spark, folder, FLAGSHIP_TERMS), FLAGSHIP_TERMS)
+    langs = table(spark, folder, "documents").groupBy("doc_id").agg(F.min("lang").alias("lang"))
+    best = top_k_within(scores.join(langs, "doc_id"), ["lang"], score_order(tie_places=TIE_PLACES), k)
+    return report(best.select("lang", "position", "doc_id", "score"))
+
+
 def search_documents_table(spark: SparkSession, folder: str, terms=None) -> DataFrame:
     """The documents table ranked for any term list."""
     terms = terms or ["Avec", "der,und", "the"]
@@ -267,57 +275,51 @@ def validate_stored_records(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def search_job(spark: SparkSession, folder: str, terms=None) -> DataFrame:
-    """Search the first stored index run and store the scores."""
+def search_job(spark: SparkSession, folder: str, terms=None, run: int | None = None) -> DataFrame:
+    """Search a stored index run (by default the first) and store the scores."""
     records = _records(spark, folder)
-    run = runs_of_kind(records, "index")[0]
     out = new_output_dir(spark, "scores")
-    st.search_stored(records, run, terms or STORED_TERMS).write.mode("errorifexists").parquet(out)
+    found = st.search_stored(records, run or runs_of_kind(records, "index")[0], terms or STORED_TERMS)
+    found.write.mode("errorifexists").parquet(out)
     return report(spark.read.parquet(out))
 
 
-def rank_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Rank a stored scores or ranking run and store the ranking.
+def rank_job(spark: SparkSession, folder: str, run: int | None = None, strict: bool = False) -> DataFrame:
+    """Rank a stored scores or ranking run (by default the first scores run) and store the ranking.
 
-    The first run without malformed lines is ranked; when every run has one,
-    the first run is ranked and the job fails naming the line.
+    Malformed lines are stored apart; with ``strict`` one makes the job fail before anything is written.
     """
     records = _records(spark, folder)
-    runs = runs_of_kind(records, "scores", "ranking")
-    bad_runs = {
-        r.run_id
-        for r in rec.read_scores(records).where(~F.col("ok")).select("run_id").distinct().collect()
-    }
-    clean = [r for r in runs if r not in bad_runs]
-    run = clean[0] if clean else runs[0]
-    out = new_output_dir(spark, "ranking")
-    st.rank_stored(records, run, TIE_PLACES).write.mode("errorifexists").parquet(out)
-    return report(spark.read.parquet(out))
+    run = run or runs_of_kind(records, "scores")[0]
+    ranked, out = st.rank_stored(records, run, strict), new_output_dir(spark, "ranking")
+    ranked.write.mode("errorifexists").parquet(os.path.join(out, "ranked"))
+    st.malformed_score_lines(records, run).write.mode("errorifexists").parquet(os.path.join(out, "malformed"))
+    return spark.read.parquet(os.path.join(out, "ranked"))
 
 
-def weight_postings(spark: SparkSession, folder: str) -> DataFrame:
-    """TF-IDF weights of the first staged run."""
+def weight_postings(spark: SparkSession, folder: str, run: int | None = None) -> DataFrame:
+    """TF-IDF weights of a staged run, by default the first."""
     records = _records(spark, folder)
-    return report(st.weight_staged_run(records, runs_of_kind(records, "staged_tf")[0]))
+    return report(st.weight_staged_run(records, run or runs_of_kind(records, "staged_tf")[0]))
 
 
-def index_from_stored_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """TF-IDF weights rebuilt from the first stored counts run."""
+def index_from_stored_counts(spark: SparkSession, folder: str, run: int | None = None) -> DataFrame:
+    """TF-IDF weights rebuilt from a stored counts run, by default the first."""
     records = _records(spark, folder)
-    return report(st.index_from_counts(records, runs_of_kind(records, "counts")[0]))
+    return report(st.index_from_counts(records, run or runs_of_kind(records, "counts")[0]))
 
 
-def compare_index_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """Postings added, removed or changed between the first two index runs."""
+def compare_index_runs(spark: SparkSession, folder: str, a: int | None = None, b: int | None = None) -> DataFrame:
+    """Postings added, removed or changed between two index runs, by default the first two."""
     records = _records(spark, folder)
-    a, b = runs_of_kind(records, "index")[:2]
-    return report(st.compare_runs(records, a, b))
+    first, second = runs_of_kind(records, "index")[:2]
+    return report(st.compare_runs(records, a or first, b or second))
 
 
-def stored_index_term_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Per folded term of the first stored index run."""
+def stored_index_term_stats(spark: SparkSession, folder: str, run: int | None = None) -> DataFrame:
+    """Per folded term of a stored index run, by default the first."""
     records = _records(spark, folder)
-    return report(st.index_term_stats(records, runs_of_kind(records, "index")[0]))
+    return report(st.index_term_stats(records, run or runs_of_kind(records, "index")[0]))
 
 
 def stored_run_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -485,21 +487,34 @@ def term_cooccurrence(spark: SparkSession, folder: str, min_docs: int = COOCCURR
 
 
 def write_postings(spark: SparkSession, folder: str) -> DataFrame:
-    """Export the built index as text records and read it back."""
-    index = jobs.tfidf_index(*_files(spark, folder))
+    """Export the built index as text records, store what can't be written, and read the records back."""
+    index = cut_lineage(jobs.tfidf_index(*_files(spark, folder)))
     out = new_output_dir(spark, "postings-text")
-    exp.write_postings(index, out)
-    return report(exp.read_posting_files(spark, out, "tfidf"))
+    exp.write_postings(index, out).write.parquet(out + "-rejected")
+    return exp.read_posting_files(spark, out, "tfidf")
+
+
+def write_staged_tf(spark: SparkSession, folder: str) -> DataFrame:
+    """Export term frequencies with the corpus size as text records, from which weights can be computed later.
+
+    Rows whose document name can't be written are stored apart; the records are read back.
+    """
+    sf, fl = _files(spark, folder)
+    counts = cut_lineage(jobs.word_counts(sf, fl, lowercase=True))
+    staged = ix.term_frequency(counts).withColumn("n_docs", F.lit(src.n_files_of(sf)).cast("bigint"))
+    out = new_output_dir(spark, "staged-text")
+    exp.write_staged_tf(staged, out).write.parquet(out + "-rejected")
+    return exp.read_staged_files(spark, out)
 
 
 def write_scores(spark: SparkSession, folder: str, terms=None) -> DataFrame:
-    """Export a ranking as text records in rank order and read it back in order."""
+    """Export a ranking as text records in rank order, store what can't be written, and read it back in order."""
     paths = jobs.ranked_search_job(
         spark, *_files(spark, folder), terms or CORPUS_TERMS, new_output_dir(spark, "ranked"), TIE_PLACES
     )
     out = new_output_dir(spark, "scores-text")
-    exp.write_scores(spark.read.parquet(paths["ranking"]), out)
-    return report(exp.read_score_files(spark, out))
+    exp.write_scores(spark.read.parquet(paths["ranking"]), out).write.parquet(out + "-rejected")
+    return exp.read_score_files(spark, out)
 
 
 # ---- approximate statistics ----------------------------------------------------
@@ -574,11 +589,11 @@ def streaming_query_terms_windowed(spark: SparkSession, folder: str) -> DataFram
     return sj.query_terms_windowed(spark, folder, sinks.stream_folder(spark, "query-terms"))
 
 
-def incremental_index_update(spark: SparkSession, folder: str) -> DataFrame:
-    """The index as of three quarters of the arrival period, built by merging arrivals."""
+def incremental_index_update(spark: SparkSession, folder: str, cutoff=None) -> DataFrame:
+    """The index as of ``cutoff`` (by default three quarters of the arrival period), built by merging arrivals."""
     sf, fl = _files(spark, folder)
     state = sinks.stream_folder(spark, "incremental")
-    cutoff = inc.cutoff_at(sf)
+    cutoff = cutoff or inc.cutoff_at(sf)
     out = inc.update_index(spark, sf, fl, os.path.join(state, "state"), os.path.join(state, "index"), cutoff)
     return report(spark.read.parquet(out))
 

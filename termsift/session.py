@@ -72,11 +72,9 @@ def attempt_id() -> str:
 def write_attempt(df: DataFrame, folder: str, **keys) -> str:
     """Write ``df`` as Parquet to a new ``[k=v/...]attempt=<id>`` folder below ``folder``.
 
-    Nothing existing is removed.  Spark commits the files of a write only when
-    the whole write succeeds, so an attempt folder holds either a complete
-    result or, after a stop, only hidden temporary files.  Readers take the
-    newest attempt (``latest_attempt``), so a rerun replaces a stopped one
-    instead of adding to it.
+    Nothing existing is removed.  Spark moves part files into place one by one
+    and marks the folder with ``_SUCCESS`` last; readers take the newest attempt
+    so marked, so a rerun replaces a stopped one instead of adding to it.
     """
     parts = [f"{k}={v}" for k, v in keys.items()] + [f"attempt={attempt_id()}"]
     path = os.path.join(folder, *parts)
@@ -84,14 +82,19 @@ def write_attempt(df: DataFrame, folder: str, **keys) -> str:
     return path
 
 
-def latest_attempt(written: DataFrame, keys=()) -> DataFrame:
-    """Rows of the newest attempt (per ``keys``) of a folder written by ``write_attempt``."""
-    from pyspark.sql import functions as F
-
-    newest = written.groupBy(*keys).agg(F.max("attempt").alias("attempt"))
-    return written.join(newest, [*keys, "attempt"]).drop("attempt")
+def finished_attempts(spark: SparkSession, folder: str, keys=()) -> list[str]:
+    """The newest finished attempt below ``folder`` for each value of ``keys``."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path("/".join([folder, *[f"{k}=*" for k in keys], "attempt=*", "_SUCCESS"]))
+    marks = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    newest: dict[str, str] = {}
+    for attempt in sorted(m.getPath().getParent().toString() for m in marks):
+        newest[attempt.rpartition("/")[0]] = attempt
+    return list(newest.values())
 
 
 def read_latest(spark: SparkSession, folder: str, keys=()) -> DataFrame:
-    """The newest attempt of ``folder`` (per ``keys``), read as one table."""
-    return latest_attempt(spark.read.parquet(folder), keys)
+    """The newest finished attempt of ``folder`` (per ``keys``), read as one table."""
+    attempts = finished_attempts(spark, folder, keys)
+    if not attempts:
+        raise FileNotFoundError(f"no finished output in {folder}")
+    return spark.read.option("basePath", folder).parquet(*attempts).drop("attempt")

@@ -24,13 +24,13 @@ from termsift.functions.numbers import WHOLE_PATTERN, is_finite, is_number
 WS = r"[ \t\n\x0B\f\r]"
 NON_WS = r"[^ \t\n\x0B\f\r]"
 # key <whitespace> value, the value being the last run without whitespace.
-KEY_VALUE = r"(?s)^(.*" + NON_WS + ")" + WS + "+(" + NON_WS + "+)$"
+KEY_VALUE = r"(?s)^(.*" + NON_WS + ")" + WS + "+(" + NON_WS + r"+)\z"
 # key, then the last "#####", then the rest.
-LAST_SEPARATOR = r"(?s)^(.*)#####(.*)$"
+LAST_SEPARATOR = r"(?s)^(.*)#####(.*)\z"
 # staged key: text, the last "#####", then decimal digits.
-STAGED_KEY = r"(?s)^(.*)#####([0-9]+)$"
+STAGED_KEY = r"(?s)^(.*)#####([0-9]+)\z"
 # staged line: key <TAB> tf, the tf holding no whitespace.
-STAGED_LINE = r"(?s)^(.*)\t(" + NON_WS + "+)$"
+STAGED_LINE = r"(?s)^(.*)\t(" + NON_WS + r"+)\z"
 
 POSTING_KINDS = ("counts", "tf", "index")
 STAGED_KINDS = ("staged_tf",)
@@ -132,7 +132,7 @@ def is_digits(raw: Column) -> Column:
 def _reason(numeric) -> F.Column:
     raw = F.col("raw")
     return (
-        F.when(F.col("line").rlike("^" + WS + "*$"), "blank")
+        F.when(F.col("line").rlike("^" + WS + r"*\z"), "blank")
         .when(F.col("doc_id") == "", "layout")
         .when(~numeric(raw), "number")
         .when(~is_finite(raw.try_cast("double")), "nonfinite")

@@ -66,6 +66,9 @@ PAIRS = {
     "corpus_profile": (q.corpus_profile, sql.CORPUS_PROFILE),
     "term_cooccurrence": (q.term_cooccurrence, sql.TERM_COOCCURRENCE),
     "write_postings": (q.write_postings, sql.WRITE_POSTINGS),
+    "write_staged_tf": (q.write_staged_tf, sql.WRITE_STAGED_TF),
+    "rank_job": (q.rank_job, sql.RANK_JOB),
+    "ranked_search_documents_k": (q.ranked_search_documents_k, sql.RANKED_SEARCH_DOCUMENTS_K),
     "write_scores": (q.write_scores, sql.WRITE_SCORES),
     "approx_heavy_terms": (q.approx_heavy_terms, sql.APPROX_HEAVY_TERMS),
     "approx_similar_documents": (q.approx_similar_documents, sql.APPROX_SIMILAR_DOCUMENTS),

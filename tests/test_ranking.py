@@ -79,3 +79,27 @@ def test_salted_joins_equal_plain_joins(spark):
     y = rows.select("term", F.col("doc_id").alias("b"))
     want_pairs = sorted(tuple(r) for r in x.join(y, "term").where("a < b").select("term", "a", "b").collect())
     assert got_pairs == want_pairs
+
+
+def test_numbering_keeps_rows_with_other_columns(spark):
+    # More rows than a range sort samples, and a column that numbering doesn't need.
+    df = spark.range(200_000).select(
+        (F.col("id") % 3).alias("g"),
+        F.concat(F.lit("d"), F.hash("id").cast("string")).alias("doc_id"),
+        (F.pmod(F.xxhash64("id"), F.lit(1009)) / 7.0).alias("score"),
+        F.sha2(F.col("id").cast("string"), 256).alias("other"),
+    )
+    order = score_order()
+    counts = {
+        "global": (with_position(df, order), []),
+        "grouped": (with_position_within(df, ["g"], order), ["g"]),
+    }
+    for numbered, group in counts.values():
+        by_group = numbered.groupBy(*group).agg(
+            F.count(F.lit(1)).alias("n"), F.count_distinct("position").alias("distinct"), F.max("position").alias("last")
+        )
+        rows = by_group.collect()
+        assert sum(r.n for r in rows) == 200_000
+        assert all(r.n == r["distinct"] == r["last"] for r in rows)
+    sums = running_sums_within(df, ["g"], order, {"one": F.lit(1.0)})
+    assert sums.count() == 200_000
