@@ -149,11 +149,15 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.min("added").alias("added"))
     )
-    edited = docs.join(added, "doc_id", "left").select(
+    # Every id has a next one.  Both joins take the same rows of `docs`, so these are shuffled once.
+    with_added = docs.join(added, "doc_id").unionByName(
+        docs.where("doc_id IS NULL").withColumn("added", F.lit(""))
+    )
+    edited = with_added.select(
         "doc_id",
         F.length("text").cast("bigint").alias("n_chars"),
         "text",
-        F.expr("concat(left(text, length(text) - length(text) div 2), left(coalesce(added, ''), length(text) div 2))").alias("edited"),
+        F.expr("concat(left(text, length(text) - length(text) div 2), left(added, length(text) div 2))").alias("edited"),
     )
     marked = stored(
         add_fingerprints(edited, lexicon, parts="text", edited_parts="edited").select(
