@@ -3,9 +3,10 @@
 Documents are dealt into blocks of a few megabytes.  Each block lists its
 distinct words; words are gathered by hash, so each distinct word of the corpus
 is encoded once, in one place; and the ids return to the blocks, where every
-position of a document looks up its word.  What is shuffled besides the texts is
-one entry per word and block, not one per position, so frequent words cost no
-more than others.  Decoding joins ids to the pieces of the vocabulary.
+position of a document looks up its word.  What is shuffled is the texts,
+compressed, and one entry per word and block, not one per position, so frequent
+words cost no more than others.  Decoding joins ids to the pieces of the
+vocabulary.
 """
 
 from __future__ import annotations
@@ -42,16 +43,28 @@ def encode_documents(docs: DataFrame, tokenizer: str, block_bytes: int = BLOCK_B
     spark = docs.sparkSession
     ship_package(spark)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    # Several blocks for each shuffle partition even out what partitions get.
-    blocks = max(size // block_bytes + 1, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    blocks = max(size // block_bytes + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     block = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(blocks)).cast("int")
-    dealt = docs.select(block.alias("block"), "doc_id", F.coalesce("text", F.lit("")).alias("text")).repartition("block")
+    ids_type = np.uint16 if encoder(spec).tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
+
+    def pack(batches):
+        for batch in batches:
+            order = batch.sort_by("block")
+            keys = order.column("block").to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(keys)) + 1).tolist(), len(keys)]
+            parts = [order.slice(a, b - a) for a, b in zip(cuts, cuts[1:], strict=False) if b > a]
+            packed = pa.array([compressed(p.select(["doc_id", "text"])) for p in parts], pa.binary())
+            blocks_of = pa.array([p.column("block")[0].as_py() for p in parts], pa.int32())
+            yield pa.RecordBatch.from_arrays([blocks_of, packed], ["block", "docs"])
+
+    dealt = docs.select(block.alias("block"), "doc_id", "text").mapInArrow(pack, "block int, docs binary").repartition("block")
 
     def distinct_words(batches):
         found: dict[int, set[bytes]] = defaultdict(set)
-        for batch, texts in slices(batches):
-            for b, text in zip(batch.column("block").to_pylist(), texts, strict=True):
-                found[b].update(encoder(spec).words(text))
+        for batch in batches:
+            for b, docs in zip(batch.column("block").to_pylist(), batch.column("docs"), strict=True):
+                for _, texts in slices(unpacked(docs)):
+                    found[b].update(*map(encoder(spec).words, texts))
         for b, words in found.items():
             shares = defaultdict(list)
             for word in words:
@@ -77,35 +90,54 @@ def encode_documents(docs: DataFrame, tokenizer: str, block_bytes: int = BLOCK_B
             {
                 "block": group.column("block"),
                 "words": group.column("words"),
-                "lengths": pa.array([np.array([len(c) for c in cs], "<u4").tobytes() for cs in coded], pa.binary()),
-                "ids": pa.array([b"".join(cs) for cs in coded], pa.binary()),
+                "lengths": pa.array([smallest([len(c) // 4 for c in cs]) for cs in coded], pa.binary()),
+                "ids": pa.array([np.frombuffer(b"".join(cs), "<u4").astype(ids_type).tobytes() for cs in coded], pa.binary()),
             }
         )
 
     def look_up(texts: pa.Table, coded: pa.Table) -> pa.Table:
         ids: dict[bytes, bytes] = {}
-        for words, lengths, packed in zip(*(coded.column(c).to_pylist() for c in ("words", "lengths", "ids")), strict=True):
-            at = np.concatenate([[0], np.cumsum(np.frombuffer(lengths, "<u4"), dtype=np.int64)]).tolist()
-            ids.update((w, packed[at[i] : at[i + 1]]) for i, w in enumerate(words.split()))
+        for joined, lengths, packed in zip(*(coded.column(c).to_pylist() for c in ("words", "lengths", "ids")), strict=True):
+            words = joined.split()
+            n = np.frombuffer(lengths, f"<u{len(lengths) // len(words)}")
+            at = (4 * np.concatenate([[0], np.cumsum(n, dtype=np.int64)])).tolist()
+            wide = np.frombuffer(packed, ids_type).astype("<u4").tobytes()
+            ids.update((w, wide[at[i] : at[i + 1]]) for i, w in enumerate(words))
         parts = []
-        for batch, some in slices(texts.to_batches()):
+        for batch, some in slices(b for docs in texts.column("docs") for b in unpacked(docs)):
             found = [b"".join(map(ids.__getitem__, encoder(spec).words(t))) for t in some]
             offsets = np.concatenate([[0], np.cumsum([len(f) // 4 for f in found])]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), "<i4")))
             parts.append(pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], out_names))
-        return pa.Table.from_batches(parts, None if parts else pa.schema([("doc_id", texts.schema.field("doc_id").type), ("ids", pa.list_(pa.int32()))]))
+        return pa.Table.from_batches(parts)
 
     out_names = ["doc_id", "ids"]
     kind = docs.schema["doc_id"].dataType.simpleString()
     coded = (
-        dealt.select("block", "text")
-        .mapInArrow(distinct_words, "block int, share int, words binary")
+        dealt.mapInArrow(distinct_words, "block int, share int, words binary")
         .groupBy("share")
         .applyInArrow(encode_once, CODED)
     )
     return dealt.groupBy("block").cogroup(coded.groupBy("block")).applyInArrow(look_up, f"doc_id {kind}, ids array<int>")
 
 
+def compressed(batch: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def unpacked(docs: pa.BinaryScalar) -> pa.ipc.RecordBatchStreamReader:
+    """The record batches that ``compressed`` packed."""
+    return pa.ipc.open_stream(docs.as_buffer())
+
+
+def smallest(numbers: list[int]) -> bytes:
+    """Numbers in as few bytes each as the largest needs."""
+    return np.array(numbers).astype(np.min_scalar_type(max(numbers))).tobytes()
+
+
 def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """``encoded`` with its ``ids`` (array of int) replaced by the ``text`` they decode to, special tokens kept.
 
