@@ -16,15 +16,24 @@ from termsift.llm.store import stored
 from termsift.plans.tables import table
 
 
+def chosen(docs: DataFrame, judged: DataFrame) -> DataFrame:
+    """The rows with ``_keep``.
+
+    Verdicts are stored before they filter: pushed down to the scan, a filter
+    would repeat the whole tree of expressions behind a verdict many times.
+    """
+    return stored(judged.select(*docs.columns, "_keep"), "verdicts").where("_keep").drop("_keep")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier accepts; it learns from the folder's labels."""
     scored = quality_classifier.score_documents(docs, queries.learn_quality(spark, folder))
-    return scored.where(F.col("score") >= queries.GOOD_SCORE).select(docs.columns)
+    return chosen(docs, scored.withColumn("_keep", F.col("score") >= queries.GOOD_SCORE))
 
 
 def keep_well_formed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return quality_rules.judge_documents(docs).where("kept").select(docs.columns)
+    return chosen(docs, quality_rules.judge_documents(docs).withColumn("_keep", F.col("kept")))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
