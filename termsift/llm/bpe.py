@@ -73,35 +73,36 @@ def encode_documents(docs: DataFrame, tokenizer: str, block_bytes: int = BLOCK_B
                 [
                     pa.array([b] * len(shares), pa.int32()),
                     pa.array(shares, pa.int32()),
-                    pa.array([b" ".join(w) for w in shares.values()], pa.binary()),
+                    pa.array([packed_bytes(b" ".join(w)) for w in shares.values()], pa.binary()),
                 ],
                 ["block", "share", "words"],
             )
 
     def encode_once(group: pa.Table) -> pa.Table:
-        lists = [w.split() for w in group.column("words").to_pylist()]
+        lists = [unpacked_bytes(w).split() for w in group.column("words").to_pylist()]
         distinct = list(set().union(*lists))
         ids: dict[bytes, bytes] = {}
         for i in range(0, len(distinct), ENCODE_AT_ONCE):
             some = distinct[i : i + ENCODE_AT_ONCE]
             ids.update(zip(some, encoder(spec).encode_words(some), strict=True))
+            encoder(spec).known.clear()  # no other group has these words
         coded = [[ids[w] for w in words] for words in lists]
         return pa.table(
             {
                 "block": group.column("block"),
                 "words": group.column("words"),
                 "lengths": pa.array([smallest([len(c) // 4 for c in cs]) for cs in coded], pa.binary()),
-                "ids": pa.array([np.frombuffer(b"".join(cs), "<u4").astype(ids_type).tobytes() for cs in coded], pa.binary()),
+                "ids": pa.array([packed_bytes(np.frombuffer(b"".join(cs), "<u4").astype(ids_type).tobytes()) for cs in coded], pa.binary()),
             }
         )
 
     def look_up(texts: pa.Table, coded: pa.Table) -> pa.Table:
         ids: dict[bytes, bytes] = {}
         for joined, lengths, packed in zip(*(coded.column(c).to_pylist() for c in ("words", "lengths", "ids")), strict=True):
-            words = joined.split()
+            words = unpacked_bytes(joined).split()
             n = np.frombuffer(lengths, f"<u{len(lengths) // len(words)}")
             at = (4 * np.concatenate([[0], np.cumsum(n, dtype=np.int64)])).tolist()
-            wide = np.frombuffer(packed, ids_type).astype("<u4").tobytes()
+            wide = np.frombuffer(unpacked_bytes(packed), ids_type).astype("<u4").tobytes()
             ids.update((w, wide[at[i] : at[i + 1]]) for i, w in enumerate(words))
         parts = []
         for batch, some in slices(b for docs in texts.column("docs") for b in unpacked(docs)):
@@ -133,6 +134,15 @@ def unpacked(docs: pa.BinaryScalar) -> pa.ipc.RecordBatchStreamReader:
     return pa.ipc.open_stream(docs.as_buffer())
 
 
+def packed_bytes(data: bytes) -> bytes:
+    """``data`` compressed, after its length."""
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def unpacked_bytes(data: bytes) -> bytes:
+    return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+
+
 def smallest(numbers: list[int]) -> bytes:
     """Numbers in as few bytes each as the largest needs."""
     return np.array(numbers).astype(np.min_scalar_type(max(numbers))).tobytes()
