@@ -21,11 +21,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termsift.llm.encoder import encoder, read_spec, slices
+from termsift.llm.encoder import encoder, read_spec, slices, split_words
 from termsift.llm.store import ship_package
 
 BLOCK_BYTES = 16 << 20
-ENCODE_AT_ONCE = 100_000
+ENCODE_AT_ONCE = 20_000
 CODED = "block int, words binary, lengths binary, ids binary"
 IDS_AT_ONCE = 2_000_000
 
@@ -45,6 +45,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, block_bytes: int = BLOCK_B
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(size // block_bytes + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     block = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(blocks)).cast("int")
+    special = encoder(spec).special  # splitting needs no more of the tokenizer
     ids_type = np.uint16 if encoder(spec).tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
 
     def pack(batches):
@@ -64,7 +65,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, block_bytes: int = BLOCK_B
         for batch in batches:
             for b, docs in zip(batch.column("block").to_pylist(), batch.column("docs"), strict=True):
                 for _, texts in slices(unpacked(docs)):
-                    found[b].update(*map(encoder(spec).words, texts))
+                    found[b].update(*(split_words(t, special) for t in texts))
         for b, words in found.items():
             shares = defaultdict(list)
             for word in words:
@@ -106,7 +107,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, block_bytes: int = BLOCK_B
             ids.update((w, wide[at[i] : at[i + 1]]) for i, w in enumerate(words))
         parts = []
         for batch, some in slices(b for docs in texts.column("docs") for b in unpacked(docs)):
-            found = [b"".join(map(ids.__getitem__, encoder(spec).words(t))) for t in some]
+            found = [b"".join(map(ids.__getitem__, split_words(t, special))) for t in some]
             offsets = np.concatenate([[0], np.cumsum([len(f) // 4 for f in found])]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), "<i4")))
             parts.append(pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], out_names))
@@ -160,10 +161,10 @@ def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
     if json.loads(spec).get("decoder"):
         raise ValueError(f"{tokenizer} has a decoder of its own")
     ship_package(encoded.sparkSession)
+    pieces = vocabulary(spec)
     others = [c for c in encoded.columns if c != "ids"]
 
     def pieces_of(batches):
-        pieces = vocabulary(spec)
         for batch in batches:
             lists, start = batch.column("ids").fill_null([]), 0
             ends = np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))

@@ -45,27 +45,16 @@ class TextEncoder:
         """The packed ids of each text."""
         if not self.by_word:
             return self._encode_whole(texts)
-        words = [self.words(t) for t in texts]
+        words = [split_words(t, self.special) for t in texts]
         self.learn(set().union(*words))
         ids = self.known.__getitem__
         return [b"".join(map(ids, w)) for w in words]
 
     def encode_words(self, words: list[bytes]) -> list[bytes]:
-        """The packed ids of single words, as ``words`` gives them."""
+        """The packed ids of single words, as ``split_words`` gives them."""
         self.learn(set(words))
         return [self.known[w] for w in words]
 
-    def words(self, text: bytes) -> list[bytes]:
-        """The words of a text, ASCII letters lowered where that can't change its ids.
-
-        Lowering first would differ where it makes a special token's string, or
-        where a combining mark (UTF-8 0xCC, 0xCD) composes with one case only.
-        """
-        lowered = text.lower()
-        if b"\xcc" in text or b"\xcd" in text or any(s in lowered for s in self.special):
-            return text.split()
-        return lowered.split()
-
     def learn(self, words: set[bytes]) -> None:
         """Encode the words not yet known.  Beyond ``WORDS_KEPT`` words the memory starts anew."""
         new = words.difference(self.known)
@@ -105,6 +94,18 @@ class TextEncoder:
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
 
+def split_words(text: bytes, special: list[bytes]) -> list[bytes]:
+    """The words of a text, ASCII letters lowered where that can't change its ids.
+
+    Lowering first would differ where it makes the string of a ``special`` token,
+    or where a combining mark (UTF-8 0xCC, 0xCD) composes with one case only.
+    """
+    lowered = text.lower()
+    if b"\xcc" in text or b"\xcd" in text or any(s in lowered for s in special):
+        return text.split()
+    return lowered.split()
+
+
 def drops_white_space(config: dict) -> bool:
     """Whether a tokenizer keeps only matches of a pattern that never match white space, and merges within them."""
     steps = config.get("pre_tokenizer") or {}
