@@ -107,6 +107,24 @@ def with_position_within(
     return numbered.drop("_pid", "_rid", "_first", "_start")
 
 
+def with_previous_within(
+    df: DataFrame, group: Sequence[str], order: Sequence[str], name: str = "previous"
+) -> DataFrame:
+    """``df`` with the row before each in its group, as a struct; null for the first.
+
+    ``group`` columns must not be null and ``order`` columns ascend.  Like
+    positions, a group is cut into parts by range; each part's first row takes
+    the last row of the part before.
+    """
+    row, keys = F.struct(*df.columns), [F.col(c) for c in (*group, *order)]
+    tagged = cut_lineage(df.repartitionByRange(*keys).withColumn("_pid", F.spark_partition_id()))
+    lasts = tagged.groupBy("_pid", *group).agg(F.max_by(row, F.struct(*order)).alias("_last"))
+    before = F.lag("_last").over(Window.partitionBy(*group).orderBy("_pid"))
+    ends = lasts.select("_pid", *group, before.alias("_before"))
+    part = Window.partitionBy("_pid", *group).orderBy(*order)
+    return tagged.join(ends, ["_pid", *group]).select(*df.columns, F.coalesce(F.lag(row).over(part), "_before").alias(name))
+
+
 def running_sums_within(
     df: DataFrame, group: Sequence[str], order: Sequence[Column], values: dict[str, Column]
 ) -> DataFrame:

@@ -18,6 +18,7 @@ from termsift.operators.evaluation import consensus_grades
 from termsift.operators.index import salted_join
 from termsift.operators.ranking import score_order, with_position_within
 from termsift.operators.requests import asked_postings, distinct_requests, request_pieces
+from termsift.session import cut_lineage
 
 FEATURES = ["score", "inv_rank", "match_share", "max_weight"]
 RIDGE = 1e-6
@@ -74,7 +75,12 @@ def predict(pairs: DataFrame, coef: list[float]) -> DataFrame:
 
 
 def relevance_model(requests: DataFrame, records: DataFrame, judgments: DataFrame, tie_places: int | None = None) -> DataFrame:
-    """``request_id, doc_id, grade, predicted`` for every judged pair, from a model fitted on them all."""
-    pairs = training_pairs(pair_features(requests, records, tie_places), judgments)
-    coef = fit(pairs)
-    return predict(pairs, coef).select("request_id", "doc_id", "grade", "predicted")
+    """``request_id, doc_id, grade, predicted`` for every retrieved or judged pair.
+
+    The model is fitted on all judged pairs; ``grade`` is null where nobody judged.
+    """
+    features = cut_lineage(pair_features(requests, records, tie_places))
+    judged = training_pairs(features, judgments)
+    grades = judged.select("request_id", "doc_id", "grade")
+    pairs = features.join(grades, ["request_id", "doc_id"], "full_outer").na.fill(0.0, FEATURES)
+    return predict(pairs, fit(judged)).select("request_id", "doc_id", "grade", "predicted")

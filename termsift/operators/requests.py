@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from termsift.functions.text import fold_case
 from termsift.operators.index import salted_join
-from termsift.operators.ranking import score_order, with_position_within
+from termsift.operators.ranking import running_sums_within, score_order, top_k_within, with_position_within, with_previous_within
 from termsift.sources import records as rec
 
 HOUR_MICROS = 3_600_000_000
+SESSION_GAP_MICROS = HOUR_MICROS // 2
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
@@ -141,6 +142,63 @@ def hour_of(ts) -> F.Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(HOUR_MICROS)))
 
 
+def search_sessions(requests: DataFrame, gap_micros: int = SESSION_GAP_MICROS) -> DataFrame:
+    """Each known user's sessions: ``user_id, session, started, ended, n_requests, n_rephrased``.
+
+    A request sent more than ``gap_micros`` after the user's last one starts a
+    session.  A request rephrases the one before it in its session when their
+    pieces differ but some are shared.
+    """
+    reqs = distinct_requests(requests).where(F.col("user_id").isNotNull())
+    bags = request_pieces(reqs).groupBy("request_id").agg(F.sort_array(F.collect_list("term")).alias("terms"))
+    rows = reqs.select("user_id", "request_id", "sent_at").join(bags, "request_id", "left")
+    pause = F.unix_micros("sent_at") - F.unix_micros("previous.sent_at")
+    starts = F.coalesce(pause > gap_micros, F.lit(True))
+    rephrased = (F.col("terms") != F.col("previous.terms")) & F.arrays_overlap("terms", "previous.terms")
+    order = ["sent_at", "request_id"]
+    marked = with_previous_within(rows, ["user_id"], order).select(
+        "user_id", *order, starts.alias("starts"), (~starts & F.coalesce(rephrased, F.lit(False))).alias("rephrased")
+    )
+    numbered = running_sums_within(marked, ["user_id"], [F.col(c) for c in order], {"session": F.col("starts").cast("int")})
+    return numbered.groupBy("user_id", F.col("session").cast("bigint").alias("session")).agg(
+        F.min("sent_at").alias("started"),
+        F.max("sent_at").alias("ended"),
+        F.count(F.lit(1)).alias("n_requests"),
+        F.count_if("rephrased").alias("n_rephrased"),
+    )
+
+
+def compare_answers(requests: DataFrame, records: DataFrame, a: int, b: int, k: int = 10, tie_places: int = 9) -> DataFrame:
+    """How the first ``k`` results of each logged query differ between index runs ``a`` and ``b``.
+
+    ``terms, n_requests, n_a, n_b, n_common, same_first``, one row per query with
+    a result in either run, whichever run its requests named.
+    """
+    queries = frequent_queries(requests).select("terms", "n_requests")
+    runs = F.array(*[F.struct(F.lit(s).alias("side"), F.lit(r).cast("bigint").alias("run_id")) for s, r in (("a", a), ("b", b))])
+    pieces = queries.select("terms", F.explode("terms").alias("term")).select("terms", "term", F.explode(runs).alias("r"))
+    pieces = pieces.select("terms", "term", "r.side", "r.run_id")
+    matched = salted_join(asked_postings(records, pieces), pieces, ["run_id", "term"], "doc_id")
+    scores = matched.groupBy("terms", "side", "doc_id").agg(F.sum("tfidf").alias("score"))
+    best = top_k_within(scores, ["terms", "side"], score_order(tie_places=tie_places), k)
+
+    def of(side: str, first: bool = False):
+        wanted = (F.col("side") == side) & ((F.col("position") == 1) if first else F.lit(True))
+        return F.collect_set(F.when(wanted, F.col("doc_id")))
+
+    found = best.groupBy("terms").agg(
+        of("a").alias("in_a"), of("b").alias("in_b"), of("a", True).alias("first_a"), of("b", True).alias("first_b")
+    )
+    return found.join(queries, "terms").select(
+        "terms",
+        "n_requests",
+        F.size("in_a").cast("bigint").alias("n_a"),
+        F.size("in_b").cast("bigint").alias("n_b"),
+        F.size(F.array_intersect("in_a", "in_b")).cast("bigint").alias("n_common"),
+        F.arrays_overlap("first_a", "first_b").alias("same_first"),
+    )
+
+
 def requests_per_hour(requests: DataFrame) -> DataFrame:
     """Searches per event-time hour: requests, known users, anonymous, late-logged."""
     reqs = distinct_requests(requests)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termsift.functions.text import fold_case
 from termsift.operators.index import doc_word_count, term_frequency, tfidf_from_counts
-from termsift.operators.requests import batch_search, zero_result_requests
+from termsift.operators.requests import batch_search, compare_answers, zero_result_requests
 from termsift.operators.search import query_pieces, rank, search
 from termsift.operators.tokens import tokenize_lines
 from termsift.session import write_attempt
@@ -108,6 +108,12 @@ def batch_search_job(requests: DataFrame, records: DataFrame, output: str, tie_p
     return {"results": results, "unanswered": unanswered}
 
 
+def replay_job(requests: DataFrame, records: DataFrame, a: int, b: int, output: str) -> str:
+    """Before run ``b`` replaces run ``a``: store how the logged queries' first results change; fails if ``output`` exists."""
+    compare_answers(requests, records, a, b).write.mode("errorifexists").parquet(output)
+    return output
+
+
 def text_file_counts(spark: SparkSession, paths, lowercase: bool = False) -> DataFrame:
     """``term, doc_id, n`` over real text files (comma-separated paths, folders or globs)."""
     lines = read_text_files(spark, paths)

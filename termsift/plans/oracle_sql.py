@@ -553,3 +553,19 @@ _AS_OF = """(SELECT * FROM source_files WHERE epoch_us(arrived_at) <= (
   FROM source_files)) AS source_files"""
 INCREMENTAL_INDEX_UPDATE = TFIDF_INDEX_JOB.replace("FROM source_files\n)", "FROM " + _AS_OF + "\n)", 1)
 assert INCREMENTAL_INDEX_UPDATE != TFIDF_INDEX_JOB
+
+SEARCH_SESSIONS = """
+WITH req AS (SELECT DISTINCT request_id, user_id, args, sent_at FROM search_requests WHERE user_id IS NOT NULL),
+args AS (SELECT request_id, unnest(args) AS arg FROM req),
+pieces AS (SELECT request_id, unnest(string_split(arg, ',')) AS piece FROM args),
+bags AS (SELECT request_id, list(lower(piece) ORDER BY lower(piece)) AS terms FROM pieces WHERE piece <> '' GROUP BY ALL),
+pairs AS (
+  SELECT req.user_id, req.request_id, sent_at, terms, lag(sent_at) OVER w AS sent_before, lag(terms) OVER w AS terms_before
+  FROM req LEFT JOIN bags USING (request_id) WINDOW w AS (PARTITION BY user_id ORDER BY sent_at, request_id)),
+marked AS (SELECT *, sent_before IS NULL OR sent_at - sent_before > INTERVAL 30 MINUTE AS starts FROM pairs),
+numbered AS (
+  SELECT *, sum(starts::INT) OVER (PARTITION BY user_id ORDER BY sent_at, request_id) AS session FROM marked)
+SELECT user_id, session::BIGINT AS session, min(sent_at) AS started, max(sent_at) AS ended, count(*) AS n_requests,
+  count(*) FILTER (NOT starts AND terms <> terms_before AND list_has_any(terms, terms_before)) AS n_rephrased
+FROM numbered GROUP BY user_id, session
+"""

@@ -204,10 +204,14 @@ def posting_lists(spark: SparkSession, folder: str) -> DataFrame:
 
 def vocabulary_stats(spark: SparkSession, folder: str) -> DataFrame:
     """df, cf, idf and case forms of every lower-cased term."""
-    sf, fl = _files(spark, folder)
-    folded = jobs.word_counts(sf, fl, lowercase=True)
-    cased = jobs.word_counts(sf, fl)
-    return report(ix.vocabulary_stats(folded, cased, src.n_files_of(sf)))
+    return report(_vocabulary(*_files(spark, folder)))
+
+
+def _vocabulary(source_files: DataFrame, file_lines: DataFrame) -> DataFrame:
+    """Vocabulary statistics; the corpus is tokenized once, and folded counts are sums of cased ones."""
+    cased = cut_lineage(jobs.word_counts(source_files, file_lines))
+    folded = cased.groupBy(fold_case(F.col("term")).alias("term"), "doc_id").agg(F.sum("n").alias("n"))
+    return ix.vocabulary_stats(folded, cased, src.n_files_of(source_files))
 
 
 def match_terms(spark: SparkSession, folder: str, terms=None) -> DataFrame:
@@ -351,6 +355,19 @@ def zero_result_requests(spark: SparkSession, folder: str) -> DataFrame:
     return rq.zero_result_requests(_requests(spark, folder), _records(spark, folder))
 
 
+def search_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's search sessions and how often a search was rephrased in them."""
+    return rq.search_sessions(_requests(spark, folder))
+
+
+def replay_searches_on_new_index(spark: SparkSession, folder: str, a: int | None = None, b: int | None = None) -> DataFrame:
+    """Replay the logged searches on two index runs, by default the first and the last, and store what changes."""
+    records = _records(spark, folder)
+    runs = runs_of_kind(records, "index")
+    out = jobs.replay_job(_requests(spark, folder), records, a or runs[0], b or runs[-1], new_output_dir(spark, "replay"))
+    return spark.read.parquet(out)
+
+
 def query_term_popularity(spark: SparkSession, folder: str) -> DataFrame:
     """Folded search terms by occurrences, requests and users."""
     return rq.query_term_popularity(_requests(spark, folder))
@@ -458,9 +475,7 @@ def case_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 def punctuation_terms(spark: SparkSession, folder: str) -> DataFrame:
     """Indexed terms made of punctuation and whitespace only."""
-    sf, fl = _files(spark, folder)
-    vocab = ix.vocabulary_stats(jobs.word_counts(sf, fl, lowercase=True), jobs.word_counts(sf, fl), src.n_files_of(sf))
-    return an.punctuation_terms(vocab)
+    return an.punctuation_terms(_vocabulary(*_files(spark, folder)))
 
 
 def hapax_terms(spark: SparkSession, folder: str) -> DataFrame:
@@ -613,7 +628,7 @@ def document_clustering(spark: SparkSession, folder: str, k: int = 8) -> DataFra
 
 
 def relevance_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Predicted relevance grade of every judged (request, document) pair."""
+    """Predicted relevance grade of every retrieved or judged (request, document) pair."""
     return report(
         rl.relevance_model(_requests(spark, folder), _records(spark, folder), table(spark, folder, "judgments"), TIE_PLACES)
     )

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# A file's lines are joined to it in this many shares, so a huge file spans several tasks.
+LINE_SHARES = 16
 BOM = "﻿"
 
 
@@ -103,17 +105,17 @@ def read_corpus(source_files: DataFrame, file_lines: DataFrame) -> DataFrame:
     Repeated deliveries of a line (same ``file_id`` and ``byte_offset``) count
     once; lines of files that are not current are ignored; null lines give no
     rows.  Text is neither trimmed nor folded.
+
+    Lines meet the listing first, so the text of hidden and replaced files isn't
+    shuffled again to find its repeats.
     """
-    files = current_files(source_files)
-    lines = (
-        file_lines.where(F.col("line").isNotNull())
-        .select("file_id", "byte_offset", "line")
-        .dropDuplicates(["file_id", "byte_offset"])
-    )
-    joined = lines.join(files, "file_id").select(
-        F.col("base_name").alias("doc_id"), "path", "byte_offset", "line"
+    shares = F.sequence(F.lit(0), F.lit(LINE_SHARES - 1))
+    files = current_files(source_files).withColumn("share", F.explode(shares))
+    lines = file_lines.where(F.col("line").isNotNull()).select(
+        "file_id", "byte_offset", "line", F.pmod(F.xxhash64("byte_offset"), F.lit(LINE_SHARES)).cast("int").alias("share")
     )
-    return split_pieces(joined).select(
+    once = lines.join(files, ["file_id", "share"]).dropDuplicates(["file_id", "share", "path", "byte_offset"])
+    return split_pieces(once.select(F.col("base_name").alias("doc_id"), "path", "byte_offset", "line")).select(
         "doc_id", "path", "byte_offset", F.col("piece").cast("int"), "text"
     )
 

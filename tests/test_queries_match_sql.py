@@ -44,6 +44,7 @@ PAIRS = {
     "verify_stored_ranking": (q.verify_stored_ranking, sql.VERIFY_STORED_RANKING),
     "batch_search_requests": (q.batch_search_requests, sql.BATCH_SEARCH_REQUESTS),
     "zero_result_requests": (q.zero_result_requests, sql.ZERO_RESULT_REQUESTS),
+    "search_sessions": (q.search_sessions, sql.SEARCH_SESSIONS),
     "query_term_popularity": (q.query_term_popularity, sql.QUERY_TERM_POPULARITY),
     "frequent_queries": (q.frequent_queries, sql.FREQUENT_QUERIES),
     "requests_per_hour": (q.requests_per_hour, sql.REQUESTS_PER_HOUR),
