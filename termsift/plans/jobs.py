@@ -14,6 +14,7 @@ from termsift.functions.text import fold_case
 from termsift.operators.index import doc_word_count, term_frequency, tfidf_from_counts
 from termsift.operators.requests import batch_search, compare_answers, zero_result_requests
 from termsift.operators.search import query_pieces, rank, search
+from termsift.operators.snippets import search_snippets
 from termsift.operators.tokens import tokenize_lines
 from termsift.session import write_attempt
 from termsift.sources.corpus import count_input_files, n_files_of, read_corpus, read_text_files
@@ -114,6 +115,15 @@ def replay_job(requests: DataFrame, records: DataFrame, a: int, b: int, output:
     return output
 
 
+def snippets_job(
+    source_files: DataFrame, file_lines: DataFrame, terms: Sequence[str], output: str, tie_places: int | None = None
+) -> str:
+    """Search the corpus and store each match with its rank and best line; fails if ``output`` exists."""
+    lines = read_corpus(source_files, file_lines)
+    search_snippets(lines, n_files_of(source_files), terms, tie_places).write.mode("errorifexists").parquet(output)
+    return output
+
+
 def text_file_counts(spark: SparkSession, paths, lowercase: bool = False) -> DataFrame:
     """``term, doc_id, n`` over real text files (comma-separated paths, folders or globs)."""
     lines = read_text_files(spark, paths)

@@ -127,6 +127,17 @@ SEARCH_INDEX = f"""WITH {CORPUS_CTES}, {_query(CORPUS_PIECES)}
 SELECT i.doc_id, round(sum(i.tfidf), 6) AS score FROM q JOIN idx i ON i.term = lower(q.query_term) GROUP BY 1"""
 RANKED_SEARCH_JOB = f"WITH {CORPUS_CTES} {_ranked('idx', CORPUS_PIECES)}"
 TOP_K_SEARCH = f"WITH {CORPUS_CTES} {_ranked('idx', CORPUS_PIECES, 10)}"
+SEARCH_RESULT_SNIPPETS = f"""WITH ranking AS (WITH {CORPUS_CTES} {_ranked('idx', ['Sto', 'dra', 'sto'])}),
+{CORPUS_CTES},
+hits AS (
+  SELECT doc_id, path, byte_offset, piece, count(DISTINCT lower(term)) AS n_hits
+  FROM tokens WHERE lower(term) IN ('sto', 'dra') GROUP BY ALL
+),
+placed AS (
+  SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY n_hits DESC, path, byte_offset, piece) AS place FROM hits
+)
+SELECT r.position, doc_id, r.score, path, byte_offset, piece, p.n_hits, c.text AS snippet
+FROM ranking r JOIN placed p USING (doc_id) JOIN corpus c USING (doc_id, path, byte_offset, piece) WHERE place = 1"""
 TERM_POSTINGS_LOOKUP = f"""WITH {CORPUS_CTES}
 SELECT row_number() OVER (ORDER BY round(tfidf, 9) DESC, doc_id) AS position, doc_id, round(tfidf, 6) AS tfidf
 FROM idx WHERE term = 'tamove'"""

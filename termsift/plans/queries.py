@@ -24,6 +24,7 @@ from termsift.operators import feedback as fb
 from termsift.operators import index as ix
 from termsift.operators import relevance as rl
 from termsift.operators import requests as rq
+from termsift.operators import spelling as sp
 from termsift.operators import stored as st
 from termsift.operators.ranking import score_order, top_k, top_k_within, with_position
 from termsift.operators.search import match_terms as match_postings
@@ -45,6 +46,8 @@ from termsift.streaming import sinks
 CORPUS_TERMS = ["Tamove", "elmï", "renta,pra", "tamove"]
 # The flagship query's terms: an accent, and a repeated term counted twice.
 FLAGSHIP_TERMS = ["the", "für", "avec", "avec"]
+# Search terms of the results page: two terms, one of them given twice.
+SNIPPET_TERMS = ["Sto", "dra", "sto"]
 TOP_K = 10
 # Scores equal to nine decimals rank as ties, ordered by document name.
 TIE_PLACES = 9
@@ -169,6 +172,12 @@ def ranked_search_job(spark: SparkSession, folder: str, terms=None) -> DataFrame
     return report(spark.read.parquet(paths["ranking"]))
 
 
+def search_result_snippets(spark: SparkSession, folder: str, terms=None) -> DataFrame:
+    """Every document that a search of the file corpus finds, with its rank and the line that matches best."""
+    out = jobs.snippets_job(*_files(spark, folder), terms or SNIPPET_TERMS, new_output_dir(spark, "snippets"), TIE_PLACES)
+    return report(spark.read.parquet(out))
+
+
 def corpus_size(spark: SparkSession, folder: str) -> DataFrame:
     """Current visible files and distinct document names."""
     return src.corpus_size(table(spark, folder, "source_files"))
@@ -368,6 +377,11 @@ def replay_searches_on_new_index(spark: SparkSession, folder: str, a: int | None
     return spark.read.parquet(out)
 
 
+def suggest_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """A term to offer for each logged search word that its index run doesn't hold."""
+    return sp.suggest_spellings(_requests(spark, folder), _records(spark, folder))
+
+
 def query_term_popularity(spark: SparkSession, folder: str) -> DataFrame:
     """Folded search terms by occurrences, requests and users."""
     return rq.query_term_popularity(_requests(spark, folder))

@@ -26,6 +26,7 @@ PAIRS = {
     "search_index": (q.search_index, sql.SEARCH_INDEX),
     "ranked_search_job": (q.ranked_search_job, sql.RANKED_SEARCH_JOB),
     "top_k_search": (q.top_k_search, sql.TOP_K_SEARCH),
+    "search_result_snippets": (q.search_result_snippets, sql.SEARCH_RESULT_SNIPPETS),
     "term_postings_lookup": (q.term_postings_lookup, sql.TERM_POSTINGS_LOOKUP),
     "tfidf_documents_table": (q.tfidf_documents_table, sql.TFIDF_DOCUMENTS_TABLE),
     "doc_word_count_documents": (q.doc_word_count_documents, sql.DOC_WORD_COUNT_DOCUMENTS),
