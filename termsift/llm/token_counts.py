@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termsift.llm.encoder import encoder, read_spec, slices
-from termsift.llm.store import ship_package
+from termsift.llm.store import ship_package, stored
+from termsift.operators.index import salted_join
 
 COUNTS = "digest binary, n_tokens bigint"
 
@@ -71,6 +72,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, limit: int = 2048)
     missing = texts.join(known.select("digest"), "digest", "left_anti").dropDuplicates(["digest"])
     missing.mapInArrow(counter(spec, tokenizer.endswith(".model")), COUNTS).write.mode("append").parquet(folder)
     sized = docs.select("doc_id", F.octet_length(text).cast("bigint").alias("n_bytes"), digest.alias("digest"))
-    return sized.join(stored_counts(docs, folder), "digest").select(
+    # One text may be that of many documents, so its digest is spread over several tasks.
+    return salted_join(stored(sized, "digests"), stored_counts(docs, folder), ["digest"], "doc_id").select(
         "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")
     )
