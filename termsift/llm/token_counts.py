@@ -69,7 +69,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, limit: int = 2048)
     digest = F.unhex(F.sha2(text, 256))
     texts = docs.select(digest.alias("digest"), text.alias("text"))
     known = stored_counts(docs, folder)
-    missing = texts.join(known.select("digest"), "digest", "left_anti").dropDuplicates(["digest"])
+    # Repeats go first: each task drops its own before texts are shuffled.
+    missing = texts.dropDuplicates(["digest"]).join(known.select("digest"), "digest", "left_anti")
     missing.mapInArrow(counter(spec, tokenizer.endswith(".model")), COUNTS).write.mode("append").parquet(folder)
     sized = docs.select("doc_id", F.octet_length(text).cast("bigint").alias("n_bytes"), digest.alias("digest"))
     # One text may be that of many documents, so its digest is spread over several tasks.
