@@ -37,7 +37,7 @@ def keep_well_formed(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One document of each group of near duplicates, linked at a similarity of 0.8 or more."""
     groups = near_duplicates.group_near_duplicates(docs)
     dropped = groups.where("NOT kept").select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)

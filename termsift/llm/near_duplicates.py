@@ -261,7 +261,7 @@ def components(links: DataFrame) -> DataFrame:
         before = now
 
 
-def group_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
+def group_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for each row of ``docs`` (``doc_id bigint, text``).
 
     Documents are linked if their sets have at least ``percent`` hundredths of

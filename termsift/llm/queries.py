@@ -85,8 +85,8 @@ def document_token_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """The group of near duplicates of every document, and the one document to keep of each."""
-    return near_duplicates.group_near_duplicates(table(spark, folder, "documents"))
+    """The group of near duplicates of every document at a similarity of 0.85, and the one document to keep of each."""
+    return near_duplicates.group_near_duplicates(table(spark, folder, "documents"), percent=85)
 
 
 def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
