@@ -32,9 +32,11 @@ UNKNOWN = "und"
 
 def gram_counts(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The bins of a text's n-grams, each once, and how often each occurs."""
-    data = np.frombuffer(b" " + b" ".join(text.decode().lower().encode().translate(FOLD).split()) + b" ", np.uint8)
-    if len(data) < 4:
+    words = text.decode().lower().encode().translate(FOLD).split()
+    if not words:
         return np.zeros(0, np.int64), np.zeros(0)
+    # A single letter has an n-gram too.
+    data = np.frombuffer((b" " + b" ".join(words) + b" ").ljust(4), np.uint8)
     wide = data.astype(np.uint32)
     code = wide[:-3] | wide[1:-2] << 8 | wide[2:-1] << 16 | wide[3:] << 24
     bins = (code * np.uint32(2654435761)) >> np.uint32(16)

@@ -70,3 +70,14 @@ def test_languages(spark):
     assert set(found[6].languages) == {"aa", "bb"} and 0.5 < found[6].score < 0.8
     none = language.learn_languages(spark.createDataFrame([], "text string, lang string"))
     assert {r.lang_pred for r in language.identify_languages(documents(spark, texts), *none).collect()} == {"und"}
+
+
+def test_language_of_a_single_letter_does_not_depend_on_its_neighbours(spark):
+    rows = [("a kalo a mire a", "aa"), ("зима снег ветер", "bb"), ("A.", "aa")]
+    learned = language.learn_languages(spark.createDataFrame(rows, "text string, lang string"))
+    for texts in (["A."], ["зима снег", "A."], ["зима снег", "A.", "ветер снег"], ["A.", "A."]):
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(1)
+        found = {r.doc_id: r for r in language.identify_languages(docs, *learned).collect()}
+        for i, text in enumerate(texts):
+            expected = "aa" if text == "A." else "bb"
+            assert (found[i].lang_pred, found[i].score, found[i].languages) == (expected, 1.0, {expected: 1.0})
