@@ -3,8 +3,8 @@
 A text is modelled as drawn from a mixture of languages: each n-gram comes from
 language ``l`` with the text's own proportion ``p_l``.  Expectation-maximisation
 estimates the proportions from the n-gram likelihoods of all languages learned.
-Languages then join the text's set in order of proportion for as long as the
-likelihood, less a penalty per language, improves.
+Languages are then tried in order of proportion, and each joins the text's set if
+the likelihood, less a penalty per language, improves.
 
 N-grams are four bytes of the lower-cased letters, hashed into a table of fixed
 size, so the model's size is the number of languages times ``BINS``.
@@ -24,6 +24,7 @@ from termsift.llm.store import ship_package
 
 BINS = 1 << 16
 ROUNDS = 8
+ROUNDING = 1e-6
 LETTER = re.compile(r"[^\W\d_]")
 # Bytes of letters keep their value (ASCII ones lowered); all others become a space.
 FOLD = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in bytes(range(256)).lower())
@@ -83,22 +84,28 @@ def learn_languages(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     return languages, np.log(counts / counts.sum(axis=0))
 
 
-def proportions(likelihood: np.ndarray, n: np.ndarray, first: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Proportions and log-likelihood of several texts by expectation-maximisation.
+def proportions(likelihood: np.ndarray, n: np.ndarray, first: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Proportions and log-likelihood of several texts by expectation-maximisation, and a bound on the likelihood.
 
     ``likelihood`` has a row per n-gram type of each text, scaled so that its
     largest entry is 1; ``n`` how often it occurs; ``first`` where each text's
-    rows start; ``allowed`` the languages each text may use.
+    rows start; ``start`` the proportions to start from, zero for languages that
+    a text may not use.  No proportions of the languages allowed have a larger
+    log-likelihood than the bound.
     """
     size = np.diff(np.append(first, len(n)))
     total = np.add.reduceat(n, first)
-    share = allowed / allowed.sum(axis=1, keepdims=True)
+    share = start / start.sum(axis=1, keepdims=True)
     for _ in range(ROUNDS):
+        before = share
         mixed = likelihood * np.repeat(share, size, axis=0)
         weight = n / np.maximum(mixed.sum(axis=1), 1e-300)
         share = np.add.reduceat(mixed * weight[:, None], first, axis=0) / total[:, None]
     mixed = np.einsum("ij,ij->i", likelihood, np.repeat(share, size, axis=0))
-    return share, np.add.reduceat(n * np.log(np.maximum(mixed, 1e-300)), first)
+    fit = np.add.reduceat(n * np.log(np.maximum(mixed, 1e-300)), first)
+    # The log-likelihood is concave, so its slope, which is how much a share grew, limits what is left to gain.
+    growth = np.divide(share, before, out=np.zeros_like(share), where=before > 0).max(axis=1)
+    return share, fit, fit + total * np.maximum(growth - 1, 0)
 
 
 def mixture(log_p: np.ndarray, texts: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
@@ -108,27 +115,28 @@ def mixture(log_p: np.ndarray, texts: list[tuple[np.ndarray, np.ndarray]]) -> np
     rows = log_p[bins]
     likelihood = np.exp(rows - rows.max(axis=1, keepdims=True))
     k, penalty = log_p.shape[1], np.log(np.add.reduceat(n, first))
-    free, _ = proportions(likelihood, n, first, np.ones((len(texts), k)))
+    free, _, bound = proportions(likelihood, n, first, np.ones((len(texts), k)))
     order = np.argsort(-free, axis=1, kind="stable")
-    allowed = np.zeros_like(free)
-    allowed[np.arange(len(texts)), order[:, 0]] = 1
-    best = allowed.copy()
+    best = np.zeros_like(free)
+    best[np.arange(len(texts)), order[:, 0]] = 1
     size = np.diff(np.append(first, len(n)))
     alone = np.einsum("ij,ij->i", likelihood, np.repeat(best, size, axis=0))
     score = np.add.reduceat(n * np.log(np.maximum(alone, 1e-300)), first)
-    active = np.arange(len(texts))
+    chosen = best > 0
     for i in range(1, k):
-        # A language that the free mixture hardly uses can't pay for its penalty.
-        active = active[free[active, order[active, i]] > 0.02]
+        # Another language is tried unless even the likeliest mixture of all couldn't pay for its penalty.
+        cost = penalty * chosen.sum(axis=1)
+        active = np.flatnonzero(bound - cost > score + ROUNDING)
         if not len(active):
             break
-        allowed[active, order[active, i]] = 1
+        allowed = chosen[active]
+        allowed[np.arange(len(active)), order[active, i]] = True
         keep = np.repeat(np.isin(np.arange(len(texts)), active), size)
         starts = np.concatenate([[0], np.cumsum(size[active])[:-1]]).astype(np.int64)
-        share, fit = proportions(likelihood[keep], n[keep], starts, allowed[active])
-        better = fit - penalty[active] * i > score[active]
-        active, share, fit = active[better], share[better], fit[better]
-        best[active], score[active] = share, fit - penalty[active] * i
+        share, fit, _ = proportions(likelihood[keep], n[keep], starts, free[active] * allowed)
+        better = fit - cost[active] > score[active] + ROUNDING
+        at = active[better]
+        chosen[at], best[at], score[at] = allowed[better], share[better], (fit - cost[active])[better]
     return best
 
 

@@ -3,6 +3,8 @@
 import re
 from collections import Counter
 
+import numpy as np
+
 from termsift.llm import language, quality_classifier, quality_rules
 from tests.llm.made_up import ODD, documents, empty, prose
 
@@ -81,3 +83,20 @@ def test_language_of_a_single_letter_does_not_depend_on_its_neighbours(spark):
         for i, text in enumerate(texts):
             expected = "aa" if text == "A." else "bb"
             assert (found[i].lang_pred, found[i].score, found[i].languages) == (expected, 1.0, {expected: 1.0})
+
+
+def test_short_passages_of_long_texts_are_found():
+    draw = np.random.default_rng(5)
+    # Four made-up languages; the last two are much alike.
+    common = draw.dirichlet(np.full(500, 0.3), 4)
+    common[3] = 0.9 * common[2] + 0.1 * common[3]
+    log_p = np.log(common.T + 1e-6)
+
+    def text(*words):
+        counts = sum(draw.multinomial(n, common[i]) for i, n in enumerate(words))
+        used = np.flatnonzero(counts)
+        return used, counts[used].astype(float)
+
+    found = language.mixture(log_p, [text(0, 0, 100_000, 0), text(500, 0, 100_000, 0), text(500, 300, 100_000, 0), text(0, 0, 40, 0)])
+    assert [set(np.flatnonzero(f)) for f in found] == [{2}, {0, 2}, {0, 1, 2}, {2}]
+    assert abs(found[1][0] - 0.005) < 0.001
