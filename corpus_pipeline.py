@@ -44,11 +44,11 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents of the training mix, each as often as the mix repeats it."""
-    mixed = queries.mix_by_source(docs).where("taken > 0")
-    repeats = mixed.select("doc_id", (F.col("taken") / F.col("size")).cast("int").alias("repeats"))
-    often = docs.join(repeats.dropDuplicates(["doc_id"]), "doc_id")
-    return often.withColumn("repeats", F.explode(F.sequence(F.lit(1), "repeats"))).select(docs.columns)
+    """The documents of the training mix, with or without id, each as often as the mix repeats it."""
+    whole = docs.withColumn("document", F.struct(*docs.columns))
+    mixed = queries.mix_by_source(whole, "document").where("taken > 0")
+    repeats = F.sequence(F.lit(1), (F.col("taken") / F.col("size")).cast("int"))
+    return mixed.select("document", F.explode(repeats)).select("document.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

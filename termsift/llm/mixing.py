@@ -101,12 +101,16 @@ def mix_sources(
     Each document counts in full for each of its sources' sizes, and each use of
     it for one quota.  Null is a source like others; a null size counts as 0; a
     document without sources is never taken.  Repeated rows are documents of
-    their own.  More than ``MOST_PATTERNS`` different sets of sources raise
+    their own.  Other columns are passed on; they also tell documents without id apart
+    in the seeded order.  More than ``MOST_PATTERNS`` different sets of sources raise
     ``ValueError``.
     """
-    order = F.xxhash64(F.lit(seed), F.col("doc_id").cast("string"), "size")
+    others = [c for c in docs.columns if c not in ("doc_id", "sources", "size")]
+    # A null leaves the hash as it is, so only rows without id depend on other columns.
+    unnamed = [F.when(F.col("doc_id").isNull(), F.xxhash64(*others))] if others else []
+    order = F.xxhash64(F.lit(seed), F.col("doc_id").cast("string"), "size", *unnamed)
     sized = stored(
-        docs.select("doc_id", F.array_sort(F.array_distinct("sources")).alias("sources"), F.coalesce("size", F.lit(0)).alias("size"))
+        docs.select("doc_id", F.array_sort(F.array_distinct("sources")).alias("sources"), F.coalesce("size", F.lit(0)).alias("size"), *others)
         .withColumn("order", order)
         .withColumn("drawer", F.pmod(F.shiftrightunsigned("order", 40), F.lit(DRAWERS))),
         "sized",
@@ -157,5 +161,7 @@ def mix_sources(
     )
     again = F.col("again") | F.coalesce((F.col("order") == F.col("closing")) & F.col("doc_id").eqNullSafe(F.col("closing_id")), F.lit(False))
     taken = F.col("size") * (F.col("full") + again.cast("bigint"))
-    mixed = chosen.join(F.broadcast(closing), "sources", "left").select("doc_id", "sources", "size", taken.alias("taken"))
+    mixed = chosen.join(F.broadcast(closing), "sources", "left").select(
+        "doc_id", "sources", "size", taken.alias("taken"), *others
+    )
     return mixed, targets, source_sizes

@@ -52,15 +52,18 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     return fingerprints.compare_with_edits(table(spark, folder, "documents"))
 
 
-def mix_by_source(docs: DataFrame) -> DataFrame:
-    """``doc_id, size, source_size, target, taken``: sources in order weigh 5, 2 and 1, repeating; the mix is as large as ``docs``."""
-    sized = docs.select("doc_id", F.array("source").alias("sources"), word_count(F.col("text")).alias("size"))
+def mix_by_source(docs: DataFrame, *carried: str) -> DataFrame:
+    """``doc_id, size, source_size, target, taken``: sources in order weigh 5, 2 and 1, repeating; the mix is as large as ``docs``.
+
+    Columns named in ``carried`` follow.
+    """
+    sized = docs.select("doc_id", F.array("source").alias("sources"), word_count(F.col("text")).alias("size"), *carried)
     names = [r[0] for r in docs.select("source").distinct().orderBy(F.col("source").asc_nulls_last()).collect()]
     weights = {name: (5, 2, 1)[i % 3] for i, name in enumerate(names)}
     mixed, targets, sizes = mixing.mix_sources(sized, weights)
     rows = [([name], sizes[name], targets[name]) for name in names]
     totals = docs.sparkSession.createDataFrame(rows, "sources array<string>, source_size bigint, target double")
-    return mixed.join(F.broadcast(totals), "sources").select("doc_id", "size", "source_size", "target", "taken")
+    return mixed.join(F.broadcast(totals), "sources").select("doc_id", "size", "source_size", "target", "taken", *carried)
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

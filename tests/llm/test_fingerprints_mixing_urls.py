@@ -1,9 +1,11 @@
 """Fingerprints of edited texts, source mixes and URL rules."""
 
 import hashlib
+from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from termsift.llm import fingerprints, mixing, queries, url_rules
 from tests.llm.made_up import ODD, documents, empty, prose
 
@@ -36,6 +38,18 @@ def test_mix_reaches_targets(spark):
     assert queries.mix_by_source(empty(spark)).count() == 0
 
 
+def test_mixed_documents_keep_those_without_id(spark):
+    rows = [(None if i % 3 else i // 6, prose(i, 30), "s") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    # One source fills the whole mix, so each document is taken once.
+    assert Counter(map(tuple, corpus_pipeline.mix(spark, docs, "").collect())) == Counter(rows)
+    rows = [(None, text, "t" if i % 2 else "s") for i, (_, text, _) in enumerate(rows)]
+    mixed = corpus_pipeline.mix(spark, spark.createDataFrame(rows, docs.schema), "").collect()
+    # Weights of 5 and 2 for 60 documents of equal size.
+    assert Counter(r.source for r in mixed) == {"s": 43, "t": 17}
+    assert set(map(tuple, mixed)) <= set(rows)
+
+
 def test_targets_are_shared_anew_above_the_bound():
     targets = mixing.source_targets({"a": 10, "b": 100, "c": 100}, {"a": 5, "b": 2, "c": 1}, 210)
     assert targets == pytest.approx({"a": 30, "b": 120, "c": 60})
