@@ -619,11 +619,16 @@ def streaming_query_terms_windowed(spark: SparkSession, folder: str) -> DataFram
 
 
 def incremental_index_update(spark: SparkSession, folder: str, cutoff=None) -> DataFrame:
-    """The index as of ``cutoff`` (by default three quarters of the arrival period), built by merging arrivals."""
+    """The index as of ``cutoff`` (by default three quarters of the arrival period), built by merging arrivals.
+
+    Arrivals of the period's first half are merged first; the rest then update that index.
+    """
     sf, fl = _files(spark, folder)
     state = sinks.stream_folder(spark, "incremental")
     cutoff = cutoff or inc.cutoff_at(sf)
-    out = inc.update_index(spark, sf, fl, os.path.join(state, "state"), os.path.join(state, "index"), cutoff)
+    early = sf.where(F.col("arrived_at") <= F.lit(inc.cutoff_at(sf, 0.5)))
+    for files in (early, sf):
+        out = inc.update_index(spark, files, fl, os.path.join(state, "state"), os.path.join(state, "index"), cutoff)
     return report(spark.read.parquet(out))
 
 
