@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termsift.llm import bpe, fingerprints, language, mixing, near_duplicates, quality_classifier, quality_rules
-from termsift.llm import token_counts, token_files, url_rules
+from termsift.llm import token_counts, token_files, url_rules, vector_search
 from termsift.llm.words import word_count
 from termsift.plans.tables import table
 from termsift.session import new_output_dir
@@ -117,3 +117,9 @@ def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = quality_classifier.score_documents(docs, learn_quality(spark, folder))
     held_out = F.coalesce(fold(F.col("doc_id"), 5) == 0, F.lit(False))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    vectors = table(spark, folder, "embeddings")
+    return vector_search.top_products(vectors, vectors.where("vec_id % 50 = 0"))
