@@ -18,7 +18,7 @@ import pyarrow as pa
 
 # ASCII punctuation that may end a word, without the apostrophe of contractions.
 PUNCTUATION = b'!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
-WORDS_KEPT = 500_000
+WORDS_KEPT = 800_000
 SLICE_BYTES = 2_000_000
 
 

@@ -12,7 +12,6 @@ size, so the model's size is the number of languages times ``BINS``.
 
 from __future__ import annotations
 
-import re
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +24,6 @@ from termsift.llm.store import ship_package
 BINS = 1 << 16
 ROUNDS = 8
 ROUNDING = 1e-6
-LETTER = re.compile(r"[^\W\d_]")
 # Bytes of letters keep their value (ASCII ones lowered); all others become a space.
 FOLD = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in bytes(range(256)).lower())
 UNKNOWN = "und"
@@ -153,7 +151,7 @@ def identify_languages(docs: DataFrame, languages: list[str], log_p: np.ndarray)
 
     def identify(batches):
         for batch, texts in slices(batches):
-            lettered = [i for i, t in enumerate(texts) if languages and LETTER.search(t.decode())]
+            lettered = [i for i, t in enumerate(texts) if languages and any(map(str.isalpha, t.decode()))]
             names, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
             sets: list[list[tuple[str, float]]] = [[] for _ in texts]
             if lettered:

@@ -20,24 +20,24 @@ from termsift.llm.store import stored
 MOST_REPEATS = 3
 MOST_PATTERNS = 10_000
 DRAWERS = 4096
+BROADCAST_ROWS = 10_000
 
 
-def source_targets(sizes: dict, weights: dict, total: int, most_repeats: int = MOST_REPEATS) -> dict:
-    """``total`` shared among sources by weight, none above ``most_repeats`` times its size.
+def source_targets(sources: DataFrame, total: int, most_repeats: int = MOST_REPEATS) -> DataFrame:
+    """``sources`` (``size``, ``weight``, others) with ``target``: ``total`` shared by weight, none above ``most_repeats`` times its size.
 
     What a source can't take is shared among the others by weight, again and
-    again until none is above its bound.
+    again until none is above its bound.  The share of one unit of weight only
+    grows on the way, so it is all that passes from round to round.
     """
-    targets, open_sources, rest = {}, set(sizes), float(total)
-    while open_sources:
-        unit = rest / sum(weights[s] for s in open_sources)
-        full = {s for s in open_sources if unit * weights[s] > most_repeats * sizes[s]}
-        if not full:
-            return targets | {s: unit * weights[s] for s in open_sources}
-        targets |= {s: float(most_repeats * sizes[s]) for s in full}
-        rest -= sum(targets[s] for s in full)
-        open_sources -= full
-    return targets
+    most, unit = F.col("size") * most_repeats, 0.0
+    while True:
+        full = most < F.col("weight") * unit
+        taken, weight = sources.agg(F.sum(F.when(full, most)), F.sum(F.when(~full, F.col("weight")))).first()
+        new = (total - (taken or 0)) / weight if weight else unit
+        if new <= unit * (1 + 1e-12):
+            return sources.withColumn("target", F.least(most.cast("double"), F.col("weight") * unit))
+        unit = new
 
 
 @dataclass
@@ -88,80 +88,89 @@ def cheapest_flow(patterns: list[tuple], sizes: list[int], quotas: dict, most_re
             edges[e.to][e.back].room += amount
 
 
+def joined(big: DataFrame, small: DataFrame, on) -> DataFrame:
+    """``big`` with the columns of ``small``, sent to all tasks if its rows are few."""
+    few = small.count() <= BROADCAST_ROWS
+    return big.join(F.broadcast(small) if few else small, on, "left")
+
+
+def amounts(patterns: DataFrame, targets: DataFrame, most_repeats: int) -> DataFrame:
+    """``sources, full, more``: everything of a pattern is taken ``full`` times, and ``more`` words once again.
+
+    A source whose documents belong to no other fills its own quota.  Only patterns that overlap need
+    the flow; more than ``MOST_PATTERNS`` of those raise ``ValueError``.
+    """
+    members = patterns.select("sources", F.col("size").alias("n"), F.explode("sources").alias("member"))
+    of = members.join(targets, F.col("member").eqNullSafe(F.col("source")))
+    alone = of.where("sets = 1 AND widest = 1").select("sources", "n", F.round("target").cast("bigint").alias("flow"))
+    rows = of.where("sets > 1 OR widest > 1").groupBy("sources", "n").agg(F.collect_list(F.struct("source", "target")).alias("t"))
+    rows = rows.orderBy("sources").limit(MOST_PATTERNS + 1).collect()
+    if len(rows) > MOST_PATTERNS:
+        raise ValueError(f"more than {MOST_PATTERNS} overlapping sets of sources")
+    quotas = {t["source"]: t["target"] for r in rows for t in r["t"]}
+    flows = cheapest_flow([tuple(r["sources"]) for r in rows], [r["n"] for r in rows], quotas, most_repeats) if rows else []
+    shared = [(r["sources"], r["n"], flow) for r, flow in zip(rows, flows, strict=True)]
+    shared = patterns.sparkSession.createDataFrame(shared, "sources array<string>, n bigint, flow bigint")
+    n = F.nullif("n", F.lit(0))
+    full, more = F.floor(F.col("flow") / n), F.col("flow") % n
+    return alone.union(shared).select("sources", F.coalesce(full, F.lit(0)).alias("full"), F.coalesce(more, F.lit(0)).alias("more"))
+
+
 def mix_sources(
-    docs: DataFrame, weights: dict, share: float = 1.0, most_repeats: int = MOST_REPEATS, seed: int = 17
-) -> tuple[DataFrame, dict, dict]:
+    docs: DataFrame, weights: DataFrame, share: float = 1.0, most_repeats: int = MOST_REPEATS, seed: int = 17
+) -> tuple[DataFrame, DataFrame]:
     """Choose from ``docs`` (``doc_id, sources array<string>, size bigint``) so that sources get words by ``weights``.
 
-    ``share`` is the mix's size as a part of all words.  Returns the documents
-    with ``taken``, the words the mix takes of each (its size times its repeats,
-    0 if left out), and the size and target of each source.  The same input and
+    ``weights`` has ``source`` and ``weight``; ``share`` is the mix's size as a part of all words.
+    Returns the documents with ``taken``, the words the mix takes of each (its size times its repeats,
+    0 if left out), and ``source, size, target`` of each source.  The same input and
     seed give the same mix.
 
     Each document counts in full for each of its sources' sizes, and each use of
     it for one quota.  Null is a source like others; a null size counts as 0; a
-    document without sources is never taken.  Repeated rows are documents of
-    their own.  Other columns are passed on; they also tell documents without id apart
-    in the seeded order.  More than ``MOST_PATTERNS`` different sets of sources raise
-    ``ValueError``.
+    document without sources is never taken.  Other columns are passed on; they also tell documents
+    without id apart in the seeded order.  Rows that repeat an id and a size are taken together.
     """
     others = [c for c in docs.columns if c not in ("doc_id", "sources", "size")]
     # A null leaves the hash as it is, so only rows without id depend on other columns.
     unnamed = [F.when(F.col("doc_id").isNull(), F.xxhash64(*others))] if others else []
     order = F.xxhash64(F.lit(seed), F.col("doc_id").cast("string"), "size", *unnamed)
-    sized = stored(
-        docs.select("doc_id", F.array_sort(F.array_distinct("sources")).alias("sources"), F.coalesce("size", F.lit(0)).alias("size"), *others)
-        .withColumn("order", order)
-        .withColumn("drawer", F.pmod(F.shiftrightunsigned("order", 40), F.lit(DRAWERS))),
-        "sized",
+    ordered = docs.withColumns({"sources": F.array_sort(F.array_distinct("sources")), "size": F.coalesce("size", F.lit(0))}).withColumn(
+        "_at", F.struct(order.alias("order"), "doc_id")
     )
-    drawers = stored(sized.groupBy("sources", "drawer").agg(F.sum("size").alias("size")), "drawers")
-    rows = drawers.groupBy("sources").agg(F.sum("size").alias("size")).orderBy("sources").limit(MOST_PATTERNS + 1).collect()
-    if len(rows) > MOST_PATTERNS:
-        raise ValueError(f"more than {MOST_PATTERNS} different sets of sources")
-    patterns, sizes = [tuple(r["sources"]) for r in rows], [r["size"] for r in rows]
-    source_sizes = {s: 0 for s in weights}
-    for pattern, size in zip(patterns, sizes, strict=True):
-        for s in pattern:
-            source_sizes[s] += size
-    targets = source_targets(source_sizes, weights, round(share * sum(sizes)), most_repeats)
-    flow = cheapest_flow(patterns, sizes, targets, most_repeats)
-    # Everything is taken `full` times; `more` words are taken once again.
-    plan = [(list(p), f // n if n else 0, f % n if n else 0) for p, n, f in zip(patterns, sizes, flow, strict=True)]
-    plan = docs.sparkSession.createDataFrame(plan, "sources array<string>, full bigint, more bigint")
+    drawer = F.pmod(F.shiftrightunsigned("_at.order", 40), F.lit(DRAWERS))
+    # Decisions need no more than these columns; the others are read once, at the end.
+    keyed = stored(ordered.select("doc_id", "sources", "size", "_at", drawer.alias("_drawer")), "sized")
+    drawers = stored(keyed.groupBy("sources", "_drawer").agg(F.sum("size").alias("size")), "drawers")
+    patterns = drawers.groupBy("sources").agg(F.sum("size").alias("size"))
+    members = patterns.select(F.explode("sources").alias("of"), F.size("sources").alias("width"), "size")
+    sizes = members.groupBy("of").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("sets"), F.max("width").alias("widest"))
+    sizes = stored(sizes.join(weights, F.col("of").eqNullSafe(F.col("source"))).drop("of"), "source-sizes")
+    total = drawers.agg(F.sum("size")).first()[0] or 0
+    targets = source_targets(sizes, round(share * total), most_repeats)
 
     # One drawer per pattern holds the document that reaches the amount; only it needs an order.
-    before = Window.partitionBy("sources").orderBy("drawer").rowsBetween(Window.unboundedPreceding, -1)
-    open_drawers = (
-        drawers.withColumn("below", F.coalesce(F.sum("size").over(before), F.lit(0)))
-        .join(F.broadcast(plan), "sources")
-        .withColumn("wanted", F.col("more") - F.col("below"))
-        .where("wanted >= 0 AND wanted < size")
-        .select("sources", F.col("drawer").alias("last_drawer"), "wanted")
-    )
-    planned = sized.join(F.broadcast(plan.join(F.broadcast(open_drawers), "sources", "left")), "sources")
-    ahead = Window.partitionBy("sources").orderBy("order", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    last = planned.where("drawer = last_drawer").withColumn("again", F.sum("size").over(ahead) <= F.col("wanted"))
-    rest = planned.where("last_drawer IS NULL OR drawer <> last_drawer").withColumn(
-        "again", F.coalesce(F.col("drawer") < F.col("last_drawer"), F.lit(False))
+    before = Window.partitionBy("sources").orderBy("_drawer").rowsBetween(Window.unboundedPreceding, -1)
+    plan = (
+        drawers.withColumn("_below", F.coalesce(F.sum("size").over(before), F.lit(0)))
+        .join(amounts(patterns, targets, most_repeats), "sources")
+        .withColumn("_wanted", F.col("more") - F.col("_below"))
+        .where("_wanted >= 0 AND _wanted < size")
+        .select("sources", F.col("full").alias("_full"), F.col("_drawer").alias("_last"), "_wanted")
     )
-    chosen = stored(last.unionByName(rest), "chosen")
+    plan = stored(plan, "amounts")
+    ahead = Window.partitionBy("sources").orderBy("_at").rowsBetween(Window.unboundedPreceding, 0)
+    last = joined(keyed, plan, "sources").where("_drawer = _last").withColumn("_reached", F.sum("size").over(ahead))
+    cuts = last.where("_reached <= _wanted").groupBy("sources").agg(F.max("_at").alias("_cut"), F.max("_reached").alias("_reached"))
+    plan = plan.join(cuts, "sources", "left").withColumn("_gap", F.col("_wanted") - F.coalesce("_reached", F.lit(0)))
+    plan = stored(plan.drop("_wanted", "_reached"), "cuts")
+    again = (drawer < F.col("_last")) | ((drawer == F.col("_last")) & F.coalesce(F.col("_at") <= F.col("_cut"), F.lit(False)))
     # What whole documents leave open is closed by the one that fits it best.
-    gaps = chosen.groupBy("sources").agg(
-        (F.first("more") - F.sum(F.when(F.col("again"), F.col("size")).otherwise(0))).alias("gap")
-    )
-    miss = F.struct(F.abs(F.col("size") - F.col("gap")).alias("by"), "order", "doc_id")
-    closing = (
-        chosen.where("NOT again AND size > 0")
-        .join(F.broadcast(gaps), "sources")
-        .groupBy("sources")
-        .agg(F.min(miss).alias("best"), F.first("gap").alias("gap"))
-        .where("best.by < gap")
-        .select("sources", F.col("best.order").alias("closing"), F.col("best.doc_id").alias("closing_id"))
-    )
-    again = F.col("again") | F.coalesce((F.col("order") == F.col("closing")) & F.col("doc_id").eqNullSafe(F.col("closing_id")), F.lit(False))
-    taken = F.col("size") * (F.col("full") + again.cast("bigint"))
-    mixed = chosen.join(F.broadcast(closing), "sources", "left").select(
-        "doc_id", "sources", "size", taken.alias("taken"), *others
-    )
-    return mixed, targets, source_sizes
+    miss = F.struct(F.abs(F.col("size") - F.col("_gap")).alias("by"), "_at")
+    closing = joined(keyed, plan, "sources").where(~again & (F.col("size") > 0)).groupBy("sources").agg(F.min(miss).alias("best"))
+    plan = plan.join(closing, "sources", "left").withColumn("_closing", F.when(F.col("best.by") < F.col("_gap"), F.col("best._at")))
+    plan = stored(plan.drop("best", "_gap"), "plan")
+    chosen = again | F.coalesce(F.col("_at").eqNullSafe(F.col("_closing")) & F.col("_closing").isNotNull(), F.lit(False))
+    taken = F.coalesce(F.col("size") * (F.col("_full") + chosen.cast("bigint")), F.lit(0))
+    mixed = joined(ordered if others else keyed, plan, "sources")
+    return mixed.select("doc_id", "sources", "size", taken.alias("taken"), *others), targets.select("source", "size", "target")

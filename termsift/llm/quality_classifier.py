@@ -109,6 +109,13 @@ def paths(node, features: list[str], above: Path = ()) -> set[Path]:
     return found
 
 
+def draw_labels(labels: DataFrame, rows: int = LABELLED_ROWS, seed: int = 11) -> DataFrame:
+    """About ``rows`` rows of ``labels`` (``doc_id, label``) that have a label, chosen by a hash of their id; all if there are fewer."""
+    labels = labels.where("label IS NOT NULL")
+    n = labels.count()
+    return labels.where(F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(n)) < rows) if n > rows else labels
+
+
 def fit_rules(labelled: DataFrame, rows: int = LABELLED_ROWS, seed: int = 11) -> RuleModel:
     """Fit a model to ``labelled`` (``text``, ``label`` 0 or 1), of which about ``rows`` rows are used at most.
 

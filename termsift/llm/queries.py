@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from termsift.llm import bpe, fingerprints, language, mixing, near_duplicates, quality_classifier, quality_rules
 from termsift.llm import token_counts, token_files, url_rules, vector_search
 from termsift.llm.words import word_count
+from termsift.operators.ranking import with_position
 from termsift.plans.tables import table
 from termsift.session import new_output_dir
 
@@ -58,12 +59,11 @@ def mix_by_source(docs: DataFrame, *carried: str) -> DataFrame:
     Columns named in ``carried`` follow.
     """
     sized = docs.select("doc_id", F.array("source").alias("sources"), word_count(F.col("text")).alias("size"), *carried)
-    names = [r[0] for r in docs.select("source").distinct().orderBy(F.col("source").asc_nulls_last()).collect()]
-    weights = {name: (5, 2, 1)[i % 3] for i, name in enumerate(names)}
-    mixed, targets, sizes = mixing.mix_sources(sized, weights)
-    rows = [([name], sizes[name], targets[name]) for name in names]
-    totals = docs.sparkSession.createDataFrame(rows, "sources array<string>, source_size bigint, target double")
-    return mixed.join(F.broadcast(totals), "sources").select("doc_id", "size", "source_size", "target", "taken", *carried)
+    numbered = with_position(docs.select("source").distinct(), [F.col("source").asc_nulls_last()])
+    weights = numbered.select("source", F.element_at(F.array(*map(F.lit, (5, 2, 1))), ((F.col("position") - 1) % 3 + 1).cast("int")).alias("weight"))
+    mixed, targets = mixing.mix_sources(sized, weights)
+    totals = targets.select(F.array("source").alias("sources"), F.col("size").alias("source_size"), "target")
+    return mixing.joined(mixed, totals, "sources").select("doc_id", "size", "source_size", "target", "taken", *carried)
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,9 +106,13 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def learn_quality(spark: SparkSession, folder: str) -> quality_classifier.RuleModel:
-    """A quality model from the labelled documents that aren't held out."""
+    """A quality model from the labelled documents that aren't held out.
+
+    Labels are drawn before they meet the documents, so no text but theirs is moved.
+    """
     labels = table(spark, folder, "labels").where(fold(F.col("doc_id"), 5) != 0).select("doc_id", F.col("quality").alias("label"))
-    return quality_classifier.fit_rules(table(spark, folder, "documents").join(labels, "doc_id").select("text", "label"))
+    drawn = quality_classifier.draw_labels(labels)
+    return quality_classifier.fit_rules(table(spark, folder, "documents").join(F.broadcast(drawn), "doc_id").select("text", "label"))
 
 
 def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:

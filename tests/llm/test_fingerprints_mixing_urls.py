@@ -4,6 +4,7 @@ import hashlib
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from termsift.llm import fingerprints, mixing, queries, url_rules
@@ -50,9 +51,27 @@ def test_mixed_documents_keep_those_without_id(spark):
     assert set(map(tuple, mixed)) <= set(rows)
 
 
-def test_targets_are_shared_anew_above_the_bound():
-    targets = mixing.source_targets({"a": 10, "b": 100, "c": 100}, {"a": 5, "b": 2, "c": 1}, 210)
-    assert targets == pytest.approx({"a": 30, "b": 120, "c": 60})
+def test_targets_are_shared_anew_above_the_bound(spark):
+    sources = spark.createDataFrame([("a", 10, 5), ("b", 100, 2), ("c", 100, 1)], "source string, size bigint, weight int")
+    assert {r.source: r.target for r in mixing.source_targets(sources, 210).collect()} == pytest.approx({"a": 30, "b": 120, "c": 60})
+    assert {r.source: r.target for r in mixing.source_targets(sources, 10_000).collect()} == {"a": 30, "b": 300, "c": 300}
+
+
+def test_mix_of_very_many_sources(spark):
+    docs = spark.range(60_000).selectExpr("id AS doc_id", "repeat('word ', 5) AS text", "concat('site', id % 20000) AS source")
+    rows = queries.mix_by_source(docs).groupBy("source_size", "target").agg(F.count("*").alias("n"), F.sum("taken").alias("taken")).collect()
+    # 15 words a source, shared by weights of 5, 2 and 1: whole documents of 5 words come as near as they can.
+    assert sum(r.n for r in rows) == 60_000 and len(rows) == 3
+    assert all(abs(r.taken / (r.n / 3) - r.target) <= 2.5 for r in rows)
+
+
+def test_overlapping_sources(spark):
+    docs = spark.range(900).selectExpr("id AS doc_id", "10L AS size", "array(array('a'), array('a', 'b'), array('b'), array())[cast(id % 4 AS int)] AS sources")
+    weights = spark.createDataFrame([("a", 1), ("b", 3)], "source string, weight int")
+    mixed, targets = mixing.mix_sources(docs, weights)
+    taken = {tuple(r.sources): r.taken for r in mixed.groupBy("sources").agg(F.sum("taken").alias("taken")).collect()}
+    assert {r.source: (r.size, r.target) for r in targets.collect()} == {"a": (4500, 2250), "b": (4500, 6750)}
+    assert taken[()] == 0 and taken["a",] == 2250 and taken["a", "b"] + taken["b",] == 6750
 
 
 def test_flow_prefers_new_words_to_repeats():

@@ -66,7 +66,7 @@ def test_languages(spark):
     rows = [(" ".join([text] * (i + 2)), lang) for i in range(6) for lang, text in sides.items()]
     learned = language.learn_languages(spark.createDataFrame([*rows, (None, "aa"), ("x", None)], "text string, lang string"))
     assert learned[0] == ["aa", "bb", "cc"]
-    texts = [None, "", "123 !?", *sides.values(), f"{sides['aa']} {sides['aa']} {sides['bb']}"]
+    texts = [None, "", "12 ½ ² !?", *sides.values(), f"{sides['aa']} {sides['aa']} {sides['bb']}"]
     found = {r.doc_id: r for r in language.identify_languages(documents(spark, texts), *learned).collect()}
     assert [found[i].lang_pred for i in range(7)] == ["und", "und", "und", "aa", "bb", "cc", "aa"]
     assert set(found[6].languages) == {"aa", "bb"} and 0.5 < found[6].score < 0.8
@@ -100,3 +100,11 @@ def test_short_passages_of_long_texts_are_found():
     found = language.mixture(log_p, [text(0, 0, 100_000, 0), text(500, 0, 100_000, 0), text(500, 300, 100_000, 0), text(0, 0, 40, 0)])
     assert [set(np.flatnonzero(f)) for f in found] == [{2}, {0, 2}, {0, 1, 2}, {2}]
     assert abs(found[1][0] - 0.005) < 0.001
+
+
+def test_labels_are_drawn_by_id(spark):
+    labels = spark.range(3000).selectExpr("id AS doc_id", "if(id % 3 = 0, null, 1) AS label")
+    drawn = {r.doc_id for r in quality_classifier.draw_labels(labels, 500).collect()}
+    assert 400 < len(drawn) < 600 and not any(i % 3 == 0 for i in drawn)
+    assert drawn == {r.doc_id for r in quality_classifier.draw_labels(labels.repartition(7), 500).collect()}
+    assert quality_classifier.draw_labels(labels, 5000).count() == 2000
