@@ -8,7 +8,7 @@ stopped run loses one stage at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termsift.llm import bpe, near_duplicates, quality_classifier, quality_rules, queries
@@ -16,24 +16,25 @@ from termsift.llm.store import stored
 from termsift.plans.tables import table
 
 
-def chosen(docs: DataFrame, judged: DataFrame) -> DataFrame:
-    """The rows with ``_keep``.
+def chosen(docs: DataFrame, verdict: Column) -> DataFrame:
+    """The rows of ``docs`` whose ``verdict`` holds.
 
-    Verdicts are stored before they filter: pushed down to the scan, a filter
-    would repeat the whole tree of expressions behind a verdict many times.
+    A filter moves below the columns it reads, and would there repeat the whole tree of
+    expressions behind a verdict many times.  It can't move below a random number.
     """
-    return stored(judged.select(*docs.columns, "_keep"), "verdicts").where("_keep").drop("_keep")
+    kept = docs.withColumn("_keep", F.when(F.rand() >= 0, verdict))
+    return kept.where("_keep")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier accepts; it learns from the folder's labels."""
     scored = quality_classifier.score_documents(docs, queries.learn_quality(spark, folder))
-    return chosen(docs, scored.withColumn("_keep", F.col("score") >= queries.GOOD_SCORE))
+    return chosen(scored, F.col("score") >= queries.GOOD_SCORE).select(docs.columns)
 
 
 def keep_well_formed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return chosen(docs, quality_rules.judge_documents(docs).withColumn("_keep", F.col("kept")))
+    return chosen(quality_rules.judge_documents(docs), F.col("kept")).select(docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
