@@ -15,10 +15,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termsift.functions.text import fold_case, has_word_char
+from termsift.functions.text import fold_case, has_word_char, term_array
 from termsift.operators.index import document_frequency, salted_self_join
 from termsift.operators.ranking import running_sums_within, top_k_within, with_position
-from termsift.operators.tokens import tokenize_lines
+from termsift.operators.tokens import spread, tokenize_lines
 from termsift.session import cut_lineage
 from termsift.sources.corpus import read_corpus, resolve_file_versions
 
@@ -48,6 +48,28 @@ def document_lengths(names: DataFrame, lines: DataFrame, folded_counts: DataFram
     )
 
 
+def lengths_by_language(docs: DataFrame) -> DataFrame:
+    """Per ``lang``: documents, their tokens and words, and the median, 90th and 99th percentile and maximum of both.
+
+    Words are the tokens that hold a letter, digit or underscore.  A percentile is the
+    length of a document, never one between two.
+    """
+    terms = F.filter(term_array("text"), lambda t: t != "")
+    sizes = spread(docs.select("lang", "text")).select("lang", terms.alias("terms")).select(
+        "lang",
+        F.coalesce(F.size("terms"), F.lit(0)).cast("bigint").alias("tokens"),
+        F.coalesce(F.size(F.filter("terms", has_word_char)), F.lit(0)).cast("bigint").alias("words"),
+    )
+
+    def spans(unit: str) -> list[Column]:
+        shares = {"median": 0.5, "p90": 0.9, "p99": 0.99}
+        cut = [F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY {unit})").cast("bigint").alias(f"{n}_{unit}") for n, q in shares.items()]
+        return [*cut, F.max(unit).alias(f"max_{unit}")]
+
+    totals = [F.count(F.lit(1)).alias("n_docs"), F.sum("tokens").alias("n_tokens"), F.sum("words").alias("n_words")]
+    return sizes.groupBy("lang").agg(*totals, *spans("tokens"), *spans("words"))
+
+
 def top_terms(index: DataFrame, k: int = 10) -> DataFrame:
     """Each document's ``k`` terms of greatest weight, ties by term."""
     order = [F.col("tfidf").desc(), F.col("term").asc()]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from termsift.functions.text import fold_case
 from termsift.operators.index import salted_join
+from termsift.operators.search import ordered_sum
 from termsift.operators.ranking import running_sums_within, score_order, top_k_within, with_position_within, with_previous_within
 from termsift.sources import records as rec
 
@@ -62,7 +63,7 @@ def request_scores(requests: DataFrame, records: DataFrame) -> DataFrame:
     # A common term of a shared run holds many postings and many requests ask
     # for it; salting spreads that one key over many join tasks.
     matched = salted_join(asked_postings(records, pieces), pieces, ["run_id", "term"], "doc_id")
-    return matched.groupBy("request_id", "doc_id").agg(F.sum("tfidf").alias("score"))
+    return matched.groupBy("request_id", "doc_id").agg(ordered_sum("tfidf").alias("score"))
 
 
 def batch_search(requests: DataFrame, records: DataFrame, tie_places: int | None = None, use_limit: bool = True) -> DataFrame:
@@ -179,7 +180,7 @@ def compare_answers(requests: DataFrame, records: DataFrame, a: int, b: int, k:
     pieces = queries.select("terms", F.explode("terms").alias("term")).select("terms", "term", F.explode(runs).alias("r"))
     pieces = pieces.select("terms", "term", "r.side", "r.run_id")
     matched = salted_join(asked_postings(records, pieces), pieces, ["run_id", "term"], "doc_id")
-    scores = matched.groupBy("terms", "side", "doc_id").agg(F.sum("tfidf").alias("score"))
+    scores = matched.groupBy("terms", "side", "doc_id").agg(ordered_sum("tfidf").alias("score"))
     best = top_k_within(scores, ["terms", "side"], score_order(tie_places=tie_places), k)
 
     def of(side: str, first: bool = False):

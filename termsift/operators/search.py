@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termsift.functions.text import fold_case
@@ -66,12 +66,17 @@ def match_terms(
     )
 
 
+def ordered_sum(value: str) -> Column:
+    """The sum of a group's few values, always added in the same order, so that equal groups have equal sums."""
+    return F.aggregate(F.sort_array(F.collect_list(value)), F.lit(0.0), lambda total, v: total + v)
+
+
 def search(
     index: DataFrame, terms: Sequence[str], value: str = "tfidf", folded: bool = True, split: bool = True
 ) -> DataFrame:
     """``doc_id, score``: summed weights of the matched postings per document."""
     matched = match_terms(index, terms, value, folded, split)
-    return matched.groupBy("doc_id").agg(F.sum(value).alias("score"))
+    return matched.groupBy("doc_id").agg(ordered_sum(value).alias("score"))
 
 
 def rank(scores: DataFrame, tie_places: int | None = None) -> DataFrame:

@@ -82,13 +82,16 @@ def _query(pieces: list[str], name: str = "q") -> str:
     return f"{name} AS (SELECT * FROM (VALUES {rows}) AS t(occurrence, query_term))"
 
 
-def _ranked(index: str, pieces: list[str], limit: int | None = None) -> str:
+def _ranked(index: str, pieces: list[str], limit: int | None = None, key: str = "score") -> str:
     cut = f"WHERE position <= {limit}" if limit else ""
     return f""",
 {_query(pieces)},
-scores AS (SELECT i.doc_id, sum(i.tfidf) AS score FROM q JOIN {index} i ON i.term = lower(q.query_term) GROUP BY 1),
+scores AS (
+  SELECT i.doc_id, list_reduce(list_sort(list(i.tfidf)), lambda a, b: a + b) AS score
+  FROM q JOIN {index} i ON i.term = lower(q.query_term) GROUP BY 1
+),
 ranked AS (
-  SELECT row_number() OVER (ORDER BY round(score, 9) DESC, doc_id) AS position, doc_id, round(score, 6) AS score
+  SELECT row_number() OVER (ORDER BY {key} DESC, doc_id) AS position, doc_id, round(score, 6) AS score
   FROM scores
 )
 SELECT position, doc_id, score FROM ranked {cut}"""
@@ -127,7 +130,7 @@ SEARCH_INDEX = f"""WITH {CORPUS_CTES}, {_query(CORPUS_PIECES)}
 SELECT i.doc_id, round(sum(i.tfidf), 6) AS score FROM q JOIN idx i ON i.term = lower(q.query_term) GROUP BY 1"""
 RANKED_SEARCH_JOB = f"WITH {CORPUS_CTES} {_ranked('idx', CORPUS_PIECES)}"
 TOP_K_SEARCH = f"WITH {CORPUS_CTES} {_ranked('idx', CORPUS_PIECES, 10)}"
-SEARCH_RESULT_SNIPPETS = f"""WITH ranking AS (WITH {CORPUS_CTES} {_ranked('idx', ['Sto', 'dra', 'sto'])}),
+SEARCH_RESULT_SNIPPETS = f"""WITH ranking AS (WITH {CORPUS_CTES} {_ranked('idx', ['Sto', 'dra', 'sto'], key='round(score, 9)')}),
 {CORPUS_CTES},
 hits AS (
   SELECT doc_id, path, byte_offset, piece, count(DISTINCT lower(term)) AS n_hits
@@ -139,7 +142,7 @@ placed AS (
 SELECT r.position, doc_id, r.score, path, byte_offset, piece, p.n_hits, c.text AS snippet
 FROM ranking r JOIN placed p USING (doc_id) JOIN corpus c USING (doc_id, path, byte_offset, piece) WHERE place = 1"""
 TERM_POSTINGS_LOOKUP = f"""WITH {CORPUS_CTES}
-SELECT row_number() OVER (ORDER BY round(tfidf, 9) DESC, doc_id) AS position, doc_id, round(tfidf, 6) AS tfidf
+SELECT row_number() OVER (ORDER BY tfidf DESC, doc_id) AS position, doc_id, round(tfidf, 6) AS tfidf
 FROM idx WHERE term = 'tamove'"""
 
 TFIDF_DOCUMENTS_TABLE = f"WITH {DOCUMENT_CTES} SELECT term, doc_id, round(tfidf, 6) AS tfidf FROM didx"
@@ -148,7 +151,7 @@ RANKED_SEARCH_DOCUMENTS = f"WITH {DOCUMENT_CTES} {_ranked('didx', ['the', 'für'
 RANKED_SEARCH_DOCUMENTS_K = f"""WITH langs AS (SELECT doc_id, min(lang) AS lang FROM documents GROUP BY 1),
 placed AS (
   SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY position) AS position, doc_id, score
-  FROM ({RANKED_SEARCH_DOCUMENTS}) JOIN langs USING (doc_id))
+  FROM (WITH {DOCUMENT_CTES} {_ranked('didx', ['the', 'für', 'avec', 'avec'], key='round(score, 9)')}) JOIN langs USING (doc_id))
 SELECT lang, position, doc_id, score FROM placed WHERE position <= 10"""
 SEARCH_DOCUMENTS_TABLE = f"WITH {DOCUMENT_CTES} {_ranked('didx', ['Avec', 'der', 'und', 'the'])}"
 
@@ -326,13 +329,13 @@ req_pieces AS (
 
 BATCH_CTES = f"""{STORED_CTES}, {REQUEST_CTES},
 req_scores AS (
-  SELECT r.request_id, p.doc_id, sum(p.value) AS score
+  SELECT r.request_id, p.doc_id, list_reduce(list_sort(list(p.value)), lambda a, b: a + b) AS score
   FROM req_pieces r JOIN postings p ON p.kind = 'index' AND p.run_id = r.run_id AND lower(p.term) = r.term
   GROUP BY 1, 2
 ),
 req_ranked AS (
   SELECT request_id, doc_id, score,
-         row_number() OVER (PARTITION BY request_id ORDER BY round(score, 9) DESC, doc_id) AS position
+         row_number() OVER (PARTITION BY request_id ORDER BY score DESC, doc_id) AS position
   FROM req_scores
 ),
 batch AS (
@@ -580,3 +583,99 @@ SELECT user_id, session::BIGINT AS session, min(sent_at) AS started, max(sent_at
   count(*) FILTER (NOT starts AND terms <> terms_before AND list_has_any(terms, terms_before)) AS n_rephrased
 FROM numbered GROUP BY user_id, session
 """
+
+
+# ---- phrases, boolean searches, completion, history ---------------------------------
+
+_WORD = r"[\p{L}\p{Nd}_]"
+PHRASE_SEARCH = f"""WITH {CORPUS_CTES},
+low AS (SELECT doc_id, path, byte_offset, piece, pos, lower(term) AS term FROM tokens),
+found AS (
+  SELECT 'Tamove irmi' AS phrase, a.doc_id FROM low a JOIN low b USING (doc_id, path, byte_offset, piece)
+  WHERE b.pos = a.pos + 1 AND a.term = 'tamove' AND b.term = 'irmi'
+  UNION ALL SELECT 'dra', doc_id FROM low WHERE term = 'dra'
+),
+n AS (SELECT phrase, doc_id, count(*) AS n FROM found GROUP BY ALL),
+df AS (SELECT phrase, count(*) AS df FROM n GROUP BY 1)
+SELECT doc_id, round(sum((1 + log10(n)) * log10(1 + (SELECT n FROM n_files) / df)), 6) AS score
+FROM n JOIN df USING (phrase) GROUP BY 1"""
+BOOLEAN_SEARCH = f"""WITH {CORPUS_CTES},
+held AS (
+  SELECT doc_id, max(tfidf) FILTER (term = 'sto') AS sto, max(tfidf) FILTER (term = 'bre') AS bre,
+         max(tfidf) FILTER (term = 'dra') AS dra FROM idx GROUP BY 1
+)
+SELECT doc_id, round(coalesce(sto, 0) + coalesce(bre, 0), 6) AS score
+FROM held WHERE (sto IS NOT NULL OR bre IS NOT NULL) AND dra IS NULL"""
+COMPLETE_SEARCH_WORDS = f"""WITH {CORPUS_CTES},
+begun AS (
+  SELECT unnest(list_transform(range(1, length(term)), lambda i: substr(term, 1, i))) AS prefix, term, df
+  FROM dfreq WHERE regexp_matches(term, '{_WORD}')
+)
+SELECT prefix, CAST(row_number() OVER (PARTITION BY prefix ORDER BY df DESC, term) AS INTEGER) AS rank, term, df
+FROM begun QUALIFY rank <= 10"""
+SEARCH_AS_OF = f"""WITH times AS (SELECT DISTINCT date_trunc('day', arrived_at) + INTERVAL 1 DAY AS as_of FROM source_files),
+placed AS (
+  SELECT as_of, file_id, base_name,
+         row_number() OVER (PARTITION BY as_of, path ORDER BY modified_at DESC NULLS LAST, file_id DESC) AS place
+  FROM times JOIN source_files ON arrived_at <= as_of
+),
+valid AS (SELECT * FROM placed WHERE place = 1 AND NOT starts_with(base_name, '_') AND NOT starts_with(base_name, '.')),
+n AS (SELECT as_of, count(*) AS n_files FROM valid GROUP BY 1),
+once AS (SELECT DISTINCT file_id, byte_offset, line FROM file_lines WHERE line IS NOT NULL),
+words AS (SELECT file_id, lower(unnest({_terms('line')})) AS term FROM once),
+counts AS (
+  SELECT as_of, base_name AS doc_id, term, count(*) AS n FROM words JOIN valid USING (file_id)
+  WHERE term IN ('sto', 'dra') GROUP BY ALL
+),
+df AS (SELECT as_of, term, count(*) AS df FROM counts GROUP BY ALL),
+scores AS (
+  SELECT as_of, doc_id, sum(if(term = 'sto', 2, 1) * (1 + log10(n)) * log10(1 + n_files / df)) AS score
+  FROM counts JOIN df USING (as_of, term) JOIN n USING (as_of) GROUP BY ALL
+)
+SELECT as_of, row_number() OVER (PARTITION BY as_of ORDER BY round(score, 9) DESC, doc_id) AS position,
+       doc_id, round(score, 6) AS score FROM scores"""
+FILE_VERSION_CHANGES = """WITH versions AS (
+  SELECT path, file_id, lag(file_id) OVER (PARTITION BY path ORDER BY modified_at NULLS FIRST, file_id) AS previous
+  FROM source_files WHERE NOT starts_with(base_name, '_') AND NOT starts_with(base_name, '.')
+),
+once AS (SELECT DISTINCT file_id, byte_offset, line FROM file_lines WHERE line IS NOT NULL),
+cut AS (SELECT file_id, string_split(if(byte_offset = 0, ltrim(line, chr(65279)), line), chr(13)) AS p FROM once),
+pieces AS (SELECT file_id, unnest(if(len(p) > 1 AND p[-1] = '', p[:-2], p)) AS text FROM cut),
+lines AS (SELECT file_id, text, count(*) AS n FROM pieces GROUP BY ALL),
+sides AS (
+  SELECT v.file_id, text, n AS a, 0 AS b FROM versions v JOIN lines USING (file_id) WHERE previous IS NOT NULL
+  UNION ALL SELECT v.file_id, text, 0, n FROM versions v JOIN lines l ON l.file_id = v.previous
+),
+sums AS (SELECT file_id, sum(a) AS a, sum(b) AS b FROM sides GROUP BY file_id, text)
+SELECT path, file_id, previous AS previous_file_id, CAST(coalesce(sum(least(a, b)), 0) AS BIGINT) AS n_same,
+       CAST(coalesce(sum(greatest(a - b, 0)), 0) AS BIGINT) AS n_added, CAST(coalesce(sum(greatest(b - a, 0)), 0) AS BIGINT) AS n_removed
+FROM versions LEFT JOIN sums USING (file_id) WHERE previous IS NOT NULL GROUP BY ALL"""
+DOCUMENT_LENGTHS_BY_LANGUAGE = f"""WITH terms AS (
+  SELECT lang, list_filter({_terms("coalesce(text, '')")}, lambda t: t <> '') AS t FROM documents
+),
+sizes AS (SELECT lang, len(t) AS tokens, len(list_filter(t, lambda x: regexp_matches(x, '{_WORD}'))) AS words FROM terms)
+SELECT lang, count(*) AS n_docs, CAST(sum(tokens) AS BIGINT) AS n_tokens, CAST(sum(words) AS BIGINT) AS n_words,
+       quantile_disc(tokens, 0.5) AS median_tokens, quantile_disc(tokens, 0.9) AS p90_tokens,
+       quantile_disc(tokens, 0.99) AS p99_tokens, max(tokens) AS max_tokens,
+       quantile_disc(words, 0.5) AS median_words, quantile_disc(words, 0.9) AS p90_words,
+       quantile_disc(words, 0.99) AS p99_words, max(words) AS max_words
+FROM sizes GROUP BY lang"""
+KEY_PHRASES = f"""WITH lines AS (SELECT doc_id, unnest(string_split_regex(text, '[\\r\\n]+')) AS line FROM documents),
+terms AS (SELECT doc_id, list_transform({_terms('line')}, lambda x: lower(x)) AS t FROM lines),
+runs AS (
+  SELECT doc_id, m, unnest(list_transform(range(1, len(t) - m + 2), lambda i: t[i:i + m - 1])) AS w
+  FROM terms, (VALUES (2), (3), (4)) AS lengths(m)
+),
+words AS (SELECT * FROM runs WHERE len(list_filter(w, lambda x: regexp_matches(x, '{_WORD}'))) = m),
+counted AS (SELECT m, w, count(*) AS n, count(DISTINCT doc_id) AS n_docs FROM words GROUP BY ALL),
+cells AS (
+  SELECT *, CAST(sum(n) OVER (PARTITION BY m, w[:-2]) AS DOUBLE) AS r, CAST(sum(n) OVER (PARTITION BY m, w[-1]) AS DOUBLE) AS c,
+         CAST(sum(n) OVER (PARTITION BY m) AS DOUBLE) AS t FROM counted
+),
+rated AS (
+  SELECT *, 2 * (n * ln(n / (r * c / t)) + if(r > n, (r - n) * ln((r - n) / (r * (t - c) / t)), 0)
+    + if(c > n, (c - n) * ln((c - n) / ((t - r) * c / t)), 0)
+    + if(t - r - c + n > 0, (t - r - c + n) * ln((t - r - c + n) / ((t - r) * (t - c) / t)), 0)) AS llr
+  FROM cells WHERE n > r * c / t AND n_docs >= 5 AND r <= t AND c < t
+)
+SELECT array_to_string(w, ' ') AS phrase, m AS n_words, n, n_docs, round(llr, 6) AS llr FROM rated WHERE llr >= 10.83"""

@@ -18,10 +18,15 @@ from pyspark.sql.types import DoubleType
 from termsift.functions.text import fold_case
 from termsift.operators import analysis as an
 from termsift.operators import approximate as ap
+from termsift.operators import boolean as bo
+from termsift.operators import bursts as bu
 from termsift.operators import clustering as cl
+from termsift.operators import completion as cp
 from termsift.operators import evaluation as ev
 from termsift.operators import feedback as fb
 from termsift.operators import index as ix
+from termsift.operators import latent as lt
+from termsift.operators import phrases as ph
 from termsift.operators import relevance as rl
 from termsift.operators import requests as rq
 from termsift.operators import spelling as sp
@@ -31,6 +36,7 @@ from termsift.operators.search import match_terms as match_postings
 from termsift.operators.search import folded_pieces, rank, search
 from termsift.operators.tokens import tokenize_documents
 from termsift.operators.tokens import tokenize_lines as split_lines
+from termsift.plans import history as hist
 from termsift.plans import incremental as inc
 from termsift.plans import jobs
 from termsift.plans.tables import table
@@ -49,7 +55,7 @@ FLAGSHIP_TERMS = ["the", "für", "avec", "avec"]
 # Search terms of the results page: two terms, one of them given twice.
 SNIPPET_TERMS = ["Sto", "dra", "sto"]
 TOP_K = 10
-# Scores equal to nine decimals rank as ties, ordered by document name.
+# Where results are compared between runs or shown to people, scores equal to nine decimals rank as ties.
 TIE_PLACES = 9
 
 
@@ -101,7 +107,7 @@ def tfidf_documents_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def ranked_search_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents table ranked for: the, für, avec, avec."""
-    return report(rank(search(_documents_index(spark, folder, FLAGSHIP_TERMS), FLAGSHIP_TERMS), TIE_PLACES))
+    return report(rank(search(_documents_index(spark, folder, FLAGSHIP_TERMS), FLAGSHIP_TERMS)))
 
 
 def ranked_search_documents_k(spark: SparkSession, folder: str, k: int = TOP_K) -> DataFrame:
@@ -115,7 +121,7 @@ def ranked_search_documents_k(spark: SparkSession, folder: str, k: int = TOP_K)
 def search_documents_table(spark: SparkSession, folder: str, terms=None) -> DataFrame:
     """The documents table ranked for any term list."""
     terms = terms or ["Avec", "der,und", "the"]
-    return report(rank(search(_documents_index(spark, folder, terms), terms), TIE_PLACES))
+    return report(rank(search(_documents_index(spark, folder, terms), terms)))
 
 
 def doc_word_count_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,6 +129,16 @@ def doc_word_count_documents(spark: SparkSession, folder: str) -> DataFrame:
     return ix.doc_word_count(tokenize_documents(table(spark, folder, "documents")))
 
 
+def key_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Word sequences of the documents table that are used together far more often than by chance."""
+    return report(ph.key_phrases(table(spark, folder, "documents")))
+
+
+def document_lengths_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    """How long documents are in each language, in tokens and in words."""
+    return an.lengths_by_language(table(spark, folder, "documents"))
+
+
 # ---- file corpus -------------------------------------------------------------
 
 
@@ -167,7 +183,7 @@ def tfidf_index_job(spark: SparkSession, folder: str) -> DataFrame:
 def ranked_search_job(spark: SparkSession, folder: str, terms=None) -> DataFrame:
     """Index, search and rank the file corpus; read back the stored ranking."""
     paths = jobs.ranked_search_job(
-        spark, *_files(spark, folder), terms or CORPUS_TERMS, new_output_dir(spark, "ranked"), TIE_PLACES
+        spark, *_files(spark, folder), terms or CORPUS_TERMS, new_output_dir(spark, "ranked")
     )
     return report(spark.read.parquet(paths["ranking"]))
 
@@ -239,7 +255,7 @@ def top_k_search(spark: SparkSession, folder: str, terms=None, k: int = TOP_K) -
     """The best k documents of a ranked search."""
     terms = terms or CORPUS_TERMS
     scores = search(_corpus_index(spark, folder, terms), terms)
-    return report(top_k(scores, score_order(tie_places=TIE_PLACES), k).select("position", "doc_id", "score"))
+    return report(top_k(scores, score_order(), k).select("position", "doc_id", "score"))
 
 
 def term_postings_lookup(spark: SparkSession, folder: str, term: str = "Tamove") -> DataFrame:
@@ -247,7 +263,49 @@ def term_postings_lookup(spark: SparkSession, folder: str, term: str = "Tamove")
     index = _corpus_index(spark, folder, [term], split=False)
     folded = spark.range(1).select(fold_case(F.lit(term)).alias("t")).first()["t"]
     hits = index.where(F.col("term") == folded).select("doc_id", "tfidf")
-    return report(with_position(hits, score_order("tfidf", tie_places=TIE_PLACES)).select("position", "doc_id", "tfidf"))
+    return report(with_position(hits, score_order("tfidf")).select("position", "doc_id", "tfidf"))
+
+
+SUBJECT_TERMS = ["Sto", "bre", "dra"]
+
+
+def latent_semantic_search(spark: SparkSession, folder: str, terms=None, rank: int = 100) -> DataFrame:
+    """Every document's score for the subject of a search, whether or not it holds the words."""
+    return report(lt.latent_search(jobs.tfidf_index(*_files(spark, folder)), terms or SUBJECT_TERMS, rank))
+
+
+def phrase_search(spark: SparkSession, folder: str, phrases=None) -> DataFrame:
+    """Documents that hold the words of a phrase side by side, scored like a search."""
+    sf, fl = _files(spark, folder)
+    return report(ph.phrase_search(jobs.corpus_tokens(sf, fl, lowercase=True), phrases or ["Tamove irmi", "dra"], src.n_files_of(sf)))
+
+
+def boolean_search(spark: SparkSession, folder: str, query: str = "(Sto OR bre) AND NOT dra") -> DataFrame:
+    """Documents for which a search with AND, OR, NOT and brackets is true."""
+    sf, fl = _files(spark, folder)
+    return report(bo.boolean_search(_corpus_index(spark, folder, [t for t, _ in bo.terms_of(bo.parse_search(query))], split=False), _names(sf), query))
+
+
+def search_as_of(spark: SparkSession, folder: str, terms=None, times=None) -> DataFrame:
+    """The ranked results of a search as they stood at past times, by default after every day with arrivals."""
+    sf, fl = _files(spark, folder)
+    out = new_output_dir(spark, "search-as-of")
+    return report(spark.read.parquet(hist.search_as_of_job(sf, fl, terms or SNIPPET_TERMS, times or hist.day_ends(sf), out)))
+
+
+def file_version_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines each new version of a file adds and removes."""
+    return spark.read.parquet(hist.version_changes_job(*_files(spark, folder), new_output_dir(spark, "version-changes")))
+
+
+def complete_search_words(spark: SparkSession, folder: str, k: int = TOP_K) -> DataFrame:
+    """The most widespread words of the corpus for every beginning."""
+    return cp.complete_words(ix.document_frequency(jobs.word_counts(*_files(spark, folder), lowercase=True)), k)
+
+
+def central_documents(spark: SparkSession, folder: str, damping: float = 0.85) -> DataFrame:
+    """How representative each document is of the corpus."""
+    return lt.central_documents(an.unit_vectors(jobs.tfidf_index(*_files(spark, folder))), damping)
 
 
 # ---- stored runs ---------------------------------------------------------------
@@ -292,7 +350,7 @@ def search_job(spark: SparkSession, folder: str, terms=None, run: int | None = N
     """Search a stored index run (by default the first) and store the scores."""
     records = _records(spark, folder)
     out = new_output_dir(spark, "scores")
-    found = st.search_stored(records, run or runs_of_kind(records, "index")[0], terms or STORED_TERMS)
+    found = st.search_stored(records, runs_of_kind(records, "index")[0] if run is None else run, terms or STORED_TERMS)
     found.write.mode("errorifexists").parquet(out)
     return report(spark.read.parquet(out))
 
@@ -303,7 +361,7 @@ def rank_job(spark: SparkSession, folder: str, run: int | None = None, strict: b
     Malformed lines are stored apart; with ``strict`` one makes the job fail before anything is written.
     """
     records = _records(spark, folder)
-    run = run or runs_of_kind(records, "scores")[0]
+    run = runs_of_kind(records, "scores")[0] if run is None else run
     ranked, out = st.rank_stored(records, run, strict), new_output_dir(spark, "ranking")
     ranked.write.mode("errorifexists").parquet(os.path.join(out, "ranked"))
     st.malformed_score_lines(records, run).write.mode("errorifexists").parquet(os.path.join(out, "malformed"))
@@ -313,26 +371,26 @@ def rank_job(spark: SparkSession, folder: str, run: int | None = None, strict: b
 def weight_postings(spark: SparkSession, folder: str, run: int | None = None) -> DataFrame:
     """TF-IDF weights of a staged run, by default the first."""
     records = _records(spark, folder)
-    return report(st.weight_staged_run(records, run or runs_of_kind(records, "staged_tf")[0]))
+    return report(st.weight_staged_run(records, runs_of_kind(records, "staged_tf")[0] if run is None else run))
 
 
 def index_from_stored_counts(spark: SparkSession, folder: str, run: int | None = None) -> DataFrame:
     """TF-IDF weights rebuilt from a stored counts run, by default the first."""
     records = _records(spark, folder)
-    return report(st.index_from_counts(records, run or runs_of_kind(records, "counts")[0]))
+    return report(st.index_from_counts(records, runs_of_kind(records, "counts")[0] if run is None else run))
 
 
 def compare_index_runs(spark: SparkSession, folder: str, a: int | None = None, b: int | None = None) -> DataFrame:
     """Postings added, removed or changed between two index runs, by default the first two."""
     records = _records(spark, folder)
     first, second = runs_of_kind(records, "index")[:2]
-    return report(st.compare_runs(records, a or first, b or second))
+    return report(st.compare_runs(records, first if a is None else a, second if b is None else b))
 
 
 def stored_index_term_stats(spark: SparkSession, folder: str, run: int | None = None) -> DataFrame:
     """Per folded term of a stored index run, by default the first."""
     records = _records(spark, folder)
-    return report(st.index_term_stats(records, run or runs_of_kind(records, "index")[0]))
+    return report(st.index_term_stats(records, runs_of_kind(records, "index")[0] if run is None else run))
 
 
 def stored_run_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -355,7 +413,7 @@ def _requests(spark: SparkSession, folder: str) -> DataFrame:
 def batch_search_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Answer every logged search; store the results and report unanswerable requests."""
     requests, records = _requests(spark, folder), _records(spark, folder)
-    paths = jobs.batch_search_job(requests, records, new_output_dir(spark, "batch"), TIE_PLACES)
+    paths = jobs.batch_search_job(requests, records, new_output_dir(spark, "batch"))
     return report(spark.read.parquet(paths["results"]))
 
 
@@ -373,7 +431,7 @@ def replay_searches_on_new_index(spark: SparkSession, folder: str, a: int | None
     """Replay the logged searches on two index runs, by default the first and the last, and store what changes."""
     records = _records(spark, folder)
     runs = runs_of_kind(records, "index")
-    out = jobs.replay_job(_requests(spark, folder), records, a or runs[0], b or runs[-1], new_output_dir(spark, "replay"))
+    out = jobs.replay_job(_requests(spark, folder), records, runs[0] if a is None else a, runs[-1] if b is None else b, new_output_dir(spark, "replay"))
     return spark.read.parquet(out)
 
 
@@ -392,6 +450,11 @@ def frequent_queries(spark: SparkSession, folder: str) -> DataFrame:
     return rq.frequent_queries(_requests(spark, folder))
 
 
+def bursty_search_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours in which a search term is suddenly popular."""
+    return report(bu.bursty_terms(_requests(spark, folder)))
+
+
 def requests_per_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Searches per event-time hour."""
     return rq.requests_per_hour(_requests(spark, folder))
@@ -415,14 +478,14 @@ def judgment_agreement(spark: SparkSession, folder: str) -> DataFrame:
 def precision_at_10(spark: SparkSession, folder: str) -> DataFrame:
     """Share of relevant documents among each judged request's first ten results."""
     return report(
-        ev.precision_at_k(_requests(spark, folder), _records(spark, folder), table(spark, folder, "judgments"), 10, TIE_PLACES)
+        ev.precision_at_k(_requests(spark, folder), _records(spark, folder), table(spark, folder, "judgments"), 10)
     )
 
 
 def ndcg_at_10(spark: SparkSession, folder: str) -> DataFrame:
     """nDCG of each judged request's first ten results."""
     return report(
-        ev.ndcg_at_k(_requests(spark, folder), _records(spark, folder), table(spark, folder, "judgments"), 10, TIE_PLACES)
+        ev.ndcg_at_k(_requests(spark, folder), _records(spark, folder), table(spark, folder, "judgments"), 10)
     )
 
 
@@ -539,7 +602,7 @@ def write_staged_tf(spark: SparkSession, folder: str) -> DataFrame:
 def write_scores(spark: SparkSession, folder: str, terms=None) -> DataFrame:
     """Export a ranking as text records in rank order, store what can't be written, and read it back in order."""
     paths = jobs.ranked_search_job(
-        spark, *_files(spark, folder), terms or CORPUS_TERMS, new_output_dir(spark, "ranked"), TIE_PLACES
+        spark, *_files(spark, folder), terms or CORPUS_TERMS, new_output_dir(spark, "ranked")
     )
     out = new_output_dir(spark, "scores-text")
     exp.write_scores(spark.read.parquet(paths["ranking"]), out).write.parquet(out + "-rejected")
@@ -595,7 +658,7 @@ def streaming_index_build(spark: SparkSession, folder: str) -> DataFrame:
 def streaming_search_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Logged searches answered as they arrive, each once."""
     out = sinks.stream_folder(spark, "search-requests")
-    return report(sj.answer_requests(spark, folder, _records(spark, folder), out, TIE_PLACES))
+    return report(sj.answer_requests(spark, folder, _records(spark, folder), out))
 
 
 def streaming_requests_per_hour(spark: SparkSession, folder: str) -> DataFrame:

@@ -62,6 +62,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet to a new folder below the checkpoint folder and read back.
+
+    Computed once, where ``cut_lineage`` computes the last stage twice; the rows' order and partitions may change.
+    """
+    folder = new_output_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def attempt_id() -> str:
     """A new attempt name that sorts after every earlier one."""
     import time

@@ -127,17 +127,16 @@ def read_text_files(spark: SparkSession, paths: Sequence[str] | str) -> DataFram
     into several.  Lines end at ``\\n``, ``\\r\\n`` or ``\\r``; ``.gz`` files are
     decompressed; hidden files are skipped.  ``doc_id`` is the file's base name,
     so files sharing a base name form one document.  A byte-order mark at the
-    start of a line is dropped.  Empty files give no rows; count them with
+    start of a file is dropped by the reader.  Empty files give no rows; count them with
     ``count_input_files``.
     """
     if isinstance(paths, str):
         paths = [p for p in _split_outside_braces(paths) if p]
     lines = spark.read.text(list(paths))
-    text = F.col("value")
     return lines.select(
         F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("doc_id"),
         F.col("_metadata.file_path").alias("path"),
-        F.when(text.startswith(BOM), F.expr("substring(value, 2)")).otherwise(text).alias("text"),
+        F.col("value").alias("text"),
     )
 
 

@@ -81,6 +81,13 @@ PAIRS = {
     "streaming_file_arrivals": (q.streaming_file_arrivals, sql.STREAMING_FILE_ARRIVALS),
     "streaming_dedup_lines": (q.streaming_dedup_lines, sql.STREAMING_DEDUP_LINES),
     "incremental_index_update": (q.incremental_index_update, sql.INCREMENTAL_INDEX_UPDATE),
+    "phrase_search": (q.phrase_search, sql.PHRASE_SEARCH),
+    "boolean_search": (q.boolean_search, sql.BOOLEAN_SEARCH),
+    "search_as_of": (q.search_as_of, sql.SEARCH_AS_OF),
+    "complete_search_words": (q.complete_search_words, sql.COMPLETE_SEARCH_WORDS),
+    "key_phrases": (q.key_phrases, sql.KEY_PHRASES),
+    "file_version_changes": (q.file_version_changes, sql.FILE_VERSION_CHANGES),
+    "document_lengths_by_language": (q.document_lengths_by_language, sql.DOCUMENT_LENGTHS_BY_LANGUAGE),
 }
 
 
