@@ -191,9 +191,9 @@ def test_rank_orders_numerically_and_keeps_ties(spark):
 
 def test_rank_fails_on_a_bad_line(spark):
     with pytest.raises(MalformedScoreLine):
-        rank_stored(_records(spark, "scores", ["a 1.0", "b oops"]), 1)
+        rank_stored(_records(spark, "scores", ["a 1.0", "b oops"]), 1, strict=True)
     with pytest.raises(MalformedScoreLine):
-        rank_stored(_records(spark, "scores", ["a 1.0", ""]), 1)
+        rank_stored(_records(spark, "scores", ["a 1.0", ""]), 1, strict=True)
 
 
 def test_index_of_text_files_and_stored_records(spark):
