@@ -19,11 +19,12 @@ from termsift.plans.tables import table
 def chosen(docs: DataFrame, verdict: Column) -> DataFrame:
     """The rows of ``docs`` whose ``verdict`` holds.
 
-    A filter moves below the columns it reads, and would there repeat the whole tree of
-    expressions behind a verdict many times.  It can't move below a random number.
+    The optimizer would move a filter below the columns it reads and so repeat the whole tree of
+    expressions behind a verdict many times.  It leaves a list alone that holds one item or none,
+    and is random to its eyes.
     """
-    kept = docs.withColumn("_keep", F.when(F.rand() >= 0, verdict))
-    return kept.where("_keep")
+    items = F.when(verdict & (F.rand() >= 0), F.array(F.lit(True)))
+    return docs.select("*", F.explode(items).alias("_keep"))
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
