@@ -679,3 +679,11 @@ rated AS (
   FROM cells WHERE n > r * c / t AND n_docs >= 5 AND r <= t AND c < t
 )
 SELECT array_to_string(w, ' ') AS phrase, m AS n_words, n, n_docs, round(llr, 6) AS llr FROM rated WHERE llr >= 10.83"""
+SAVED_SEARCH_ALERTS = f"""WITH {REQUEST_CTES},
+bags AS (SELECT request_id, list_sort(list(term)) AS terms FROM req_pieces GROUP BY 1),
+saved AS (SELECT terms, min(sent_at) AS first_sent FROM bags JOIN reqs USING (request_id) GROUP BY 1),
+words AS (SELECT file_id, list(DISTINCT lower(t)) AS held
+          FROM (SELECT file_id, unnest({_terms('line')}) AS t FROM file_lines WHERE line IS NOT NULL) GROUP BY 1)
+SELECT terms, CAST(arrived_at AS DATE) AS day, count(*) AS n_files, max_by(file_id, (arrived_at, file_id)) AS last_file
+FROM saved JOIN source_files f ON f.arrived_at > first_sent JOIN words USING (file_id)
+WHERE list_has_all(held, terms) AND NOT starts_with(base_name, '_') AND NOT starts_with(base_name, '.') GROUP BY ALL"""

@@ -661,6 +661,11 @@ def streaming_search_requests(spark: SparkSession, folder: str) -> DataFrame:
     return report(sj.answer_requests(spark, folder, _records(spark, folder), out))
 
 
+def saved_search_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, the logged searches that newly arrived files match."""
+    return sj.search_alerts(spark, folder, _requests(spark, folder), sinks.stream_folder(spark, "search-alerts"))
+
+
 def streaming_requests_per_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Searches per event-time hour from the live log."""
     return sj.requests_per_hour(spark, folder, sinks.stream_folder(spark, "requests-per-hour"))

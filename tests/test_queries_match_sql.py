@@ -88,6 +88,7 @@ PAIRS = {
     "key_phrases": (q.key_phrases, sql.KEY_PHRASES),
     "file_version_changes": (q.file_version_changes, sql.FILE_VERSION_CHANGES),
     "document_lengths_by_language": (q.document_lengths_by_language, sql.DOCUMENT_LENGTHS_BY_LANGUAGE),
+    "saved_search_alerts": (q.saved_search_alerts, sql.SAVED_SEARCH_ALERTS),
 }
 
 
