@@ -1,8 +1,9 @@
 """Encoding and decoding a corpus through a table of its distinct words.
 
 Documents are dealt into blocks of a few megabytes.  Each block lists its
-distinct words; words are gathered by hash, so each distinct word of the corpus
-is encoded once, in one place; and the ids return to the blocks, where every
+distinct words; words are gathered by hash, so each distinct word is encoded
+once for every ``SPAN`` blocks (all of a smaller corpus), in one place; and the
+ids return to the blocks, where every
 position of a document looks up its word.  What is shuffled is the texts,
 compressed, and one entry per word and block, not one per position, so frequent
 words cost no more than others.  Decoding joins ids to the pieces of the
@@ -25,6 +26,8 @@ from termsift.llm.encoder import encoder, read_spec, slices, split_words
 from termsift.llm.store import ship_package
 
 BLOCK_BYTES = 16 << 20
+# Blocks that gather their words together: it bounds the rows of a common word and the parts of a block's list.
+SPAN = 1024
 ENCODE_AT_ONCE = 20_000
 CODED = "block int, words binary, lengths binary, ids binary"
 IDS_AT_ONCE = 2_000_000
@@ -61,23 +64,28 @@ def encode_documents(docs: DataFrame, tokenizer: str, block_bytes: int = BLOCK_B
     dealt = docs.select(block.alias("block"), "doc_id", "text").mapInArrow(pack, "block int, docs binary").repartition("block")
 
     def distinct_words(batches):
-        found: dict[int, set[bytes]] = defaultdict(set)
+        block, words = -1, set()
         for batch in batches:
             for b, docs in zip(batch.column("block").to_pylist(), batch.column("docs"), strict=True):
+                if b != block:
+                    yield shares_of(block, words)
+                    block, words = b, set()
                 for _, texts in slices(unpacked(docs)):
-                    found[b].update(*(split_words(t, special) for t in texts))
-        for b, words in found.items():
-            shares = defaultdict(list)
-            for word in words:
-                shares[zlib.crc32(word) % blocks].append(word)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([b] * len(shares), pa.int32()),
-                    pa.array(shares, pa.int32()),
-                    pa.array([packed_bytes(b" ".join(w)) for w in shares.values()], pa.binary()),
-                ],
-                ["block", "share", "words"],
-            )
+                    words.update(*(split_words(t, special) for t in texts))
+        yield shares_of(block, words)
+
+    def shares_of(block: int, words: set[bytes]) -> pa.RecordBatch:
+        first, shares = block // SPAN * SPAN, defaultdict(list)
+        for word in words:
+            shares[first + zlib.crc32(word) % min(blocks, SPAN)].append(word)
+        return pa.RecordBatch.from_arrays(
+            [
+                pa.array([block] * len(shares), pa.int32()),
+                pa.array(shares, pa.int32()),
+                pa.array([packed_bytes(b" ".join(w)) for w in shares.values()], pa.binary()),
+            ],
+            ["block", "share", "words"],
+        )
 
     def encode_once(group: pa.Table) -> pa.Table:
         lists = [unpacked_bytes(w).split() for w in group.column("words").to_pylist()]
@@ -116,7 +124,8 @@ def encode_documents(docs: DataFrame, tokenizer: str, block_bytes: int = BLOCK_B
     out_names = ["doc_id", "ids"]
     kind = docs.schema["doc_id"].dataType.simpleString()
     coded = (
-        dealt.mapInArrow(distinct_words, "block int, share int, words binary")
+        dealt.sortWithinPartitions("block")  # so that a task holds the words of one block at a time
+        .mapInArrow(distinct_words, "block int, share int, words binary")
         .groupBy("share")
         .applyInArrow(encode_once, CODED)
     )
