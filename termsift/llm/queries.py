@@ -17,7 +17,7 @@ from termsift.llm import token_counts, token_files, url_rules, vector_search
 from termsift.llm.words import word_count
 from termsift.operators.ranking import with_position
 from termsift.plans.tables import table
-from termsift.session import new_output_dir
+from termsift.session import checkpoint_root, new_output_dir
 
 END_OF_DOCUMENT = 2
 GOOD_SCORE = 0.3
@@ -35,8 +35,12 @@ def fold(doc_id: Column, folds: int) -> Column:
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Tokens of every document, and which documents exceed a context of 2048."""
-    return token_counts.count_tokens(table(spark, folder, "documents"), tokenizer_path(), new_output_dir(spark, "token-counts"))
+    """Tokens of every document, and which documents exceed a context of 2048.
+
+    Counts are kept in one folder below the checkpoint folder, so later calls encode only new texts.
+    """
+    cache = os.path.join(checkpoint_root(spark), "token-counts")
+    return token_counts.count_tokens(table(spark, folder, "documents"), tokenizer_path(), cache)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

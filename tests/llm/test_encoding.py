@@ -8,8 +8,9 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from termsift.llm import bpe, token_counts, token_files
+from termsift.llm import bpe, queries, token_counts, token_files
 from termsift.llm.encoder import TextEncoder, read_spec
+from termsift.session import checkpoint_root
 from tests.llm.made_up import ODD, documents, empty, prose
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -47,6 +48,28 @@ def test_counts_are_stored_and_reused(spark, ids):
     assert token_counts.count_tokens(empty(spark), PATH, new_folder()).count() == 0
 
 
+def test_later_calls_count_no_text_again(spark, ids):
+    tables = new_folder()
+    documents(spark, [*TEXTS, "x " * 2049]).write.parquet(os.path.join(tables, "documents.parquet"))
+    first = queries.document_token_counts(spark, tables).collect()
+    stored = spark.read.parquet(os.path.join(checkpoint_root(spark), "token-counts")).count()
+    assert sorted(queries.document_token_counts(spark, tables).collect()) == sorted(first)
+    assert spark.read.parquet(os.path.join(checkpoint_root(spark), "token-counts")).count() == stored
+    assert {r.doc_id for r in first if r.over_limit} == {len(TEXTS)} | {i for i, x in enumerate(ids) if len(x) > 2048}
+
+
+def test_encoding_in_small_blocks_and_spans(spark, ids, monkeypatch):
+    monkeypatch.setattr(bpe, "SPAN", 3)
+    rows = bpe.encode_documents(documents(spark, TEXTS), PATH, block_bytes=1000).collect()
+    assert sorted((r.doc_id, list(r.ids)) for r in rows) == sorted([*enumerate(ids), (len(ids) - 1, ids[-1])])
+
+
+def test_a_very_long_text(spark, library):
+    text = prose(77, 300_000)
+    [row] = bpe.encode_documents(spark.createDataFrame([(1, text)], "doc_id bigint, text string"), PATH).collect()
+    assert list(row.ids) == library.encode(text, add_special_tokens=False).ids
+
+
 def test_encode_and_decode(spark, library, ids):
     docs = documents(spark, TEXTS)
     encoded = bpe.encode_documents(docs, PATH)
