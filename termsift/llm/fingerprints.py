@@ -31,20 +31,19 @@ def build_lexicon(docs: DataFrame, rarest: float = RAREST, commonest: float = CO
 
     Terms in at least a share ``s`` of documents number at most the mean count
     of distinct terms in a document divided by ``s``, whatever the corpus size.
-    They are laid out by hash in ``SLOTS`` slots; of terms that meet in one slot,
-    the least is kept.
+    They are laid out by hash in ``SLOTS`` slots, each a list of its few terms.
     """
     n = F.lit(docs.count())
     held = docs.select(F.explode(F.array_distinct(term_hashes(F.col("text")))).alias("term")).groupBy("term")
     band = held.agg(F.count(F.lit(1)).alias("df")).where(
         (F.col("df") >= rarest * n) & (F.col("df") <= F.greatest(commonest * n, F.lit(1)))
     )
-    slots = band.groupBy(slot(F.col("term")).alias("id")).agg(F.min("term").alias("term"))
+    slots = band.groupBy(slot(F.col("term")).alias("id")).agg(F.sort_array(F.collect_list("term")).alias("terms"))
     return (
         docs.sparkSession.range(SLOTS)
         .join(slots, "id", "left")
-        .agg(F.sort_array(F.collect_list(F.struct("id", "term"))).alias("all"))
-        .select(F.col("all.term").alias("slots"))
+        .agg(F.sort_array(F.collect_list(F.struct("id", "terms"))).alias("all"))
+        .select(F.col("all.terms").alias("slots"))
     )
 
 
@@ -78,7 +77,7 @@ def add_fingerprints(rows: DataFrame, lexicon: DataFrame, **texts: str) -> DataF
     slots = lexicon.scalar()
     for name, text in texts.items():
         rows = rows.withColumn("_terms", term_hashes(F.col(text))).withColumn("_slots", slots)
-        known = F.filter("_terms", lambda t: F.get(F.col("_slots"), slot(t)) == t)
+        known = F.filter("_terms", lambda t: F.array_contains(F.get(F.col("_slots"), slot(t)), t))
         rows = rows.withColumn("_chosen", F.array_sort(F.array_distinct(known)))
         first = F.filter(
             F.sequence(F.lit(1), F.size("_chosen")),

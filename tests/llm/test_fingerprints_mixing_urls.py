@@ -11,6 +11,18 @@ from termsift.llm import fingerprints, mixing, queries, url_rules
 from tests.llm.made_up import ODD, documents, empty, prose
 
 
+def test_lexicon_keeps_every_term_of_the_band(spark):
+    words = [f"w{i}" for i in range(6000)]  # so many that some share a slot
+    docs = spark.createDataFrame([(" ".join(words[i::3]),) for i in range(3)], "text string")
+    [row] = fingerprints.build_lexicon(docs, rarest=0.1, commonest=0.5).collect()
+    terms = [t for slot in row.slots for t in slot or []]
+    assert len(set(terms)) == len(terms) == len(words) and max(len(slot or []) for slot in row.slots) > 1
+    # Texts that differ in one term, whichever it is, have different fingerprints.
+    pairs = spark.createDataFrame([(f"{w} w0",) for w in words[1:]], "text string")
+    marked = fingerprints.add_fingerprints(pairs, fingerprints.build_lexicon(docs, 0.1, 0.5), parts="text")
+    assert marked.select("parts").distinct().count() == len(words) - 1
+
+
 def test_fingerprints_of_edited_texts(spark):
     texts = [*ODD, *(prose(i, 80) for i in range(20)), prose(3, 80)]
     found = {r.doc_id: r for r in fingerprints.compare_with_edits(documents(spark, texts)).collect()}
