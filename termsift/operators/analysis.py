@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termsift.functions.text import fold_case, has_word_char, term_array
-from termsift.operators.index import document_frequency, salted_self_join
+from termsift.operators.index import document_frequency, salted_join, salted_self_join
 from termsift.operators.ranking import running_sums_within, top_k_within, with_position
 from termsift.operators.tokens import spread, tokenize_lines
-from termsift.session import cut_lineage
+from termsift.session import cut_lineage, written
 from termsift.sources.corpus import read_corpus, resolve_file_versions
 
 # Largest query-vector side joined by broadcast in more_like_this.
@@ -213,9 +213,10 @@ def duplicate_documents(folded_counts: DataFrame, names: DataFrame) -> DataFrame
     verified = members.join(matched, "doc_id", "left").where(
         F.coalesce(F.col("matched"), F.lit(0)) == F.col("n_terms")
     )
-    w = Window.partitionBy("group_id")
-    sized = verified.withColumn("group_size", F.count(F.lit(1)).over(w))
-    return sized.where(F.col("group_size") >= 2).select("doc_id", "group_id", F.col("group_size").cast("bigint"))
+    # Counted before they are joined: all documents without terms are one group.
+    verified = written(verified.select("doc_id", "group_id"), "duplicates")
+    sizes = verified.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size")).where("group_size >= 2")
+    return salted_join(verified, sizes, ["group_id"], "doc_id").select("doc_id", "group_id", "group_size")
 
 
 def stop_term_candidates(dfreq: DataFrame, n_docs: int, share: float = 0.5) -> DataFrame:
