@@ -10,18 +10,39 @@ tokenizers that keep white space encode whole texts.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 # ASCII punctuation that may end a word, without the apostrophe of contractions.
 PUNCTUATION = b'!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
+# The first character after the blocks of Latin letters that hold no combining marks.
+LATIN_END = 0x250
 WORDS_KEPT = 500_000
 SLICE_BYTES = 2_000_000
 
 
+class KnownWords(dict[bytes, bytes]):
+    """The packed ids of words, found by ``encode`` when first asked for.  Beyond ``WORDS_KEPT`` words it starts anew."""
+
+    def __init__(self, encode: Callable[[bytes], bytes]):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self.encode(word)
+        if len(self) >= WORDS_KEPT:
+            self.clear()
+        self[word] = ids
+        return ids
+
+
 class TextEncoder:
     """Packed little-endian 32-bit ids of texts given as UTF-8 bytes, without added special tokens."""
 
@@ -31,69 +52,56 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_buffer(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[bytes, bytes] = {}
+        self.model = self.tokenizer.model
+        self.known = KnownWords(self.encode_word)
         config = json.loads(spec)
         self.special = [t["content"].encode() for t in config.get("added_tokens") or []]
         self.by_word = drops_white_space(config)
+        self.spelling = letter_spelling(self.tokenizer) if self.by_word and not any(map(bytes.isalpha, self.special)) else {}
+        self.letters = set(map(chr, self.spelling))
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
-        self.ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=bool)
-        suffix = config["model"].get("end_of_word_suffix")
-        if suffix:
-            self.ends_word[[i for piece, i in vocabulary.items() if piece.endswith(suffix)]] = True
+        self.packed = [i.to_bytes(4, "little") for i in range(max(vocabulary.values(), default=0) + 1)]
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The packed ids of each text."""
         if not self.by_word:
             return self._encode_whole(texts)
-        words = [split_words(t, self.special) for t in texts]
-        self.learn(set().union(*words))
         ids = self.known.__getitem__
-        return [b"".join(map(ids, w)) for w in words]
+        return [b"".join(map(ids, split_words(t, self.special))) for t in texts]
 
     def encode_words(self, words: list[bytes]) -> list[bytes]:
         """The packed ids of single words, as ``split_words`` gives them."""
-        self.learn(set(words))
         return [self.known[w] for w in words]
 
-    def learn(self, words: set[bytes]) -> None:
-        """Encode the words not yet known.  Beyond ``WORDS_KEPT`` words the memory starts anew."""
-        new = words.difference(self.known)
-        if len(self.known) + len(new) > WORDS_KEPT:
-            self.known.clear()
-            new = words
-        whole, split = set(), []
-        for word in new:
-            stem = word.rstrip(PUNCTUATION)
-            # A letter followed by punctuation always ends a piece, unless inside a special token.
-            if stem and len(stem) < len(word) and stem[-1:].isalpha() and b"<" not in word:
-                split.append((word, stem, word[len(stem) :]))
-                whole.add(stem)
-                whole.add(word[len(stem) :])
-            else:
-                whole.add(word)
-        known = self.known
-        whole.difference_update(known)
-        plain = [w for w in whole if max(w) < 0xC9 and w.decode().isalpha()]
-        for i in range(0, len(plain), 5000):
-            self._learn_plain(plain[i : i + 5000])
-        rest = [w for w in whole if w not in known]
-        known.update(zip(rest, self._encode_whole(rest), strict=True))
-        for word, stem, tail in split:
-            known[word] = known[stem] + known[tail]
-
-    def _learn_plain(self, words: list[bytes]) -> None:
-        """Encode words of letters in one text and cut its ids where a word ends."""
-        ids = self._encode_whole([b" ".join(words)])[0]
-        ends = 4 * (np.flatnonzero(self.ends_word[np.frombuffer(ids, "<u4")]) + 1)
-        if len(ends) == len(words):
-            at = [0, *ends.tolist()]
-            self.known.update((w, ids[at[i] : at[i + 1]]) for i, w in enumerate(words))
+    def encode_word(self, word: bytes) -> bytes:
+        """The packed ids of a word not yet known."""
+        stem = word.rstrip(PUNCTUATION)
+        # Letters followed by punctuation always end a piece, unless inside a special token.
+        if stem and b"<" not in word and self.letters.issuperset(text := stem.decode()):
+            if len(stem) < len(word):
+                return self.known[stem] + self.known[word[len(stem) :]]
+            # The spelling of letters is known, so only the library's model is needed.
+            return b"".join([self.packed[p.id] for p in self.model.tokenize(text.translate(self.spelling))])
+        return self._encode_whole([word])[0]
 
     def _encode_whole(self, texts: list[bytes]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
 
+def letter_spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """How each letter of the Latin alphabets reaches the tokenizer's model; none unless it keeps letters together."""
+
+    def pieces(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    spelled = {ord(c): pieces(c) for c in map(chr, range(LATIN_END)) if c.isalpha()}
+    single = {c: found[0] for c, found in spelled.items() if len(found) == 1}
+    together = pieces("".join(map(chr, single))) == ["".join(single.values())]
+    return single if together else {}
+
+
 def split_words(text: bytes, special: list[bytes]) -> list[bytes]:
     """The words of a text, ASCII letters lowered where that can't change its ids.
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from termsift.llm import bpe, queries, token_counts, token_files
+from termsift.llm import bpe, encoder, queries, token_counts, token_files
 from termsift.llm.encoder import TextEncoder, read_spec
 from termsift.session import checkpoint_root
 from tests.llm.made_up import ODD, documents, empty, prose
@@ -36,6 +36,15 @@ def test_words_encode_as_whole_texts(ids):
     assert [np.frombuffer(f, "<u4").tolist() for f in found] == ids
 
 
+def test_letters_and_marks_encode_as_in_the_library(library, monkeypatch):
+    monkeypatch.setattr(encoder, "WORDS_KEPT", 3)  # words are forgotten and encoded again
+    words = ["É", "İstanbul", "ǅungla", "straße", "ŉa.", "ſ", "K", "a\u0301b", "x's", "IT'S.", "a<|endoftext|>b.", "ªº", "ʰa", "ΑΣ", "½a", "É"]
+    found = TextEncoder(read_spec(PATH)).encode([w.encode() for w in [*words, " ".join(words)]])
+    assert [np.frombuffer(f, "<u4").tolist() for f in found] == [
+        library.encode(w, add_special_tokens=False).ids for w in [*words, " ".join(words)]
+    ]
+
+
 def test_counts_are_stored_and_reused(spark, ids):
     docs, cache = documents(spark, TEXTS), new_folder()
     first = token_counts.count_tokens(docs, PATH, cache).collect()
