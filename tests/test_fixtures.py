@@ -13,6 +13,8 @@ from termsift.operators import index as ix
 from termsift.operators.search import query_pieces, rank, search
 from termsift.operators.stored import MalformedScoreLine, rank_stored
 from termsift.operators.tokens import tokenize_documents
+from termsift.plans.jobs import word_counts
+from termsift.plans.tables import table
 from termsift.sources import records as rec
 from termsift.sources.corpus import count_input_files, read_text_files
 
@@ -239,3 +241,15 @@ def test_command_line_chain(spark):
     assert [(r.position, r.doc_id, round(r.score, 6)) for r in ranked] == [(1, "b.txt", 1.778631)]
     assert main(["wordcount", corpus, out("counts")]) == 0
     assert spark.read.parquet(out("counts")).count() == 12
+
+
+def test_counting_a_document_of_one_share_needs_no_second_shuffle(spark, folder, monkeypatch):
+    source_files, file_lines = table(spark, folder, "source_files"), table(spark, folder, "file_lines")
+    want = word_counts(source_files, file_lines)
+    plan = want._jdf.queryExecution().executedPlan().toString()
+    whole = [line for line in plan.splitlines() if line.startswith("   :")]
+    assert whole and not any("hashpartitioning(term" in line for line in whole)
+    # A document cut into many shares has the same counts.
+    monkeypatch.setattr("termsift.sources.corpus.SHARE_BITS", 6)
+    cut = word_counts(source_files, file_lines)
+    assert cut.exceptAll(want).isEmpty() and want.exceptAll(cut).isEmpty()
