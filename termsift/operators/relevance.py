@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from termsift.operators.evaluation import consensus_grades
 from termsift.operators.index import salted_join
-from termsift.operators.ranking import score_order, with_position_within
+from termsift.operators.ranking import score_order, position_within
 from termsift.operators.requests import asked_postings, distinct_requests, request_pieces
-from termsift.session import cut_lineage
+from termsift.session import written
 
 FEATURES = ["score", "inv_rank", "match_share", "max_weight"]
 RIDGE = 1e-6
@@ -30,10 +30,10 @@ def pair_features(requests: DataFrame, records: DataFrame, tie_places: int | Non
     pieces = request_pieces(reqs).select("request_id", "run_id", "term")
     n_pieces = pieces.groupBy("request_id").agg(F.count(F.lit(1)).alias("n_pieces"))
     matched = salted_join(asked_postings(records, pieces), pieces, ["run_id", "term"], "doc_id")
-    per_pair = matched.groupBy("request_id", "doc_id").agg(
+    per_pair = matched.select("request_id", "doc_id", "tfidf").repartition("request_id").groupBy("request_id", "doc_id").agg(
         F.sum("tfidf").alias("score"), F.count(F.lit(1)).alias("n_matched"), F.max("tfidf").alias("max_weight")
     )
-    ranked = with_position_within(per_pair, ["request_id"], score_order(tie_places=tie_places))
+    ranked = position_within(per_pair, ["request_id"], score_order(tie_places=tie_places))
     return ranked.join(n_pieces, "request_id").select(
         "request_id",
         "doc_id",
@@ -79,7 +79,7 @@ def relevance_model(requests: DataFrame, records: DataFrame, judgments: DataFram
 
     The model is fitted on all judged pairs; ``grade`` is null where nobody judged.
     """
-    features = cut_lineage(pair_features(requests, records, tie_places))
+    features = written(pair_features(requests, records, tie_places), "features")
     judged = training_pairs(features, judgments)
     grades = judged.select("request_id", "doc_id", "grade")
     pairs = features.join(grades, ["request_id", "doc_id"], "full_outer").na.fill(0.0, FEATURES)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from termsift.operators.index import salted_join
 from termsift.operators.requests import distinct_requests, index_postings, request_pieces
-from termsift.session import cut_lineage
+from termsift.session import written
 
 
 def close_terms(words: DataFrame, terms: DataFrame, edits: int = 2) -> DataFrame:
@@ -53,10 +53,10 @@ def suggest_spellings(requests: DataFrame, records: DataFrame, edits: int = 2) -
     """
     asked = request_pieces(distinct_requests(requests)).groupBy("run_id", F.col("term").alias("word"))
     postings = index_postings(records).groupBy("run_id", "term")
-    terms = cut_lineage(postings.agg(F.count_distinct("doc_id").alias("n_docs")))
+    terms = written(postings.agg(F.count_distinct("doc_id").alias("n_docs")), "index-terms")
     held = terms.select("run_id", F.col("term").alias("word"))
-    missing = cut_lineage(
-        asked.agg(F.count_distinct("request_id").alias("n_requests")).join(held, ["run_id", "word"], "left_anti")
+    missing = written(
+        asked.agg(F.count_distinct("request_id").alias("n_requests")).join(held, ["run_id", "word"], "left_anti"), "missing-words"
     )
     best = F.min(F.struct("distance", (-F.col("n_docs")).alias("fewer"), "term")).alias("best")
     found = close_terms(missing.select("run_id", "word"), terms, edits).where("distance < length(word)")

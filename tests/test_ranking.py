@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from termsift.operators.index import salted_join, salted_self_join
 from termsift.operators.ranking import running_sums_within, score_order, top_k, with_position, with_position_within
 
 
@@ -59,8 +60,6 @@ def test_running_sums_within_groups(spark):
 
 
 def test_salted_joins_equal_plain_joins(spark):
-    from termsift.operators.index import salted_join, salted_self_join
-
     # Made-up postings for the test: term "hot" holds most rows.
     big = spark.range(2000).select(
         F.when(F.col("id") % 4 != 0, F.lit("hot")).otherwise(F.concat(F.lit("t"), (F.col("id") % 37).cast("string"))).alias("term"),
@@ -103,3 +102,22 @@ def test_numbering_keeps_rows_with_other_columns(spark):
         assert all(r.n == r["distinct"] == r["last"] for r in rows)
     sums = running_sums_within(df, ["g"], order, {"one": F.lit(1.0)})
     assert sums.count() == 200_000
+
+
+def test_a_replicated_side_is_never_broadcast(spark):
+    """Estimated from small files, the copies of a hot key's rows would seem to fit the driver."""
+    big = spark.createDataFrame([("a", f"d{i}") for i in range(50)], "term string, doc_id string")
+    small = spark.createDataFrame([("a", i) for i in range(3)], "term string, q int")
+    joined = salted_join(big, small, ["term"], "doc_id")
+    plan = joined._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin [term" in plan and joined.count() == 150
+
+
+def test_a_hot_key_is_replicated_only_as_often_as_its_pairs_need(spark, monkeypatch):
+    monkeypatch.setattr("termsift.operators.index.PAIRS_PER_TASK", 100)
+    rows = spark.createDataFrame([("hot", i) for i in range(15)] + [("cold", i) for i in range(5)], "term string, doc_id int")
+    left, right = salted_self_join(rows, "term", "doc_id")
+    copies = {r["term"]: r["count"] for r in right.groupBy("term").count().collect()}
+    assert copies == {"hot": 15 * 3, "cold": 5}
+    pairs = left.join(right.withColumnRenamed("doc_id", "other"), ["term", "salt"])
+    assert pairs.count() == pairs.distinct().count() == 15 * 15 + 5 * 5
