@@ -10,10 +10,11 @@ import tempfile
 import numpy as np
 import pytest
 
+from termsift.operators.analysis import similar_documents
 from termsift.operators.boolean import boolean_search, parse_search
 from termsift.operators.bursts import bursty_terms
 from termsift.operators.latent import central_documents, latent_search
-from termsift.operators.matrix import sparse_matrix
+from termsift.operators.matrix import row_products, sparse_matrix
 from termsift.operators.phrases import phrase_search
 from termsift.operators.search import rank, search
 from termsift.operators.tokens import tokenize_lines
@@ -49,6 +50,26 @@ def test_subject_search_equals_the_truncated_matrix(spark):
     assert full == {f"d{i}": dense[i, 3] for i in range(60)}
 
 
+def test_products_of_rows_over_several_tiles_and_blocks(spark):
+    dense = np.round(weights(50, 30, 5))
+    rows = [(int(i), int(j), float(dense[i, j])) for i, j in zip(*np.nonzero(dense), strict=True)]
+    values = spark.createDataFrame(rows, "row int, column int, value double")
+    got = {(r.a, r.b): r["product"] for r in row_products(values, 50, 3.5, most_rows=9, block_columns=8).collect()}
+    exact = dense @ dense.T
+    want = {(a, b): exact[a, b] for a, b in itertools.combinations(range(50), 2) if exact[a, b] >= 3.5}
+    assert got.keys() == want.keys() and len(want) > 50
+    assert all(abs(got[k] - want[k]) < 1e-3 for k in want)
+
+
+def test_comparing_documents_shuffles_no_row_for_each_pair_and_term(spark):
+    """A term that all documents hold would make a row for each pair of them."""
+    rows = [("common", f"d{i:03}", 1.0) for i in range(300)] + [(f"own{i}", f"d{i:03}", 1.0) for i in range(300)]
+    index = spark.createDataFrame([*rows, ("own0", "d001", 1.0)], "term string, doc_id string, tfidf double")
+    found = similar_documents(index, 0.8)
+    assert [(r.doc_a, r.doc_b) for r in found.collect()] == [("d000", "d001")]
+    assert "salt" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_products_of_many_tiles(spark):
     dense = weights(50, 30, 3)
     index = postings(spark, dense).selectExpr("doc_id AS row", "term AS column", "tfidf AS value")
