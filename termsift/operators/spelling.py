@@ -54,7 +54,8 @@ def suggest_spellings(requests: DataFrame, records: DataFrame, edits: int = 2) -
     asked = request_pieces(distinct_requests(requests)).groupBy("run_id", F.col("term").alias("word"))
     postings = index_postings(records).groupBy("run_id", "term")
     terms = written(postings.agg(F.count_distinct("doc_id").alias("n_docs")), "index-terms")
-    held = terms.select("run_id", F.col("term").alias("word"))
+    # Small as files, all terms or missing words of a large log are too many to broadcast.
+    held = terms.select("run_id", F.col("term").alias("word")).hint("merge")
     missing = written(
         asked.agg(F.count_distinct("request_id").alias("n_requests")).join(held, ["run_id", "word"], "left_anti"), "missing-words"
     )
@@ -63,7 +64,7 @@ def suggest_spellings(requests: DataFrame, records: DataFrame, edits: int = 2) -
     return (
         found.groupBy("run_id", "word")
         .agg(best)
-        .join(missing, ["run_id", "word"])
+        .join(missing.hint("merge"), ["run_id", "word"])
         .select(
             "run_id",
             "word",

@@ -1,6 +1,7 @@
 """Spelling suggestions against a comparison of every word with every term; all words are made up for the test."""
 
 import random
+import re
 
 from termsift.operators.spelling import suggest_spellings
 
@@ -48,3 +49,12 @@ def test_no_suggestions_without_an_index(spark):
     requests = spark.createDataFrame([(1, 1, 1, ["word"]), (2, 1, 9, ["word"])], REQUESTS)
     records = spark.createDataFrame([(1, "scores", "p", 0, "word\t1.0")], "run_id bigint, kind string, path string, line_no bigint, line string")
     assert suggest_spellings(requests, records).count() == 0
+
+
+def test_missing_words_are_not_broadcast(spark):
+    """However small their files are, a large log misses more words than a driver can hold."""
+    requests = spark.createDataFrame([(1, 1, 1, ["wrod"])], REQUESTS)
+    records = spark.createDataFrame([(1, "index", "p", 0, "word#####d1\t1.0")], "run_id bigint, kind string, path string, line_no bigint, line string")
+    found = suggest_spellings(requests, records)
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert re.search(r"SortMergeJoin \[run_id#\d+L?, word#\d+\]", plan) and [r.suggestion for r in found.collect()] == ["word"]
