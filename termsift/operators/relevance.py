@@ -24,30 +24,45 @@ FEATURES = ["score", "inv_rank", "match_share", "max_weight"]
 RIDGE = 1e-6
 
 
-def pair_features(requests: DataFrame, records: DataFrame, tie_places: int | None = None) -> DataFrame:
-    """``request_id, doc_id`` and the features of every retrieved pair."""
-    reqs = distinct_requests(requests)
-    pieces = request_pieces(reqs).select("request_id", "run_id", "term")
-    n_pieces = pieces.groupBy("request_id").agg(F.count(F.lit(1)).alias("n_pieces"))
+def pair_features(
+    requests: DataFrame, records: DataFrame, tie_places: int | None = None, judgments: DataFrame | None = None
+) -> DataFrame:
+    """``request_id, doc_id`` and the features of every retrieved pair; with ``judgments``, of judged ones too, and their ``grade``.
+
+    Judged documents that were not retrieved have zeros for features.  Grades travel with the matched postings, so the pairs, of which
+    there are far more than postings or requests, are shuffled once and never broadcast.
+    """
+    pieces = request_pieces(distinct_requests(requests)).select("request_id", "run_id", "term")
+    n_pieces = pieces.groupBy("request_id").agg(F.count(F.lit(1)).alias("n_pieces")).hint("merge")
     matched = salted_join(asked_postings(records, pieces), pieces, ["run_id", "term"], "doc_id")
-    per_pair = matched.select("request_id", "doc_id", "tfidf").repartition("request_id").groupBy("request_id", "doc_id").agg(
-        F.sum("tfidf").alias("score"), F.count(F.lit(1)).alias("n_matched"), F.max("tfidf").alias("max_weight")
+    unknown = F.lit(None).cast("double")
+    rows = matched.select("request_id", "doc_id", "tfidf", unknown.alias("grade"))
+    if judgments is not None:
+        grades = consensus_grades(judgments).select("request_id", F.col("base_name").alias("doc_id"), unknown.alias("tfidf"), "grade")
+        rows = rows.unionByName(grades)
+    per_pair = rows.repartition("request_id").groupBy("request_id", "doc_id").agg(
+        F.sum("tfidf").alias("score"), F.count("tfidf").alias("n_matched"), F.max("tfidf").alias("max_weight"), F.max("grade").alias("grade")
     )
+    # Without a score, documents that were not retrieved come last and move no other.
     ranked = position_within(per_pair, ["request_id"], score_order(tie_places=tie_places))
-    return ranked.join(n_pieces, "request_id").select(
+    features = ranked.join(n_pieces, "request_id", "left").select(
         "request_id",
         "doc_id",
+        "grade",
         "score",
-        (F.lit(1.0) / F.col("position")).alias("inv_rank"),
+        F.when(F.col("n_matched") > 0, F.lit(1.0) / F.col("position")).alias("inv_rank"),
         (F.col("n_matched") / F.col("n_pieces")).alias("match_share"),
         "max_weight",
     )
+    kept = ["request_id", "doc_id"] if judgments is None else ["request_id", "doc_id", "grade"]
+    return features.select(*kept, *[F.coalesce(f, F.lit(0.0)).alias(f) for f in FEATURES])
 
 
 def training_pairs(features: DataFrame, judgments: DataFrame) -> DataFrame:
     """Judged pairs with features; judged documents that were not retrieved get zeros."""
     grades = consensus_grades(judgments).withColumnRenamed("base_name", "doc_id")
-    joined = grades.join(features, ["request_id", "doc_id"], "left")
+    # Stored features compress so well that Spark would take them for small and broadcast them all.
+    joined = grades.join(features.hint("merge"), ["request_id", "doc_id"], "left")
     return joined.select("request_id", "doc_id", "grade", *[F.coalesce(f, F.lit(0.0)).alias(f) for f in FEATURES])
 
 
@@ -79,8 +94,5 @@ def relevance_model(requests: DataFrame, records: DataFrame, judgments: DataFram
 
     The model is fitted on all judged pairs; ``grade`` is null where nobody judged.
     """
-    features = written(pair_features(requests, records, tie_places), "features")
-    judged = training_pairs(features, judgments)
-    grades = judged.select("request_id", "doc_id", "grade")
-    pairs = features.join(grades, ["request_id", "doc_id"], "full_outer").na.fill(0.0, FEATURES)
-    return predict(pairs, fit(judged)).select("request_id", "doc_id", "grade", "predicted")
+    pairs = written(pair_features(requests, records, tie_places, judgments), "features")
+    return predict(pairs, fit(pairs.where(F.col("grade").isNotNull()))).select("request_id", "doc_id", "grade", "predicted")

@@ -12,6 +12,7 @@ from termsift.operators import feedback as fb
 from termsift.operators import relevance as rl
 from termsift.plans import jobs
 from termsift.plans.tables import table
+from termsift.session import written
 from tests.conftest import data_root
 
 
@@ -120,3 +121,20 @@ def test_model_error_on_held_out_requests(spark):
     mse_model = scored.agg(F.avg((F.col("predicted") - F.col("grade")) ** 2)).first()[0]
     mse_mean = test.agg(F.avg((F.lit(mean) - F.col("grade")) ** 2)).first()[0]
     assert mse_model <= mse_mean * 1.05
+
+
+def test_judged_pairs_are_not_broadcast(spark):
+    """Features of judged pairs are the same with and without a join, and no broadcast holds all pairs."""
+    folder = os.path.join(data_root(), "sf0.001")
+    requests, records, judgments = (table(spark, folder, t) for t in ("search_requests", "stored_records", "judgments"))
+    features = rl.pair_features(requests, records, 9)
+    joined = rl.training_pairs(features, judgments)
+    pairs = rl.pair_features(requests, records, 9, judgments)
+
+    def rounded(df):
+        return sorted((r.request_id, r.doc_id, *(round(r[c], 9) for c in ("grade", *rl.FEATURES))) for r in df.collect())
+
+    assert rounded(pairs.where("grade IS NOT NULL")) == rounded(joined)
+    assert pairs.count() == features.join(joined, ["request_id", "doc_id"], "full_outer").count()
+    stored = written(features, "features")
+    assert "BroadcastHashJoin" not in rl.training_pairs(stored, judgments)._jdf.queryExecution().sparkPlan().toString()
