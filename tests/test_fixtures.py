@@ -178,6 +178,13 @@ def test_stored_posting_lines(spark):
     assert reasons == {5: "number", 6: "layout", 7: "blank", 9: "nonfinite"}
 
 
+def test_only_failing_stored_lines_are_searched_for_repeats(spark):
+    records = _records(spark, "index", ["cat#####a.txt\t0.5", "junk", "cat#####a.txt\toops"])
+    checked = rec.validate_stored_records(records.unionByName(records))
+    assert sorted((r.line_no, r.reason) for r in checked.collect()) == [(1, "layout"), (2, "number")]
+    assert checked._jdf.queryExecution().optimizedPlan().nodeName() == "Aggregate"
+
+
 def test_stored_staged_lines(spark):
     lines = ["cat#####a.txt#####3\t1.5", "##########a.txt#####3\t1.0", "cat#####a.txt#####x\t1.0", "cat#####a.txt#####3 1.0"]
     got = sorted((r.line_no, r.term, r.doc_id, r.n_docs, r.tf) for r in rec.read_staged_tf(_records(spark, "staged_tf", lines)).collect())
